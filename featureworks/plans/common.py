@@ -1,0 +1,19 @@
+"""Small helpers shared by the jobs."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Floating-point accumulations (standard deviations, z-scores) are reported to this many
+# decimals, so results do not depend on the order in which partial sums were combined.
+REPORT_DECIMALS = 6
+
+
+def round_columns(df: DataFrame, columns: Iterable[str], digits: int = REPORT_DECIMALS) -> DataFrame:
+    wanted = set(columns)
+    return df.select(
+        *[F.round(F.col(c), digits).alias(c) if c in wanted else F.col(c) for c in df.columns]
+    )
