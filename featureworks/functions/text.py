@@ -46,8 +46,8 @@ def parse_listing_date(c, default: str = DEFAULT_LISTING_DATE) -> Column:
     around the text are not removed.
     """
     c = _col(c)
-    iso = F.when(c.rlike(ISO_DATE_PATTERN), F.try_to_date(c, F.lit("yyyy-MM-dd")))
-    us = F.when(c.rlike(US_DATE_PATTERN), F.try_to_date(c, F.lit("MM/dd/yyyy")))
+    iso = F.when(c.rlike(ISO_DATE_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
+    us = F.when(c.rlike(US_DATE_PATTERN), F.try_to_date(c, "MM/dd/yyyy"))
     return F.coalesce(iso, us, F.lit(default).cast("date")).cast("timestamp_ntz")
 
 
