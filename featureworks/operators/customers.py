@@ -23,7 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featureworks.functions.numeric import exact_mean, exact_mean_over, exact_sum, nan_to_null
+from featureworks.functions.numeric import exact_mean, exact_sum, nan_to_null, to_money_decimal
 from featureworks.functions.time import business_hour_flag, weekend_flag, whole_days_between
 from featureworks.operators.ordering import (
     DEFAULT_BLOCK_ROWS,
@@ -95,25 +95,57 @@ def with_rolling_stats(
 
     Frames are rows, not days: the current row and up to n - 1 rows before it, over the
     non-null amounts. The std is the sample std (NULL below two amounts).
+
+    Means and stds come from running sums of the amount, its square and its count in
+    exact decimal arithmetic, differenced with ``lag(., n)``: O(1) work per row instead
+    of re-aggregating every frame, and the same result as summing the frame itself.
     """
     amount = F.col(cols.amount)
-
-    def columns(frame):
-        out: dict[str, Column] = {}
+    dec = to_money_decimal(amount)
+
+    def running(frame):
+        run = frame(None)
+        out: dict[str, Column] = {
+            "_s1": F.coalesce(F.sum(dec).over(run), F.lit(0).cast("decimal(28,2)")),
+            "_s2": F.coalesce(F.sum(dec * dec).over(run), F.lit(0).cast("decimal(38,4)")),
+            "_c": F.count(amount).over(run),
+        }
         for n in sizes:
-            w = frame(n)
-            out[f"rolling_{n}d_mean_amount"] = exact_mean_over(amount, w)
-            out[f"rolling_{n}d_std_amount"] = F.stddev_samp(amount).over(w)
-            out[f"rolling_{n}d_max_amount"] = F.max(amount).over(w)
+            out[f"rolling_{n}d_max_amount"] = F.max(amount).over(frame(n))
         if gaps:
             out["days_since_previous"] = whole_days_between(
                 F.lag(cols.ts).over(frame(0)), F.col(cols.ts)
             )
         return out
 
-    return with_row_frames(
-        df, [cols.customer], seq_col, max(sizes) if sizes else 2, columns, block_rows=block_rows
+    def differenced(frame):
+        plain = frame(0)
+        out: dict[str, Column] = {}
+        for n in sizes:
+            s1 = F.col("_s1") - F.coalesce(F.lag("_s1", n).over(plain), F.lit(0))
+            s2 = F.col("_s2") - F.coalesce(F.lag("_s2", n).over(plain), F.lit(0))
+            c = F.col("_c") - F.coalesce(F.lag("_c", n).over(plain), F.lit(0))
+            out[f"_s1_{n}"], out[f"_s2_{n}"], out[f"_c_{n}"] = s1, s2, c
+        return out
+
+    def finished(frame):
+        out: dict[str, Column] = {}
+        for n in sizes:
+            s1, s2, c = F.col(f"_s1_{n}"), F.col(f"_s2_{n}"), F.col(f"_c_{n}")
+            out[f"rolling_{n}d_mean_amount"] = F.when(c > 0, s1.cast("double") / c)
+            spread = (c * s2 - s1 * s1).cast("double")
+            out[f"rolling_{n}d_std_amount"] = F.when(
+                c >= 2, F.sqrt(F.greatest(spread, F.lit(0.0)) / (c * (c - 1)))
+            )
+        return out
+
+    phases = [running, differenced, finished] if sizes else [running]
+    out = with_row_frames(
+        df, [cols.customer], seq_col, max(sizes) if sizes else 2, phases, block_rows=block_rows
     )
+    helpers = ["_s1", "_s2", "_c"] + [f"_{p}_{n}" for n in sizes for p in ("s1", "s2", "c")]
+    ordered = [c for c in out.columns if c not in helpers and not c.startswith("rolling_")]
+    return out.select(*ordered, *rolling_names(sizes))
 
 
 # --- per-customer aggregates -------------------------------------------------------

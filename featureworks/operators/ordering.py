@@ -79,14 +79,17 @@ def with_row_frames(
     group_by: Sequence[str],
     seq_col: str,
     max_rows: int,
-    columns: Callable[[Callable[[int], Window]], dict[str, Column]],
+    phases: Sequence[Callable[[Callable[[int | None], Window]], dict[str, Column]]],
     block_rows: int = DEFAULT_BLOCK_ROWS,
 ) -> DataFrame:
     """Add window columns whose frames reach at most ``max_rows - 1`` rows back.
 
-    ``columns`` receives ``frame(n)``, the window of the current row and up to ``n - 1``
-    rows before it (``frame(0)`` is the bare ordered window for ``lag``), and returns the
-    new columns by name. Rows must carry a dense ``seq_col`` from :func:`sequence_within`.
+    Each phase receives ``frame(n)``: the window of the current row and up to ``n - 1``
+    rows before it; ``frame(0)`` is the bare ordered window (for ``lag``), and
+    ``frame(None)`` runs from the start of the block, which is exact only for quantities
+    that later phases difference with ``lag(x, k)`` for ``k <= max_rows``. A phase returns
+    new columns by name and may use the columns of earlier phases. Rows must carry a
+    dense ``seq_col`` from :func:`sequence_within`.
     """
     if block_rows < max_rows:
         raise ValueError("block_rows must be at least the largest frame")
@@ -103,9 +106,13 @@ def with_row_frames(
     )
     ordered = Window.partitionBy(*group_by, "_block").orderBy(seq)
 
-    def frame(n: int) -> Window:
+    def frame(n: int | None) -> Window:
+        if n is None:
+            return ordered.rowsBetween(Window.unboundedPreceding, 0)
         return ordered if n <= 0 else ordered.rowsBetween(1 - n, 0)
 
-    added = columns(frame)
-    out = spread.select("*", *[c.alias(name) for name, c in added.items()])
+    out = spread
+    for phase in phases:
+        added = phase(frame)
+        out = out.select("*", *[c.alias(name) for name, c in added.items()])
     return out.where(~F.col("_copy")).drop("_block", "_copy")

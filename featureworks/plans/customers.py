@@ -17,6 +17,7 @@ from featureworks.functions.time import (
 from featureworks.operators import customers as C
 from featureworks.operators.scaling import zscore_columns
 from featureworks.plans.common import round_columns
+from featureworks.session import reliable_checkpoint
 from featureworks.sources.tables import read_table
 
 STD_COLUMNS = ["std_transaction_amount"] + [f"rolling_{n}d_std_amount" for n in C.ROLLING_ROWS]
@@ -123,12 +124,16 @@ def scaled_features(features: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def customer_features(spark: SparkSession, tables: str) -> DataFrame:
-    """The customer feature table with its 30 numeric columns z-scored."""
-    scaled, _ = scaled_features(unscaled_features(spark, tables))
+    """The customer feature table with its 30 numeric columns z-scored.
+
+    The unscaled table (one row per customer) is checkpointed to the shared folder first,
+    so the statistics and the scaled rows read it instead of recomputing the features.
+    """
+    scaled, _ = scaled_features(reliable_checkpoint(unscaled_features(spark, tables)))
     return round_columns(scaled, [c for c in scaled.columns if c not in C.TEXT_FEATURES])
 
 
 def customer_feature_statistics(spark: SparkSession, tables: str) -> DataFrame:
     """Mean, population std, min and max of each feature, as used for scaling."""
-    _, stats = scaled_features(unscaled_features(spark, tables))
+    _, stats = scaled_features(reliable_checkpoint(unscaled_features(spark, tables)))
     return stats

@@ -138,16 +138,18 @@ class AppendOnlyTable:
         df: DataFrame,
         order: Sequence[str] | None = None,
         note: str | None = None,
+        assign_ids: bool = True,
     ) -> AppendResult:
         """Append ``df``, giving rows new ids when the store has an id column.
 
         With ``order`` the new ids are dense (max + 1, + 2, ...) in that order; without it
-        they are unique and increasing per task but may leave gaps.
+        they are unique and increasing per task but may leave gaps. With
+        ``assign_ids=False`` the rows already carry ids above :meth:`max_id`.
         """
         commits = self.commits()
         n = (max(c["append"] for c in commits) + 1) if commits else 0
         start = self.max_id()
-        if self.id_col:
+        if self.id_col and assign_ids:
             if order:
                 df = dense_ids(df, order, self.id_col, start_after=start)
             else:
