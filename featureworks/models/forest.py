@@ -2,9 +2,10 @@
 
 The forest settings mirror a library default that considers every feature at each
 split (``featureSubsetStrategy='all'``; MLlib's ``auto`` would use a third), 100 trees
-of depth at most 10, seed 42. MLlib bins continuous features; ``maxBins=128`` keeps
-thresholds fine. Trees differ from other libraries' for the same seed, so only the
-quality of the fit, not its exact trees, carries over.
+of depth at most 10, seed 42. MLlib bins continuous features into ``maxBins`` candidate
+thresholds (32, its default: the inputs are counts, flags, ratings and z-scores, and
+histogram memory per node grows with the bin count). Trees differ from other libraries'
+for the same seed, so only the quality of the fit, not its exact trees, carries over.
 """
 
 from __future__ import annotations
@@ -25,8 +26,10 @@ class ForestSettings:
     max_depth: int = 10
     min_instances_per_node: int = 1
     feature_subset_strategy: str = "all"
-    max_bins: int = 128
+    max_bins: int = 32
     seed: int = 42
+    # Histogram memory per pass: larger groups of nodes per pass mean fewer passes.
+    max_memory_mb: int = 2048
 
     def regressor(self, label: str) -> RandomForestRegressor:
         return RandomForestRegressor(
@@ -39,6 +42,7 @@ class ForestSettings:
             featureSubsetStrategy=self.feature_subset_strategy,
             maxBins=self.max_bins,
             seed=self.seed,
+            maxMemoryInMB=self.max_memory_mb,
         )
 
 

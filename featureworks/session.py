@@ -36,7 +36,13 @@ def job_folder(spark: SparkSession, name: str) -> str:
     return f"{storage_root(spark)}/featureworks/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def reliable_checkpoint(df):
-    """Materialise ``df`` into the shared checkpoint folder and cut its lineage."""
-    storage_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def reliable_checkpoint(df, name: str = "materialized"):
+    """Write ``df`` as Parquet below the shared folder and return it read back.
+
+    The lineage is cut, the rows survive the loss of any executor, and later readers get
+    Parquet column pruning and statistics.
+    """
+    spark = df.sparkSession
+    path = job_folder(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
