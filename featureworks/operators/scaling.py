@@ -2,8 +2,9 @@
 
 A column becomes ``(x - mean) / std_pop``; a column whose minimum equals its maximum
 becomes 0 everywhere (testing ``stddev_pop == 0`` is unreliable: a constant 0.1 column
-gives about 6e-18). The statistics are one aggregate row, broadcast to every task, and
-returned alongside so a caller can store or reuse them.
+gives about 6e-18). The statistics are four numbers per column, small and bounded, so
+they are brought to the driver and applied as literals; they are also returned so a
+caller can store or reuse them.
 """
 
 from __future__ import annotations
@@ -15,21 +16,19 @@ from pyspark.sql import functions as F
 
 
 def column_statistics(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per column: ``column, mean, std, min, max`` (population std)."""
-    wide = df.agg(
-        *[
-            F.struct(
-                F.lit(c).alias("column"),
-                F.avg(c).cast("double").alias("mean"),
-                F.stddev_pop(c).cast("double").alias("std"),
-                F.min(c).cast("double").alias("min"),
-                F.max(c).cast("double").alias("max"),
-            ).alias(f"_s{i}")
-            for i, c in enumerate(columns)
-        ]
+    """One row per column: ``column, mean, std, min, max`` (population std).
+
+    The columns are unpivoted to ``(column, value)`` and aggregated per column, so the
+    plan has four aggregate functions however many columns are scaled.
+    """
+    long = df.select(*[F.col(c).cast("double").alias(c) for c in columns]).unpivot(
+        [], list(columns), "column", "value"
     )
-    return wide.select(F.explode(F.array(*[f"_s{i}" for i in range(len(columns))])).alias("s")).select(
-        "s.*"
+    return long.groupBy("column").agg(
+        F.avg("value").alias("mean"),
+        F.stddev_pop("value").alias("std"),
+        F.min("value").alias("min"),
+        F.max("value").alias("max"),
     )
 
 
@@ -40,48 +39,25 @@ def zscore_expression(x: Column, mean: Column, std: Column, lo: Column, hi: Colu
 def zscore_columns(df: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Scale ``columns`` of ``df`` in place; returns ``(scaled, statistics)``.
 
-    The statistics aggregate reads the same input as the scaled output; Spark reuses the
-    input's exchange, so the features are computed once.
+    The statistics (four numbers per column) are computed by one job and applied as
+    literals, so the scaled rows are a plain projection of ``df``; materialise ``df``
+    first when it is expensive, since it is read twice.
     """
     columns = list(columns)
-    wide = df.agg(
-        *[
-            agg(c).cast("double").alias(f"_{tag}{i}")
-            for i, c in enumerate(columns)
-            for tag, agg in (("m", F.avg), ("s", F.stddev_pop), ("l", F.min), ("h", F.max))
-        ]
-    )
-    joined = df.crossJoin(F.broadcast(wide))
-    index = {c: i for i, c in enumerate(columns)}
+    stats = {r["column"]: r for r in column_statistics(df, columns).collect()}
+
+    def lit(v):
+        return F.lit(v).cast("double")
+
     out = []
     for c in df.columns:
-        if c in index:
-            i = index[c]
+        if c in stats:
+            s = stats[c]
             out.append(
-                zscore_expression(
-                    F.col(c).cast("double"),
-                    F.col(f"_m{i}"),
-                    F.col(f"_s{i}"),
-                    F.col(f"_l{i}"),
-                    F.col(f"_h{i}"),
-                ).alias(c)
+                zscore_expression(F.col(c).cast("double"), lit(s["mean"]), lit(s["std"]), lit(s["min"]), lit(s["max"])).alias(c)
             )
         else:
             out.append(F.col(c))
-    stats = wide.select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(c).alias("column"),
-                        F.col(f"_m{i}").alias("mean"),
-                        F.col(f"_s{i}").alias("std"),
-                        F.col(f"_l{i}").alias("min"),
-                        F.col(f"_h{i}").alias("max"),
-                    )
-                    for i, c in enumerate(columns)
-                ]
-            )
-        ).alias("s")
-    ).select("s.*")
-    return joined.select(*out), stats
+    rows = [(c, stats[c]["mean"], stats[c]["std"], stats[c]["min"], stats[c]["max"]) for c in columns]
+    table = df.sparkSession.createDataFrame(rows, "column string, mean double, std double, min double, max double")
+    return df.select(*out), table
