@@ -34,3 +34,14 @@ def unpacked(df: DataFrame, columns: list[str], **outputs: Column) -> DataFrame:
 def word_count(text: Column) -> Column:
     """Number of words of a text; null counts as no words."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
+
+
+BROADCAST_ROWS = 1_000_000
+
+
+def if_small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
+    """``df``, a stored table of narrow rows, marked for broadcast if it has ``rows`` rows at most.
+
+    Joining wide texts with it then moves no text; a larger table is joined by a shuffle.
+    """
+    return F.broadcast(df) if df.count() <= rows else df

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureworks.llm import hashing
+from featureworks.llm.frames import if_small
 from featureworks.llm.similarity import linked_classes
 from featureworks.session import reliable_checkpoint
 from featureworks.sources.tables import read_table
@@ -97,8 +98,9 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     entries = nodes.select("node", F.explode("bands").alias("bucket"))
 
     def fetch_sets(wanted: DataFrame) -> DataFrame:
-        chosen = nodes.select("node", "document").join(wanted, "node", "left_semi")
-        texts = keyed.join(chosen.select("node", F.col("document.text_hash").alias("hash"), F.col("document.doc_id").alias("id")),
+        chosen = reliable_checkpoint(nodes.join(wanted, "node", "left_semi").select(
+            "node", F.col("document.text_hash").alias("hash"), F.col("document.doc_id").alias("id")), "wanted-sets")
+        texts = keyed.join(if_small(chosen),
                            (F.col("document.text_hash") == F.col("hash")) & F.col("document.doc_id").eqNullSafe(F.col("id")))
         return texts.select("node", "text").dropDuplicates(["node"]).mapInArrow(full_sets, "node long, hashes binary")
 
