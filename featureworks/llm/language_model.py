@@ -8,7 +8,6 @@ so the log probability of a text is the sum over its words.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureworks.llm import hashing
-from featureworks.llm.pieces import load_pieces, marginal_log_probs
+from featureworks.llm.pieces import load_pieces, marginal_log_probs, vocabulary_file
 from featureworks.session import reliable_checkpoint
 from featureworks.sources.tables import read_table
 
@@ -115,7 +114,6 @@ def score_texts(docs: DataFrame, learn: Column, model_file: str) -> DataFrame:
 
 def document_scores(spark: SparkSession, tables: str, model_file: str | None = None) -> DataFrame:
     """Log probabilities of all ``documents``; a seventh of them, chosen by id, is held out from learning."""
-    model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
     docs = read_table(spark, tables, "documents").select("doc_id", held_out.alias("held_out"), "text")
-    return score_texts(docs, ~F.col("held_out"), model_file)
+    return score_texts(docs, ~F.col("held_out"), vocabulary_file(model_file))

@@ -7,6 +7,7 @@ vocabulary's word mark.
 
 from __future__ import annotations
 
+import os
 import re
 from dataclasses import dataclass
 
@@ -54,6 +55,11 @@ class Pieces:
         return log_probs, ids
 
 
+def vocabulary_file(model_file: str | None = None) -> str:
+    """The given model file, or the 32,000-piece one in the folder that TOKENIZER_DIR names."""
+    return model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def load_pieces(model_file: str, lower_case: bool = False) -> Pieces:
     """Read a SentencePiece model. Scores that are merge ranks (whole numbers) count as Zipf ranks.
 
