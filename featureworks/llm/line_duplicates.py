@@ -3,7 +3,8 @@
 An exact set-similarity join over the word shingles of lines. The shingles of a line are
 ordered by rarity, the rarest first. Two lines of similarity t that have n shingles each
 must share one of their first n - ceil(t * n) + 1, so only these are compared across lines.
-Candidates pass a length filter and are confirmed on their full sets.
+A pair is skipped if the lengths, or the shingles left after the shared one, rule the
+similarity out. The others are confirmed on their full sets.
 
 Rarity is read from a table of fixed size that counts the shingles of all lines by hash. It
 only decides the order, so shingles that share a counter cost time but no result.
@@ -71,7 +72,7 @@ def shingle_counts(texts: DataFrame) -> np.ndarray:
 
 
 def line_prefixes(documents: DataFrame, counts: np.ndarray, percent: int) -> DataFrame:
-    """(document, line, node, rare): every line with words, the key of its set, and its rarest shingles."""
+    """(document, line, node, size, rare): every line with words, the key and size of its set, and its rarest shingles."""
     levels = np.minimum(255, 8 * np.log2(1.0 + counts)).astype(np.uint64)
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,9 +93,9 @@ def line_prefixes(documents: DataFrame, counts: np.ndarray, percent: int) -> Dat
                 line = of[start]
                 yield pa.RecordBatch.from_arrays([
                     batch.column("document").take(pa.array(first + row[line])), pa.array(number[line], pa.int32()),
-                    pa.array(hashing.set_keys(hashes, start, end)), lists], ["document", "line", "node", "rare"])
+                    pa.array(hashing.set_keys(hashes, start, end)), pa.array(size.astype(np.int32)), lists], ["document", "line", "node", "size", "rare"])
 
-    return documents.mapInArrow(prefixes, "document struct<doc_id: long, text_hash: long>, line int, node long, rare array<long>")
+    return documents.mapInArrow(prefixes, "document struct<doc_id: long, text_hash: long>, line int, node long, size int, rare array<long>")
 
 
 def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -108,7 +109,7 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """
     keyed = docs.select(F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("document"), F.col("text").cast("string").alias("text"))
     lines = reliable_checkpoint(line_prefixes(keyed, shingle_counts(keyed), percent), "line-prefixes")
-    entries = lines.select("node", F.explode("rare").alias("bucket"))
+    entries = lines.select("node", "size", F.posexplode("rare").alias("place", "bucket")).withColumn("rest", F.col("size") - F.col("place"))
 
     def fetch_sets(wanted: DataFrame) -> DataFrame:
         first = lines.select("document", "line", "node").join(if_small(wanted), "node", "left_semi").groupBy("node").agg(

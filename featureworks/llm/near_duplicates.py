@@ -94,8 +94,8 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     sketches = reliable_checkpoint(keyed.mapInArrow(
         sketch, "document struct<doc_id: long, text_hash: long>, n_shingles long, node long, bands array<long>"), "minhash")
     known = sketches.where("node is not null")
-    nodes = known.groupBy("node").agg(F.min("document").alias("document"), F.first("bands").alias("bands"))
-    entries = nodes.select("node", F.explode("bands").alias("bucket"))
+    nodes = known.groupBy("node").agg(F.min("document").alias("document"), F.first("bands").alias("bands"), F.first("n_shingles").alias("size"))
+    entries = nodes.select("node", "size", F.col("size").alias("rest"), F.explode("bands").alias("bucket"))
 
     def fetch_sets(wanted: DataFrame) -> DataFrame:
         chosen = reliable_checkpoint(nodes.join(wanted, "node", "left_semi").select(

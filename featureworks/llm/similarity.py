@@ -1,70 +1,87 @@
 """Connected classes of sets whose Jaccard similarity reaches a threshold.
 
 Sets meet in buckets (they share a bucket's key). A bucket of m sets gives m - 1 candidate
-pairs, each of its sets with the bucket's smallest one, not all pairs. Every candidate is
-confirmed on the full sets. Buckets whose sets do not end up in one class are then searched
-in full for links between different classes, so that the star shape loses none.
+pairs, each of its sets with one centre, not all pairs. Every candidate is confirmed on the
+full sets. Buckets whose sets did not end up in one class get further stars with other
+centres, which only reach for sets of other classes. What is still apart after the last star
+is compared in full across classes, so that the star shape loses no link.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from featureworks.llm.frames import if_small
 from featureworks.session import reliable_checkpoint
 
+STARS = 4
+BLOCK_NODES = 2000
+
 
 def shared_buckets(entries: DataFrame) -> DataFrame:
-    """The (bucket, node) rows whose bucket holds at least two different nodes, each once."""
+    """The rows of ``entries`` whose bucket holds at least two different nodes, each node once a bucket."""
+    kind = "bucket long, node long, size int, rest int"
 
     def several(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None  # the last row so far, and whether it has been passed on
+        last, passed = None, False  # the last row so far, and whether it has been passed on
         for batch in batches:
-            bucket, node = (np.asarray(batch.column(i)) for i in (0, 1))
-            if not len(bucket):
+            if not batch.num_rows:
                 continue
-            if held is not None:
-                bucket, node = np.append(held[0], bucket), np.append(held[1], node)
-            new = np.concatenate([[True], (bucket[1:] != bucket[:-1]) | (node[1:] != node[:-1])])
-            if held is not None:
-                new[0] = not held[2]
-            distinct = np.flatnonzero(new | (np.arange(len(bucket)) == 0))
-            b = bucket[distinct]
-            same = b[1:] == b[:-1]
+            rows = pa.Table.from_batches([batch] if last is None else [last, batch])
+            bucket, node = (np.asarray(rows[c]) for c in ("bucket", "node"))
+            place = np.flatnonzero(np.concatenate([[True], (bucket[1:] != bucket[:-1]) | (node[1:] != node[:-1])]))
+            same = bucket[place][1:] == bucket[place][:-1]
             keep = np.append(False, same) | np.append(same, False)
-            keep[0] |= held is not None and held[2]
-            passed = bool(keep[-1])
-            out = distinct[keep & new[distinct]]
-            held = (b[-1:], node[distinct][-1:], passed)
-            yield pa.RecordBatch.from_arrays([pa.array(bucket[out]), pa.array(node[out])], ["bucket", "node"])
+            held = last is not None and passed
+            passed = bool(keep[-1]) or (held and len(place) == 1)
+            keep[0] &= not held
+            last = rows.slice(int(place[-1]), 1).combine_chunks().to_batches()[0]
+            yield from rows.take(pa.array(place[keep])).combine_chunks().to_batches()
 
-    ordered = entries.select("bucket", "node").repartition("bucket").sortWithinPartitions("bucket", "node")
-    return ordered.mapInArrow(several, "bucket long, node long")
+    ordered = entries.select("bucket", "node", F.col("size").cast("int"), F.col("rest").cast("int")).repartition("bucket").sortWithinPartitions("bucket", "node")
+    return ordered.mapInArrow(several, kind)
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) with 100 * |A and B| >= percent * |A or B| on the full sets (node, hashes)."""
+    """The pairs (a, b) with 100 * |A and B| >= percent * |A or B| on the full sets (node, hashes).
 
-    def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            a, b = batch.column("a_set"), batch.column("b_set")
-            keep = np.zeros(batch.num_rows, dtype=bool)
-            for i in range(batch.num_rows):
-                x, y = (np.frombuffer(s[i].as_buffer(), dtype=np.uint64) for s in (a, b))
-                if 100 * min(len(x), len(y)) < percent * max(len(x), len(y)):
-                    continue
-                at = np.searchsorted(y, x)
-                common = int((y[np.minimum(at, len(y) - 1)] == x).sum())
-                keep[i] = 100 * common >= percent * (len(x) + len(y) - common)
-            yield batch.select(["a", "b"]).filter(pa.array(keep))
-
-    with_b = pairs.join(sets.select(F.col("node").alias("b"), F.col("hashes").alias("b_set")), "b")
-    both = with_b.join(sets.select(F.col("node").alias("a"), F.col("hashes").alias("a_set")), "a")
-    return both.select("a", "b", "a_set", "b_set").mapInArrow(similar, "a long, b long")
+    Nodes are dealt out to blocks by hash. Each task gets the pairs between two blocks and
+    every set that these name once, however many pairs it is in.
+    """
+    blocks = max(1, math.ceil(sets.count() / BLOCK_NODES))
+
+    def block(node: str) -> Column:
+        return F.pmod(F.xxhash64(F.lit("block"), node), F.lit(blocks)).cast("int")
+
+    dealt = reliable_checkpoint(pairs.select("a", "b", block("a").alias("left"), block("b").alias("right")), "pairs")
+    named = dealt.select(F.col("left").alias("i"), F.col("right").alias("j"), F.explode(F.array("a", "b")).alias("node")).distinct()
+
+    def similar(table: pa.Table, own: pa.Table) -> pa.Table:
+        table, own = table.select(["a", "b"]).sort_by("a"), own.sort_by("node")
+        node, size = np.asarray(own["node"]), np.asarray(pc.binary_length(own["hashes"])).astype(np.int64) // 8
+        body, first = np.frombuffer(b"".join(own["hashes"].to_pylist()), dtype=np.uint64), np.cumsum(size) - size
+        x, y = (np.searchsorted(node, np.asarray(table[c])) for c in "ab")
+        keep = np.zeros(len(x), dtype=bool)
+        for start in np.flatnonzero(np.diff(x, prepend=-1)):
+            end = int(np.searchsorted(x, x[start], side="right"))
+            one = body[first[x[start]] : first[x[start]] + size[x[start]]]
+            for at in range(int(start), end, 512):
+                others = y[at : min(end, at + 512)]
+                ends = np.cumsum(size[others])
+                values = body[np.arange(int(ends[-1])) + np.repeat(first[others] - ends + size[others], size[others])]
+                hits = one[np.minimum(np.searchsorted(one, values), len(one) - 1)] == values
+                common = np.diff(np.concatenate([[0], np.cumsum(hits)])[ends], prepend=0)
+                keep[at : at + len(others)] = 100 * common >= percent * (len(one) + size[others] - common)
+        return table.filter(pa.array(keep))
+
+    return dealt.groupBy("left", "right").cogroup(named.join(sets, "node").groupBy("i", "j")).applyInArrow(similar, "a long, b long")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -93,24 +110,37 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def linked_classes(entries: DataFrame, fetch_sets: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
-    """(node, class) of all nodes linked to another one, from the (bucket, node) rows ``entries``.
+    """(node, class) of all nodes linked to another one, from the rows ``entries``.
 
-    ``fetch_sets`` gives (node, hashes) for a table of nodes: the full sets as sorted 64-bit values.
+    An entry puts a node into a bucket: bucket, node, the size of its set, and how many of
+    its members, this bucket's included, can still be shared (rest, at most the size). Pairs
+    whose sizes or rests rule the threshold out are not compared. ``fetch_sets`` gives (node,
+    hashes) for a table of nodes: the full sets as sorted 64-bit values.
     """
     shared = reliable_checkpoint(shared_buckets(entries), "shared-buckets")
-    centres = shared.groupBy("bucket").agg(F.min("node").alias("a"))
-    stars = reliable_checkpoint(shared.join(centres, "bucket").where("node <> a").select("a", F.col("node").alias("b")).distinct(), "stars")
-    nodes = shared.select("node").distinct()
-    sets = reliable_checkpoint(fetch_sets(nodes), "full-sets")
-    links = reliable_checkpoint(confirmed(stars, sets, percent), "star-links")
-    classes = reliable_checkpoint(components(links), "star-classes")
-
-    labelled = shared.join(classes, "node", "left").select("bucket", "node", F.coalesce("class", "node").alias("class"))
-    mixed = labelled.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low <> high").select("bucket")
-    rest = reliable_checkpoint(labelled.join(mixed, "bucket", "left_semi"), "mixed-buckets")
-    left, right = (rest.select("bucket", F.col("node").alias(n), F.col("class").alias(f"{n}_class")) for n in "ab")
-    across = left.join(right, "bucket").where("a < b and a_class <> b_class").select("a", "b").distinct()
-    more = reliable_checkpoint(confirmed(across.join(stars, ["a", "b"], "left_anti"), sets, percent), "cross-links")
-    if more.isEmpty():
-        return classes
-    return components(links.union(more))
+    sets = reliable_checkpoint(fetch_sets(shared.select("node").distinct()), "full-sets")
+    possible = F.least("rest", "a_rest") * (100 + percent) >= (F.col("size") + F.col("a_size")) * percent
+    rest = shared.withColumn("class", F.col("node"))
+    links = classes = None
+    for star in range(STARS + 1):
+        if star < STARS:
+            others = rest.groupBy("bucket").agg(F.max(F.struct(F.xxhash64("node", F.lit(star)).alias("turn"), "node", "class", "size", "rest")).alias("a")).select(
+                "bucket", *[F.col(f"a.{c}").alias(f"a_{c}") for c in ("node", "class", "size", "rest")])
+            apart = F.col("class") != F.col("a_class")
+        else:
+            others = rest.select("bucket", *[F.col(c).alias(f"a_{c}") for c in ("node", "class", "size", "rest")])
+            apart = (F.col("class") != F.col("a_class")) & (F.col("node") > F.col("a_node"))
+        pairs = rest.join(others, "bucket").where(apart & possible).select(F.least("node", "a_node").alias("a"), F.greatest("node", "a_node").alias("b")).distinct()
+        found = reliable_checkpoint(confirmed(pairs, sets, percent), "links")
+        if star and found.isEmpty():
+            continue
+        links = found if links is None else links.union(found)
+        classes = reliable_checkpoint(components(links), "classes")
+        if star == STARS:
+            break
+        labelled = shared.join(if_small(classes), "node", "left").withColumn("class", F.coalesce("class", "node"))
+        mixed = labelled.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low <> high").select("bucket")
+        rest = reliable_checkpoint(labelled.join(mixed, "bucket", "left_semi"), "mixed-buckets")
+        if rest.isEmpty():
+            break
+    return classes
