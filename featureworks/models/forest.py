@@ -26,7 +26,7 @@ class ForestSettings:
     max_depth: int = 10
     min_instances_per_node: int = 1
     feature_subset_strategy: str = "all"
-    max_bins: int = 32
+    max_bins: int = 128
     seed: int = 42
     # Histogram memory per pass: larger groups of nodes per pass mean fewer passes.
     max_memory_mb: int = 2048

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,10 +48,8 @@ def with_failed_rules(df: DataFrame, rules: dict[str, Column], name: str = "fail
     return df.withColumn(name, F.filter(F.array(*flags), lambda x: x.isNotNull()))
 
 
-def failure_counts(checked: DataFrame, name: str = "failed_rules") -> DataFrame:
-    """Rows failing each rule, for rules with at least one failure."""
-    return (
-        checked.select(F.explode(name).alias("rule"))
-        .groupBy("rule")
-        .agg(F.count(F.lit(1)).alias("failures"))
-    )
+def failure_counts(checked: DataFrame, rules: Iterable[str], name: str = "failed_rules") -> DataFrame:
+    """One row per rule with the number of rows failing it, 0 where none does."""
+    rules = list(rules)
+    counts = checked.agg(*[F.count_if(F.array_contains(name, r)).alias(r) for r in rules])
+    return counts.unpivot([], rules, "rule", "failures")

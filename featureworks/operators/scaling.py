@@ -58,6 +58,6 @@ def zscore_columns(df: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, Da
             )
         else:
             out.append(F.col(c))
-    rows = [(c, stats[c]["mean"], stats[c]["std"], stats[c]["min"], stats[c]["max"]) for c in columns]
+    rows = [(c, *(stats[c][k] if c in stats else None for k in ("mean", "std", "min", "max"))) for c in columns]
     table = df.sparkSession.createDataFrame(rows, "column string, mean double, std double, min double, max double")
     return df.select(*out), table

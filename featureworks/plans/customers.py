@@ -13,14 +13,13 @@ from featureworks.functions.time import (
     business_hour_flag,
     day_of_week,
     weekend_flag,
+    whole_days_between,
 )
 from featureworks.operators import customers as C
-from featureworks.operators.scaling import zscore_columns
-from featureworks.plans.common import round_columns
+from featureworks.operators.scaling import column_statistics, zscore_columns
 from featureworks.session import reliable_checkpoint
 from featureworks.sources.tables import read_table
 
-STD_COLUMNS = ["std_transaction_amount"] + [f"rolling_{n}d_std_amount" for n in C.ROLLING_ROWS]
 
 
 def transactions(spark: SparkSession, tables: str) -> DataFrame:
@@ -34,7 +33,7 @@ def _keyed(spark, tables):
 def amount_stats(spark: SparkSession, tables: str) -> DataFrame:
     """Per customer mean, sample std, min, max, count and sum of the amounts."""
     out = _keyed(spark, tables).groupBy("customer_id").agg(*C.amount_aggregates())
-    return round_columns(out, ["std_transaction_amount"])
+    return out
 
 
 def category_profile(spark: SparkSession, tables: str) -> DataFrame:
@@ -81,7 +80,7 @@ def rolling_amount_stats(spark: SparkSession, tables: str) -> DataFrame:
     out = _rolling_rows(spark, tables, gaps=False).select(
         "transaction_id", "customer_id", *C.rolling_names()
     )
-    return round_columns(out, STD_COLUMNS)
+    return out
 
 
 def transaction_gaps(spark: SparkSession, tables: str) -> DataFrame:
@@ -98,7 +97,7 @@ def latest_rolling_stats(spark: SparkSession, tables: str) -> DataFrame:
         .groupBy("customer_id")
         .agg(*C.latest_non_null_aggregates(C.rolling_names()))
     )
-    return round_columns(out, STD_COLUMNS)
+    return out
 
 
 def customer_activity(spark: SparkSession, tables: str) -> DataFrame:
@@ -114,7 +113,7 @@ def unscaled_features(spark: SparkSession, tables: str) -> DataFrame:
 
 def customer_features_unscaled(spark: SparkSession, tables: str) -> DataFrame:
     """The customer feature table before scaling, NULL numbers as 0."""
-    return round_columns(unscaled_features(spark, tables), STD_COLUMNS)
+    return unscaled_features(spark, tables)
 
 
 def scaled_features(features: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -130,10 +129,41 @@ def customer_features(spark: SparkSession, tables: str) -> DataFrame:
     so the statistics and the scaled rows read it instead of recomputing the features.
     """
     scaled, _ = scaled_features(reliable_checkpoint(unscaled_features(spark, tables)))
-    return round_columns(scaled, [c for c in scaled.columns if c not in C.TEXT_FEATURES])
+    return scaled
 
 
 def customer_feature_statistics(spark: SparkSession, tables: str) -> DataFrame:
     """Mean, population std, min and max of each feature, as used for scaling."""
     _, stats = scaled_features(reliable_checkpoint(unscaled_features(spark, tables)))
     return stats
+
+
+def customer_recency(spark: SparkSession, tables: str) -> DataFrame:
+    """Per customer, whole days from the last transaction to the table's latest load stamp.
+
+    Negative when the transaction is dated after the stamp; null without any date.
+    """
+    rows = transactions(spark, tables)
+    latest = rows.agg(F.max("created_at").alias("_latest"))
+    last = rows.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(F.max("transaction_date").alias("last_transaction"))
+    return last.crossJoin(F.broadcast(latest)).select(
+        "customer_id", "last_transaction", whole_days_between("last_transaction", "_latest").cast("long").alias("recency_days"))
+
+
+def feature_drift(spark: SparkSession, tables: str) -> DataFrame:
+    """How the mean and spread of each unscaled feature moved between the last two feature runs.
+
+    A run sees the transactions loaded up to its stamp. Stored features are z-scored within
+    their run, which hides shifts, so both runs' unscaled features are computed again.
+    """
+    runs = [r[0] for r in read_table(spark, tables, "feature_snapshots").select("created_at").where("created_at is not null")
+            .distinct().orderBy(F.col("created_at").desc()).limit(2).collect()]
+    rows = transactions(spark, tables)
+    names = [c for c in C.customer_feature_table(rows).columns if c not in C.TEXT_FEATURES]
+    out = spark.createDataFrame([(n,) for n in names] if runs else [], "feature string")
+    for i, run in enumerate(("newest", "previous")):
+        seen = rows.where(F.col("created_at") <= F.lit(runs[i].isoformat(sep=" ")).cast("timestamp_ntz")) if i < len(runs) else rows.limit(0)
+        stats = column_statistics(reliable_checkpoint(C.customer_feature_table(seen)), names)
+        out = out.join(stats.select(F.col("column").alias("feature"), F.col("mean").alias(f"mean_{run}"), F.col("std").alias(f"std_{run}")), "feature", "left")
+    return out.select("feature", *[c for k in ("mean", "std") for c in (
+        f"{k}_newest", f"{k}_previous", (F.col(f"{k}_newest") - F.col(f"{k}_previous")).alias(f"{k}_change"))])

@@ -16,8 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureworks.operators import customers as C
-from featureworks.plans.common import round_columns
-from featureworks.plans.customers import STD_COLUMNS
 from featureworks.plans.stores import AppendOnlyTable
 from featureworks.session import job_folder
 from featureworks.sources.tables import read_table
@@ -96,4 +94,4 @@ def incremental_feature_refresh(
     per_step = max(1, -(-n // steps))
     FeatureRefresher(spark, source, path, per_step).run(max_steps=1)
     FeatureRefresher(spark, source, path, per_step).run()
-    return round_columns(CurrentFeatures(spark, path).current(), STD_COLUMNS)
+    return CurrentFeatures(spark, path).current()

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from featureworks.operators import listings as L
 from featureworks.operators.copies import copies_of_first
-from featureworks.plans.stores import AppendOnlyTable, dense_ids
+from featureworks.plans.stores import AppendOnlyTable
 from featureworks.session import job_folder
 from featureworks.sources import listing_files as LF
 from featureworks.sources.tables import read_table
@@ -85,19 +85,21 @@ class ListingsTable:
 
     def current(self) -> DataFrame:
         commits = self.versions.commits()
-        return self.versions.read_append(commits[-1]["append"])
+        return self.versions.read_append(commits[-1]["append"]).select(*CLEAN_COLUMNS)
 
     def replace(self, records: DataFrame) -> DataFrame:
-        expected = records.count()
-        typed = L.standardized(records, keep=("file_id", "member", "record_no", "_bad"))
-        start = self.versions.max_id()
-        numbered = dense_ids(typed, ["file_id", "member", "record_no"], "listing_id", start_after=start)
-        bad = numbered.where("_bad").drop("_bad")
-        result = self.versions.append(numbered.select(*CLEAN_COLUMNS), assign_ids=False)
-        if result.rows != expected:
-            raise RuntimeError(f"stored {result.rows} listings but read {expected} records")
-        self.quarantine.append(bad)
-        return result.written
+        """Store ``records`` as the new version; they are parsed once and counted on the way."""
+        read = Observation("records")
+        counted = records.observe(read, F.count(F.lit(1)).alias("rows"))
+        typed = L.standardized(counted, keep=("file_id", "member", "record_no", "_bad"))
+
+        def complete(stored: int) -> None:
+            if stored != read.get["rows"]:
+                raise RuntimeError(f"stored {stored} listings but read {read.get['rows']} records")
+
+        written = self.versions.append(typed, check=complete).written
+        self.quarantine.append(written.where("_bad").drop("_bad"))
+        return written.select(*CLEAN_COLUMNS)
 
 
 def clean_listings(spark: SparkSession, tables: str, workdir: str | None = None) -> DataFrame:

@@ -5,14 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featureworks.functions.numeric import exact_mean
 from featureworks.functions.text import parse_listing_date, parse_money
 from featureworks.operators import listings as L
 from featureworks.operators.copies import copies_of_first
 from featureworks.operators.ordering import range_bucket, sequence_within
 from featureworks.operators.scaling import zscore_columns
 from featureworks.operators.split import hash_split
-from featureworks.plans.common import round_columns
 from featureworks.sources.tables import read_table
 
 
@@ -96,7 +94,7 @@ def listing_price_summary(spark: SparkSession, tables: str) -> DataFrame:
     )
     return rows.groupBy("feed", "property_type").agg(
         F.count(F.lit(1)).alias("listings"),
-        exact_mean("price").alias("mean_price"),
+        F.avg("price").alias("mean_price"),
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),
     )
@@ -148,7 +146,7 @@ def log_price_target(spark: SparkSession, tables: str) -> DataFrame:
     rows = L.priced(listing_rows(spark, tables))
     p = L.final_price()
     out = rows.select("record_id", p.alias("final_price"), F.log1p(p).alias("log_price"))
-    return round_columns(out, ["log_price"])
+    return out
 
 
 def one_hot_property_type(spark: SparkSession, tables: str) -> DataFrame:
@@ -184,4 +182,4 @@ def standardize_price_features(spark: SparkSession, tables: str) -> DataFrame:
     """The ten price inputs z-scored over all training rows (population std; constants 0)."""
     rows = price_feature_rows(listing_rows(spark, tables)).select("record_id", *PRICE_FEATURES)
     scaled, _ = zscore_columns(rows, PRICE_FEATURES)
-    return round_columns(scaled, PRICE_FEATURES)
+    return scaled

@@ -12,7 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureworks.models import forest
@@ -79,10 +79,10 @@ def train(listings: DataFrame, path: str, settings: forest.ForestSettings = PRIC
 _TRAINED: dict[tuple[str, str], TrainedPrice] = {}
 
 
-def trained_model(spark: SparkSession, tables: str, workdir: str | None = None) -> TrainedPrice:
-    """The price model for ``tables``, trained once per application and saved."""
+def trained_model(spark: SparkSession, tables: str, workdir: str | None = None, fresh: bool = False) -> TrainedPrice:
+    """The price model last trained for ``tables`` in this application; trains and saves one if there is none, or if ``fresh``."""
     key = (spark.sparkContext.applicationId, tables)
-    if workdir is None and key in _TRAINED:
+    if not fresh and workdir is None and key in _TRAINED:
         return _TRAINED[key]
     path = f"{workdir or job_folder(spark, 'price_model')}/model"
     result = train(read_table(spark, tables, "listing_rows"), path)
@@ -92,7 +92,7 @@ def trained_model(spark: SparkSession, tables: str, workdir: str | None = None)
 
 def train_price_model(spark: SparkSession, tables: str, workdir: str | None = None) -> DataFrame:
     """R squared (log scale) and dollar MAE of the price model on its train and test parts."""
-    trained = trained_model(spark, tables, workdir)
+    trained = trained_model(spark, tables, workdir, fresh=True)
     return spark.createDataFrame(trained.metrics, "metric string, value double")
 
 
@@ -132,8 +132,12 @@ def align_scoring_requests(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def is_complete() -> Column:
+    return F.col("number_of_beds").isNotNull() & F.col("rating").isNotNull() & F.col("is_desert").isNotNull()
+
+
 def complete(df: DataFrame) -> DataFrame:
-    return df.where(F.col("number_of_beds").isNotNull() & F.col("rating").isNotNull() & F.col("is_desert").isNotNull())
+    return df.where(is_complete())
 
 
 def score(model: PipelineModel, inputs: DataFrame, name: str = "predicted_price") -> DataFrame:
@@ -151,7 +155,7 @@ def score_listings(spark: SparkSession, tables: str, workdir: str | None = None)
     model = forest.load(trained.path)
     inputs = request_inputs(distinct_requests(spark, tables))
     workdir = workdir or job_folder(spark, "score_listings")
-    inputs.subtract(complete(inputs)).write.mode("overwrite").parquet(f"{workdir}/rejected")
+    inputs.where(~is_complete()).write.mode("overwrite").parquet(f"{workdir}/rejected")
     priced = score(model, inputs)
     return inputs.select("request_id").join(priced, "request_id", "left")
 

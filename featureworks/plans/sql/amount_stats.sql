@@ -6,7 +6,7 @@ WITH t AS (
 )
 SELECT customer_id,
     CAST(SUM(CAST(amount AS DECIMAL(18,2))) AS DOUBLE) / NULLIF(COUNT(amount), 0) AS avg_transaction_amount,
-    ROUND(STDDEV_SAMP(amount), 6) AS std_transaction_amount,
+    (STDDEV_SAMP(amount)) AS std_transaction_amount,
     MIN(amount) AS min_transaction_amount,
     MAX(amount) AS max_transaction_amount,
     COUNT(amount) AS transaction_count,

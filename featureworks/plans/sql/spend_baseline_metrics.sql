@@ -9,6 +9,6 @@ m AS (
          AVG(ABS(y - p)) AS mae
   FROM r
 )
-SELECT 'mse' AS metric, ROUND(mse, 6) AS value FROM m
-UNION ALL SELECT 'r2', ROUND(r2, 6) FROM m
-UNION ALL SELECT 'mae', ROUND(mae, 6) FROM m
+SELECT 'mse' AS metric, (mse) AS value FROM m
+UNION ALL SELECT 'r2', (r2) FROM m
+UNION ALL SELECT 'mae', (mae) FROM m

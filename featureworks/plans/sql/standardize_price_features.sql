@@ -25,14 +25,14 @@ f AS (
   FROM tr
 )
 SELECT record_id,
-    ROUND(CASE WHEN MIN(number_of_beds) OVER () = MAX(number_of_beds) OVER () THEN 0 ELSE (number_of_beds - AVG(number_of_beds) OVER ()) / STDDEV_POP(number_of_beds) OVER () END, 6) AS number_of_beds,
-    ROUND(CASE WHEN MIN(rating) OVER () = MAX(rating) OVER () THEN 0 ELSE (rating - AVG(rating) OVER ()) / STDDEV_POP(rating) OVER () END, 6) AS rating,
-    ROUND(CASE WHEN MIN(is_desert) OVER () = MAX(is_desert) OVER () THEN 0 ELSE (is_desert - AVG(is_desert) OVER ()) / STDDEV_POP(is_desert) OVER () END, 6) AS is_desert,
-    ROUND(CASE WHEN MIN(is_luxe) OVER () = MAX(is_luxe) OVER () THEN 0 ELSE (is_luxe - AVG(is_luxe) OVER ()) / STDDEV_POP(is_luxe) OVER () END, 6) AS is_luxe,
-    ROUND(CASE WHEN MIN(property_apartment) OVER () = MAX(property_apartment) OVER () THEN 0 ELSE (property_apartment - AVG(property_apartment) OVER ()) / STDDEV_POP(property_apartment) OVER () END, 6) AS property_apartment,
-    ROUND(CASE WHEN MIN(property_cabin) OVER () = MAX(property_cabin) OVER () THEN 0 ELSE (property_cabin - AVG(property_cabin) OVER ()) / STDDEV_POP(property_cabin) OVER () END, 6) AS property_cabin,
-    ROUND(CASE WHEN MIN(property_chalet) OVER () = MAX(property_chalet) OVER () THEN 0 ELSE (property_chalet - AVG(property_chalet) OVER ()) / STDDEV_POP(property_chalet) OVER () END, 6) AS property_chalet,
-    ROUND(CASE WHEN MIN(property_house) OVER () = MAX(property_house) OVER () THEN 0 ELSE (property_house - AVG(property_house) OVER ()) / STDDEV_POP(property_house) OVER () END, 6) AS property_house,
-    ROUND(CASE WHEN MIN(property_other) OVER () = MAX(property_other) OVER () THEN 0 ELSE (property_other - AVG(property_other) OVER ()) / STDDEV_POP(property_other) OVER () END, 6) AS property_other,
-    ROUND(CASE WHEN MIN(property_villa) OVER () = MAX(property_villa) OVER () THEN 0 ELSE (property_villa - AVG(property_villa) OVER ()) / STDDEV_POP(property_villa) OVER () END, 6) AS property_villa
+    (CASE WHEN MIN(number_of_beds) OVER () = MAX(number_of_beds) OVER () THEN 0 ELSE (number_of_beds - AVG(number_of_beds) OVER ()) / STDDEV_POP(number_of_beds) OVER () END) AS number_of_beds,
+    (CASE WHEN MIN(rating) OVER () = MAX(rating) OVER () THEN 0 ELSE (rating - AVG(rating) OVER ()) / STDDEV_POP(rating) OVER () END) AS rating,
+    (CASE WHEN MIN(is_desert) OVER () = MAX(is_desert) OVER () THEN 0 ELSE (is_desert - AVG(is_desert) OVER ()) / STDDEV_POP(is_desert) OVER () END) AS is_desert,
+    (CASE WHEN MIN(is_luxe) OVER () = MAX(is_luxe) OVER () THEN 0 ELSE (is_luxe - AVG(is_luxe) OVER ()) / STDDEV_POP(is_luxe) OVER () END) AS is_luxe,
+    (CASE WHEN MIN(property_apartment) OVER () = MAX(property_apartment) OVER () THEN 0 ELSE (property_apartment - AVG(property_apartment) OVER ()) / STDDEV_POP(property_apartment) OVER () END) AS property_apartment,
+    (CASE WHEN MIN(property_cabin) OVER () = MAX(property_cabin) OVER () THEN 0 ELSE (property_cabin - AVG(property_cabin) OVER ()) / STDDEV_POP(property_cabin) OVER () END) AS property_cabin,
+    (CASE WHEN MIN(property_chalet) OVER () = MAX(property_chalet) OVER () THEN 0 ELSE (property_chalet - AVG(property_chalet) OVER ()) / STDDEV_POP(property_chalet) OVER () END) AS property_chalet,
+    (CASE WHEN MIN(property_house) OVER () = MAX(property_house) OVER () THEN 0 ELSE (property_house - AVG(property_house) OVER ()) / STDDEV_POP(property_house) OVER () END) AS property_house,
+    (CASE WHEN MIN(property_other) OVER () = MAX(property_other) OVER () THEN 0 ELSE (property_other - AVG(property_other) OVER ()) / STDDEV_POP(property_other) OVER () END) AS property_other,
+    (CASE WHEN MIN(property_villa) OVER () = MAX(property_villa) OVER () THEN 0 ELSE (property_villa - AVG(property_villa) OVER ()) / STDDEV_POP(property_villa) OVER () END) AS property_villa
 FROM f

@@ -8,7 +8,6 @@ WITH r AS (
   UNION ALL SELECT 'late', epoch_us(created_at) - epoch_us(transaction_date) > 2 * 86400000000 FROM transactions
   UNION ALL SELECT 'future', created_at < transaction_date FROM transactions
 )
-SELECT rule, COUNT(*) AS failures
+SELECT rule, COUNT(*) FILTER (WHERE failed) AS failures
 FROM r
-WHERE failed
 GROUP BY rule

@@ -2,11 +2,11 @@
 
 Layout of a store at ``path``::
 
-    path/data/append=<n>/part-*.parquet   rows of the n-th append
-    path/log/<n>/part-*.json              one commit record per finished append
+    path/data/append=<n>-<random>/part-*.parquet   rows of the n-th append
+    path/log/<n>-<random>/part-*.json              one commit record per finished append
 
-An append writes its rows into a new ``append=<n>`` folder and then its commit record
-(rows written, the store's maximum id after it, the column schema). Readers only see
+An append writes its rows into a new folder of a unique name and then its commit record
+(that folder, rows written, the store's maximum id after it, the column schema). Readers only see
 appends that have a record (partition pruning skips the rest), so a job that dies half
 way leaves nothing visible and a rerun simply takes the next number. The first append
 fixes the columns; an append with other columns is refused. One writer per store.
@@ -15,17 +15,18 @@ fixes the columns; an append with other columns is refused. One writer per store
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 from featureworks.operators.ordering import range_bucket, sequence_within
 
-_LOG_SCHEMA = "append long, rows long, max_id long, schema string, note string"
+_LOG_SCHEMA = "append long, rows long, max_id long, schema string, note string, folder string"
 
 
 def dense_ids(
@@ -111,16 +112,17 @@ class AppendOnlyTable:
         schema = self.schema()
         if schema is None:
             raise FileNotFoundError(f"no store at {self.path}")
-        done = [c["append"] for c in commits]
+        done = [c["folder"] for c in commits]
         return (
-            self.spark.read.schema(StructType(schema.fields + [StructField("append", LongType())]))
+            self.spark.read.schema(StructType(schema.fields + [StructField("append", StringType())]))
             .parquet(self.data_path)
             .where(F.col("append").isin(done))
             .drop("append")
         )
 
     def read_append(self, n: int) -> DataFrame:
-        return self.spark.read.schema(self.schema()).parquet(f"{self.data_path}/append={n}")
+        folder = next(c["folder"] for c in self.commits() if c["append"] == n)
+        return self.spark.read.schema(self.schema()).parquet(f"{self.data_path}/append={folder}")
 
     def _check_columns(self, df: DataFrame) -> None:
         stored = self.schema()
@@ -139,12 +141,14 @@ class AppendOnlyTable:
         order: Sequence[str] | None = None,
         note: str | None = None,
         assign_ids: bool = True,
+        check: Callable[[int], None] | None = None,
     ) -> AppendResult:
         """Append ``df``, giving rows new ids when the store has an id column.
 
         With ``order`` the new ids are dense (max + 1, + 2, ...) in that order; without it
         they are unique and increasing per task but may leave gaps. With
-        ``assign_ids=False`` the rows already carry ids above :meth:`max_id`.
+        ``assign_ids=False`` the rows already carry ids above :meth:`max_id`. ``check`` gets the
+        number of rows stored; if it raises, the append is not committed.
         """
         commits = self.commits()
         n = (max(c["append"] for c in commits) + 1) if commits else 0
@@ -161,20 +165,21 @@ class AppendOnlyTable:
         if stored is not None:
             self._check_columns(df)
             df = df.select(*stored.fieldNames())
-        folder = f"{self.data_path}/append={n}"
-        df.write.mode("overwrite").parquet(folder)
+        name = f"{n}-{uuid.uuid4().hex[:12]}"
+        folder = f"{self.data_path}/append={name}"
+        df.write.parquet(folder)
         schema = stored or df.schema
         written = self.spark.read.schema(schema).parquet(folder)
         summary = written.agg(
             F.count(F.lit(1)).alias("rows"),
             (F.max(self.id_col) if self.id_col else F.lit(None).cast("long")).alias("max_id"),
         ).first()
+        if check:
+            check(summary["rows"])
         max_id = summary["max_id"] if summary["max_id"] is not None else (start if self.id_col else None)
-        record = [(n, summary["rows"], max_id, schema.json(), note)]
-        self.spark.createDataFrame(record, _LOG_SCHEMA).coalesce(1).write.mode("overwrite").json(
-            f"{self.log_path}/{n:08d}"
-        )
+        record = [(n, summary["rows"], max_id, schema.json(), note, name)]
+        self.spark.createDataFrame(record, _LOG_SCHEMA).coalesce(1).write.json(f"{self.log_path}/{n:08d}-{name}")
         self._commits = self.commits() + [
-            dict(zip(["append", "rows", "max_id", "schema", "note"], record[0]))
+            dict(zip(["append", "rows", "max_id", "schema", "note", "folder"], record[0]))
         ]
         return AppendResult(append=n, rows=summary["rows"], max_id=max_id, written=written)

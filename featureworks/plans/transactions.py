@@ -58,7 +58,7 @@ def validate_transactions(spark: SparkSession, tables: str, workdir: str | None
     checked = checked_transactions(spark, tables)
     quarantine = f"{workdir}/quarantine"
     checked.where(F.size("failed_rules") > 0).write.mode("overwrite").parquet(quarantine)
-    return quality.failure_counts(spark.read.parquet(quarantine))
+    return quality.failure_counts(spark.read.parquet(quarantine), quality.transaction_rules())
 
 
 def passing_transactions(spark: SparkSession, tables: str) -> DataFrame:

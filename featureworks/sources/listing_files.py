@@ -73,13 +73,11 @@ def is_csv_name(name: str) -> bool:
 
 def _zip_members(pdfs: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in pdfs:
-        out = []
         for file_id, body in zip(pdf["file_id"], pdf["body"]):
             with zipfile.ZipFile(io.BytesIO(body)) as archive:
                 for info in archive.infolist():
                     if not info.is_dir() and is_csv_name(info.filename):
-                        out.append((file_id, info.filename, archive.read(info)))
-        yield pd.DataFrame(out, columns=["file_id", "member", "content"])
+                        yield pd.DataFrame({"file_id": [file_id], "member": [info.filename], "content": [archive.read(info)]})
 
 
 def _zip_listing(pdfs: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -125,9 +123,10 @@ def decoded(contents: DataFrame) -> DataFrame:
 
 def _records(pdfs: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     missing = set(MISSING_TOKENS)
+    csv.field_size_limit(2**31 - 1)  # fields may be as long as a file
     for pdf in pdfs:
-        out = []
         for file_id, member, text in zip(pdf["file_id"], pdf["member"], pdf["text"]):
+            out = []
             reader = csv.reader(io.StringIO(text, newline=""))
             header = next(reader, None)
             if header is None:
@@ -145,7 +144,7 @@ def _records(pdfs: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     value = fields[i] if i is not None and i < len(fields) else None
                     row.append(None if value is None or value in missing else value)
                 out.append(row)
-        yield pd.DataFrame(out, columns=["file_id", "member", "record_no", *RECORD_FIELDS])
+            yield pd.DataFrame(out, columns=["file_id", "member", "record_no", *RECORD_FIELDS])
 
 
 def parse_records(texts: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -29,13 +30,31 @@ def run_available(writer, checkpoint: str) -> None:
         raise query.exception()
 
 
+def each_batch(spark: SparkSession, checkpoint: str, apply: Callable[[DataFrame, str], None]) -> Callable[[DataFrame, int], None]:
+    """Call ``apply`` with every micro-batch, kept while it is in use, and its name.
+
+    The name holds the id of the query in ``checkpoint`` and the batch's number, since numbers
+    start again with a new checkpoint.
+    """
+
+    def run(batch: DataFrame, number: int) -> None:
+        query = json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+        batch = batch.persist()
+        try:
+            apply(batch, f"{query}:{number}")
+        finally:
+            batch.unpersist()
+
+    return run
+
+
 class EpochCommits:
     """Remembers which micro-batches an ``AppendOnlyTable`` has committed."""
 
     def __init__(self, table: AppendOnlyTable):
         self.table = table
 
-    def done(self, epoch: int) -> bool:
+    def done(self, epoch: str) -> bool:
         return any(c["note"] and json.loads(c["note"]).get("epoch") == epoch for c in self.table.commits())
 
 
@@ -71,7 +90,7 @@ def maintain_daily_spend(
     versions = AppendOnlyTable(spark, table)
     commits = EpochCommits(versions)
 
-    def merge(updates: DataFrame, epoch: int) -> None:
+    def merge(updates: DataFrame, epoch: str) -> None:
         if commits.done(epoch):
             return
         updates = updates.select(
@@ -85,7 +104,7 @@ def maintain_daily_spend(
         versions.append(updates, note=json.dumps({"epoch": epoch}))
 
     stream = daily_spend_updates(read_landing(spark, landing, schema, files_per_batch))
-    run_available(stream.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
+    run_available(stream.writeStream.outputMode("update").foreachBatch(each_batch(spark, checkpoint, merge)), checkpoint)
 
 
 def current_version(path: str, spark: SparkSession) -> DataFrame:
@@ -107,7 +126,7 @@ def maintain_customer_features(
     row_commits = EpochCommits(rows)
     features = CurrentFeatures(spark, features_path)
 
-    def apply(batch: DataFrame, epoch: int) -> None:
+    def apply(batch: DataFrame, epoch: str) -> None:
         if any(n.get("epoch") == epoch for n in features.notes()):
             return
         if not row_commits.done(epoch):
@@ -116,7 +135,7 @@ def maintain_customer_features(
         features.merge(recomputed, touched, {"epoch": epoch})
 
     stream = read_landing(spark, landing, schema, files_per_batch)
-    run_available(stream.writeStream.foreachBatch(apply), checkpoint)
+    run_available(stream.writeStream.foreachBatch(each_batch(spark, checkpoint, apply)), checkpoint)
 
 
 # --- scoring requests -----------------------------------------------------------------
@@ -131,7 +150,7 @@ def score_request_stream(
     table = AppendOnlyTable(spark, output)
     commits = EpochCommits(table)
 
-    def price(batch: DataFrame, epoch: int) -> None:
+    def price(batch: DataFrame, epoch: str) -> None:
         if commits.done(epoch):
             return
         inputs = request_inputs(batch)
@@ -139,7 +158,7 @@ def score_request_stream(
         table.append(priced, note=json.dumps({"epoch": epoch}))
 
     stream = read_landing(spark, landing, schema, files_per_batch).dropDuplicates(["request_id"])
-    run_available(stream.writeStream.foreachBatch(price), checkpoint)
+    run_available(stream.writeStream.foreachBatch(each_batch(spark, checkpoint, price)), checkpoint)
 
 
 # --- listing deliveries ---------------------------------------------------------------
@@ -159,7 +178,7 @@ def ingest_listing_deliveries(
     seen = AppendOnlyTable(spark, seen_path)
     record_commits, seen_commits = EpochCommits(records), EpochCommits(seen)
 
-    def apply(batch: DataFrame, epoch: int) -> None:
+    def apply(batch: DataFrame, epoch: str) -> None:
         if seen_commits.done(epoch):
             return
         keyed = batch.withColumn("body_digest", F.concat_ws(":", F.sha2("body", 256), F.length("body").cast("string")))
@@ -176,4 +195,4 @@ def ingest_listing_deliveries(
         seen.append(first, note=json.dumps({"epoch": epoch}))
 
     stream = read_landing(spark, landing, schema, files_per_batch)
-    run_available(stream.writeStream.foreachBatch(apply), checkpoint)
+    run_available(stream.writeStream.foreachBatch(each_batch(spark, checkpoint, apply)), checkpoint)

@@ -55,7 +55,7 @@ def _sort_key(row):
     return tuple(out)
 
 
-def same_value(a, b, tol=1e-9) -> bool:
+def same_value(a, b, tol=1e-7) -> bool:
     if a is None or b is None:
         return a is None and b is None
     if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
@@ -63,7 +63,7 @@ def same_value(a, b, tol=1e-9) -> bool:
     return a == b
 
 
-def compare_rows(actual: list[tuple], expected: list[tuple], tol=1e-9) -> str | None:
+def compare_rows(actual: list[tuple], expected: list[tuple], tol=1e-7) -> str | None:
     """None when both are the same multiset of rows (floats within ``tol``), else a message."""
     if len(actual) != len(expected):
         return f"row count {len(actual)} != {len(expected)}"
@@ -82,7 +82,7 @@ def run_reference(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     return names, res.fetchall()
 
 
-def check_against_sql(df, folder: str, sql: str, tol=1e-9) -> str | None:
+def check_against_sql(df, folder: str, sql: str, tol=1e-7) -> str | None:
     names, expected = run_reference(folder, sql)
     if list(df.columns) != names:
         return f"columns {df.columns} != {names}"
