@@ -3,9 +3,8 @@
 The forest settings mirror a library default that considers every feature at each
 split (``featureSubsetStrategy='all'``; MLlib's ``auto`` would use a third), 100 trees
 of depth at most 10, seed 42. MLlib bins continuous features into ``maxBins`` candidate
-thresholds (32, its default: the inputs are counts, flags, ratings and z-scores, and
-histogram memory per node grows with the bin count). Trees differ from other libraries'
-for the same seed, so only the quality of the fit, not its exact trees, carries over.
+thresholds; 128 keep the thresholds of heavy-tailed inputs apart. Trees differ from other
+libraries' for the same seed, so only the quality of the fit, not its exact trees, carries over.
 """
 
 from __future__ import annotations

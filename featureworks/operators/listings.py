@@ -115,10 +115,13 @@ def standardized(df: DataFrame, keep=("record_id",)) -> DataFrame:
     )
 
 
-def training_columns(df: DataFrame, key: str = "record_id") -> DataFrame:
-    """The price model's rows and inputs: prices, beds, rating, flags and property type."""
+def training_columns(df: DataFrame, *keep: str) -> DataFrame:
+    """The price model's rows and inputs: prices, beds, rating, flags and property type.
+
+    Input columns named in ``keep`` (``record_id`` unless given) come first, unchanged.
+    """
     return priced(df).select(
-        key,
+        *(keep or ("record_id",)),
         regular_price().alias("regular_price"),
         beds().alias("number_of_beds"),
         rating_value().alias("rating"),

@@ -6,9 +6,13 @@ repeats included, and treats NaN amounts as missing.
 
 from __future__ import annotations
 
+import hashlib
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from featureworks.functions.numeric import exact_mean, exact_sum
 from featureworks.functions.time import (
     business_hour_flag,
     day_of_week,
@@ -17,11 +21,10 @@ from featureworks.functions.time import (
 )
 from featureworks.operators import customers as C
 from featureworks.operators.scaling import column_statistics, zscore_columns
-from featureworks.session import reliable_checkpoint
+from featureworks.session import job_folder, reliable_checkpoint
 from featureworks.sources.tables import read_table
 
 
-
 def transactions(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "transactions")
 
@@ -167,3 +170,42 @@ def feature_drift(spark: SparkSession, tables: str) -> DataFrame:
         out = out.join(stats.select(F.col("column").alias("feature"), F.col("mean").alias(f"mean_{run}"), F.col("std").alias(f"std_{run}")), "feature", "left")
     return out.select("feature", *[c for k in ("mean", "std") for c in (
         f"{k}_newest", f"{k}_previous", (F.col(f"{k}_newest") - F.col(f"{k}_previous")).alias(f"{k}_change"))])
+
+
+def category_column(category: str) -> str:
+    """A column prefix for ``category`` that no other category shares.
+
+    Plain lower-case names stay as they are. Others are cleaned and get a digest of their
+    exact spelling, since column names ignore case.
+    """
+    plain = re.sub("[^a-z0-9]+", "_", category.lower()).strip("_")
+    return plain if plain == category else f"{plain[:40]}_{hashlib.sha256(category.encode()).hexdigest()[:12]}"
+
+
+def category_features_from_data(spark: SparkSession, tables: str, workdir: str | None = None) -> DataFrame:
+    """Per customer and category found in the data: count, mean and sum of the amounts.
+
+    The same figures are written to ``{workdir}/wide`` with one row per customer: a column
+    per category and statistic (empty cells 0) and a 0/1 column per category for the most
+    frequent one (ties to the lowest). ``{workdir}/columns`` names each category's prefix.
+    """
+    workdir = workdir or job_folder(spark, "category_features")
+    cells = reliable_checkpoint(_keyed(spark, tables).where(F.col("category").isNotNull()).groupBy("customer_id", "category").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count("transaction_amount").alias("count_amount"),
+        exact_mean("transaction_amount").alias("mean_amount"),
+        exact_sum("transaction_amount").alias("sum_amount"),
+    ), "category-cells")
+    names = {r[0]: category_column(r[0]) for r in cells.select("category").distinct().orderBy("category").collect()}
+    spark.createDataFrame(list(names.items()), "category string, prefix string").write.parquet(f"{workdir}/columns")
+    statistics = ("count_amount", "mean_amount", "sum_amount")
+    # A customer has at most one cell per category, so its map stays small.
+    profile = cells.groupBy("customer_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("category", F.struct(*statistics)))).alias("cells"),
+        F.min_by("category", F.struct(-F.col("rows"), "category")).alias("favourite"))
+    profile.select(
+        "customer_id",
+        *[F.coalesce(F.col("cells")[c][s].cast("double"), F.lit(0.0)).alias(f"{p}_{s}") for s in statistics for c, p in names.items()],
+        *[(F.col("favourite") == F.lit(c)).cast("int").alias(f"mode_{p}") for c, p in names.items()],
+    ).write.parquet(f"{workdir}/wide")
+    return cells.where(F.col("count_amount") > 0).drop("rows")

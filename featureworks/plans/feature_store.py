@@ -12,6 +12,7 @@ import json
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from featureworks.operators.customers import customer_feature_table
 from featureworks.operators.versions import as_of as versions_as_of
 from featureworks.operators.versions import newest_per_key
 from featureworks.plans import customers
@@ -71,6 +72,12 @@ def snapshots(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "feature_snapshots")
 
 
+def run_stamps(stored: DataFrame) -> list[str]:
+    """The stamps of all feature runs, oldest first: one value per run of the feature job."""
+    stamps = stored.where(F.col("created_at").isNotNull()).select(F.col("created_at").cast("string").alias("stamp")).distinct()
+    return sorted(r["stamp"] for r in stamps.collect())
+
+
 def feature_store_read(spark: SparkSession, tables: str, customer_ids=None) -> DataFrame:
     """All stored versions, newest first, for the given customers or for all."""
     return read_versions(snapshots(spark, tables), customer_ids)
@@ -198,3 +205,26 @@ def upsert_current_features(spark: SparkSession, tables: str, workdir: str | Non
             continue
         table.merge(snaps.where(F.col("created_at") == F.lit(run)), label, "customer_id", NEWEST)
     return table.current()
+
+
+def backfill_feature_history(spark: SparkSession, tables: str, workdir: str | None = None) -> DataFrame:
+    """Every customer's unscaled features as they stood at each past feature run.
+
+    A run sees only the transactions loaded up to its stamp, so rows of one run never
+    change when later data arrives. The history is written to ``{workdir}/history``, one
+    folder per run.
+    """
+    path = f"{workdir or job_folder(spark, 'feature_history')}/history"
+    rows = read_table(spark, tables, "transactions")
+    stamps = run_stamps(snapshots(spark, tables))
+
+    def as_at(stamp: str | None) -> DataFrame:
+        at = F.lit(stamp).cast("timestamp_ntz")
+        return customer_feature_table(rows.where(F.col("created_at") <= at)).select(at.alias("created_at"), "*")
+
+    for i, stamp in enumerate(stamps):
+        as_at(stamp).write.parquet(f"{path}/run={i}")
+    schema = as_at(None).schema
+    if not stamps:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[f"{path}/run={i}" for i in range(len(stamps))])

@@ -30,9 +30,13 @@ MIN_REPORTED_IMPORTANCE = 0.01
 
 def model_rows(listings: DataFrame) -> DataFrame:
     """Training rows: raw inputs as doubles, property type, final price and log label."""
-    rows = L.training_columns(listings)
+    return as_inputs(L.training_columns(listings), "record_id")
+
+
+def as_inputs(rows: DataFrame, *keep: str) -> DataFrame:
+    """Typed listings in the model's layout, after the columns named in ``keep``."""
     return rows.select(
-        "record_id",
+        *keep,
         *[F.col(c).cast("double").alias(c) for c in PRICE_NUMERIC],
         "property_type",
         "final_price",
@@ -48,18 +52,28 @@ class TrainedPrice:
     train_range: tuple[float, float]
 
 
-def train(listings: DataFrame, path: str, settings: forest.ForestSettings = PRICE_FOREST) -> TrainedPrice:
-    """Fit vocabulary, scaler and forest on the train part; save the bundle at ``path``."""
-    split = reliable_checkpoint(hash_split(model_rows(listings), "record_id"))
-    train_rows = split.where(~F.col("is_test"))
-    test_rows = split.where(F.col("is_test"))
+def fit(train_rows: DataFrame, settings: forest.ForestSettings = PRICE_FOREST) -> PipelineModel:
+    """Vocabulary, scaler and forest, all fitted on ``train_rows``."""
     indicators = IndicatorEstimator(inputCol="property_type", prefix="property").fit(train_rows)
     features = PRICE_NUMERIC + indicators.output_names()
     scaler = Standardizer(inputCols=features).fit(indicators.transform(train_rows))
     assemble = forest.assembler(features)
     prepared = assemble.transform(scaler.transform(indicators.transform(train_rows)))
     fitted = settings.regressor("label").fit(prepared)
-    model = PipelineModel(stages=[indicators, scaler, assemble, fitted])
+    return PipelineModel(stages=[indicators, scaler, assemble, fitted])
+
+
+def train(listings: DataFrame, path: str, settings: forest.ForestSettings = PRICE_FOREST) -> TrainedPrice:
+    """Fit the model on the train part of raw ``listings``; save the bundle at ``path``."""
+    return train_on(model_rows(listings), "record_id", path, settings)
+
+
+def train_on(rows: DataFrame, key: str, path: str, settings: forest.ForestSettings = PRICE_FOREST) -> TrainedPrice:
+    """Split ``rows`` 80/20 by ``key``, fit on the train part, save the bundle and measure both parts."""
+    split = reliable_checkpoint(hash_split(rows, key))
+    train_rows = split.where(~F.col("is_test"))
+    test_rows = split.where(F.col("is_test"))
+    model = fit(train_rows, settings)
     forest.save(model, path)
     metrics: list[tuple[str, float]] = []
     for part, rows in (("train", train_rows), ("test", test_rows)):
@@ -151,10 +165,13 @@ def score_listings(spark: SparkSession, tables: str, workdir: str | None = None)
 
     Requests without beds, rating or desert flag are written to ``{workdir}/rejected``.
     """
-    trained = trained_model(spark, tables)
-    model = forest.load(trained.path)
-    inputs = request_inputs(distinct_requests(spark, tables))
-    workdir = workdir or job_folder(spark, "score_listings")
+    model = forest.load(trained_model(spark, tables).path)
+    return priced_requests(model, distinct_requests(spark, tables), workdir or job_folder(spark, "score_listings"))
+
+
+def priced_requests(model: PipelineModel, requests: DataFrame, workdir: str) -> DataFrame:
+    """One price per request; incomplete ones get NULL and are written to ``{workdir}/rejected``."""
+    inputs = request_inputs(requests)
     inputs.where(~is_complete()).write.mode("overwrite").parquet(f"{workdir}/rejected")
     priced = score(model, inputs)
     return inputs.select("request_id").join(priced, "request_id", "left")

@@ -153,3 +153,22 @@ def heavy_hitter_customers(spark: SparkSession, tables: str, share: float = HEAV
     return sketches.heavy_hitters(rows, "customer_id", share).select(
         "customer_id", F.col("rows").alias("rows_estimate")
     )
+
+
+def clean_transactions(spark: SparkSession, tables: str, workdir: str | None = None) -> DataFrame:
+    """One row per purchase with consistent keys and categories, written to ``{workdir}/clean``.
+
+    Outer blanks go, customer keys become upper case and categories lower case, NaN amounts
+    null. Rows that then agree in customer, time, amount and category are one purchase; the
+    one loaded first stays. Exact repeats of a transaction id fall together in the same way.
+    """
+    path = f"{workdir or job_folder(spark, 'clean_transactions')}/clean"
+    repaired = _transactions(spark, tables).withColumns({
+        "customer_id": F.upper(F.trim("customer_id")),
+        "category": F.lower(F.trim("category")),
+        "transaction_amount": nan_to_null("transaction_amount"),
+    })
+    first = F.min(F.struct("created_at", "transaction_id", "batch_id")).alias("first")
+    repaired.groupBy(*CONTENT_COLUMNS).agg(first).select(
+        "first.transaction_id", *CONTENT_COLUMNS, "first.batch_id", "first.created_at").write.parquet(path)
+    return spark.read.parquet(path)
