@@ -2,9 +2,10 @@
 
 Sets meet in buckets (they share a bucket's key). A bucket of m sets gives m - 1 candidate
 pairs, each of its sets with one centre, not all pairs. Every candidate is confirmed on the
-full sets. Buckets whose sets did not end up in one class get further stars with other
-centres, which only reach for sets of other classes. What is still apart after the last star
-is compared in full across classes, so that the star shape loses no link.
+full sets. Buckets whose sets did not end up in one class get a further star with another
+centre, which only reaches for sets of other classes. For sets that are still apart after the
+last star, an exact join finds every link between classes, so that the star shape loses none:
+two similar sets share one of their rarest members, so only sets that do are compared.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from featureworks.llm.frames import if_small
 from featureworks.session import reliable_checkpoint
 
-STARS = 4
+STARS = 2
 BLOCK_NODES = 2000
 
 
@@ -109,6 +110,28 @@ def components(links: DataFrame) -> DataFrame:
         state = now
 
 
+def rare_buckets(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Entries that put each of ``nodes`` into the buckets of its rarest members.
+
+    Members are ordered by how many of the nodes hold them. A set of n members shares one of its
+    first n - ceil(percent * n / 100) + 1 with every similar set. Members of one node only give no bucket.
+    """
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            size = np.asarray(pc.binary_length(batch["hashes"])) // 8
+            member = np.frombuffer(b"".join(batch["hashes"].to_pylist()), dtype=np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(np.asarray(batch["node"]), size)), pa.array(np.repeat(size, size).astype(np.int32)), pa.array(member)],
+                                             ["node", "size", "member"])
+
+    members = reliable_checkpoint(sets.join(nodes, "node", "left_semi").mapInArrow(listed, "node long, size int, member long"), "members")
+    shared = members.groupBy("member").agg(F.count("*").alias("holders")).where("holders > 1")
+    ordered = members.join(shared, "member", "left").groupBy("node", "size").agg(
+        F.array_sort(F.collect_list(F.struct(F.coalesce("holders", F.lit(1)).alias("holders"), "member"))).alias("members"))
+    length = F.expr(f"size - (size * {percent}L + 99) div 100 + 1").cast("int")
+    return ordered.select("node", "size", F.posexplode(F.slice("members", 1, length)).alias("place", "rare")).where("rare.holders > 1").select(
+        F.col("rare.member").alias("bucket"), "node", "size", (F.col("size") - F.col("place")).alias("rest"))
+
+
 def linked_classes(entries: DataFrame, fetch_sets: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
     """(node, class) of all nodes linked to another one, from the rows ``entries``.
 
@@ -120,27 +143,32 @@ def linked_classes(entries: DataFrame, fetch_sets: Callable[[DataFrame], DataFra
     shared = reliable_checkpoint(shared_buckets(entries), "shared-buckets")
     sets = reliable_checkpoint(fetch_sets(shared.select("node").distinct()), "full-sets")
     possible = F.least("rest", "a_rest") * (100 + percent) >= (F.col("size") + F.col("a_size")) * percent
+    carried = ("node", "class", "size", "rest")
+
+    def links_between(rows: DataFrame, others: DataFrame, apart: Column) -> DataFrame:
+        pairs = rows.join(others, "bucket").where(apart & possible).select(F.least("node", "a_node").alias("a"), F.greatest("node", "a_node").alias("b")).distinct()
+        return reliable_checkpoint(confirmed(pairs, sets, percent), "links")
+
+    def labelled(rows: DataFrame, classes: DataFrame) -> DataFrame:
+        return rows.join(if_small(classes), "node", "left").withColumn("class", F.coalesce("class", "node"))
+
     rest = shared.withColumn("class", F.col("node"))
     links = classes = None
-    for star in range(STARS + 1):
-        if star < STARS:
-            others = rest.groupBy("bucket").agg(F.max(F.struct(F.xxhash64("node", F.lit(star)).alias("turn"), "node", "class", "size", "rest")).alias("a")).select(
-                "bucket", *[F.col(f"a.{c}").alias(f"a_{c}") for c in ("node", "class", "size", "rest")])
-            apart = F.col("class") != F.col("a_class")
-        else:
-            others = rest.select("bucket", *[F.col(c).alias(f"a_{c}") for c in ("node", "class", "size", "rest")])
-            apart = (F.col("class") != F.col("a_class")) & (F.col("node") > F.col("a_node"))
-        pairs = rest.join(others, "bucket").where(apart & possible).select(F.least("node", "a_node").alias("a"), F.greatest("node", "a_node").alias("b")).distinct()
-        found = reliable_checkpoint(confirmed(pairs, sets, percent), "links")
+    for star in range(STARS):
+        centres = rest.groupBy("bucket").agg(F.max(F.struct(F.xxhash64("node", F.lit(star)).alias("turn"), *carried)).alias("a")).select(
+            "bucket", *[F.col(f"a.{c}").alias(f"a_{c}") for c in carried])
+        found = links_between(rest, centres, F.col("class") != F.col("a_class"))
         if star and found.isEmpty():
             continue
         links = found if links is None else links.union(found)
         classes = reliable_checkpoint(components(links), "classes")
-        if star == STARS:
-            break
-        labelled = shared.join(if_small(classes), "node", "left").withColumn("class", F.coalesce("class", "node"))
-        mixed = labelled.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low <> high").select("bucket")
-        rest = reliable_checkpoint(labelled.join(mixed, "bucket", "left_semi"), "mixed-buckets")
+        rows = labelled(shared, classes)
+        mixed = rows.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low <> high").select("bucket")
+        rest = reliable_checkpoint(rows.join(mixed, "bucket", "left_semi"), "mixed-buckets")
         if rest.isEmpty():
-            break
-    return classes
+            return classes
+    rare = shared_buckets(rare_buckets(rest.select("node").distinct(), sets, percent))
+    rows = reliable_checkpoint(labelled(rare, classes), "rare-buckets")
+    others = rows.select("bucket", *[F.col(c).alias(f"a_{c}") for c in carried])
+    found = links_between(rows, others, (F.col("class") != F.col("a_class")) & (F.col("node") > F.col("a_node")))
+    return classes if found.isEmpty() else reliable_checkpoint(components(links.union(found)), "classes")
