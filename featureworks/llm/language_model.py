@@ -2,8 +2,9 @@
 
 A word's probability is its share of the training words, smoothed towards the probability
 that an existing subword vocabulary gives it, summed over all ways to cut it into pieces. So
-words never seen in training get a likelihood from their spelling. Pieces don't cross words,
-so the log probability of a text is the sum over its words.
+words never seen in training get a likelihood from their spelling. The vocabulary's scores are
+first adapted to how often the distinct training words use each piece. Words that the text has used before are
+likelier to come again. Pieces don't cross words, so the log probability of a text is the sum over its words.
 """
 
 from __future__ import annotations
@@ -16,12 +17,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureworks.llm import hashing
-from featureworks.llm.pieces import load_pieces, marginal_log_probs, vocabulary_file
+from featureworks.llm.pieces import Pieces, adapted, expected_uses, load_pieces, marginal_log_probs, vocabulary_file
 from featureworks.session import reliable_checkpoint
 from featureworks.sources.tables import read_table
 
 FREQUENT = 1 << 19  # words with more than this share of all training words go to every task; there can't be more
 END_SHARE = 0.01  # share of text ends in what counts are smoothed towards
+RECENT, RECENT_WORDS = 0.2, 20  # share of the text's own earlier words in a word's probability, halved after so many words
 SLICE_BYTES = 4 << 20
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -42,32 +44,64 @@ def word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), words, pa.array(seen)], ["key", "word", "seen"])
 
 
+def word_runs(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Words of like length together: their places, and their code points with each word's start and end."""
+    texts = [f" {w}" for w in words.to_pylist()]
+    sizes = np.array([len(t) for t in texts], dtype=np.int64)
+    for part in np.array_split(np.argsort(sizes), max(1, sizes.sum() // 60_000)):
+        codes = np.frombuffer("".join(texts[i] for i in part).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
+        ends = np.cumsum(sizes[part])
+        yield part, codes, ends - sizes[part], ends
+
+
+def adapted_to_words(pieces: Pieces, words: DataFrame) -> Pieces:
+    """``pieces`` adapted to the column ``word``; one sum for each piece comes to the driver."""
+    def used(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        uses = np.zeros(len(pieces.contents) + 1)
+        for batch in batches:
+            for _, codes, starts, ends in word_runs(batch.column("word")):
+                uses += expected_uses(pieces, codes, starts, ends)
+        some = np.flatnonzero(uses)
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(uses[some])], ["piece", "uses"])
+
+    sums = words.select("word").mapInArrow(used, "piece long, uses double").groupBy("piece").agg(F.sum("uses").alias("uses")).toArrow()
+    uses = np.zeros(len(pieces.contents) + 1)
+    uses[np.asarray(sums["piece"])] = np.round(np.asarray(sums["uses"]), 3)  # the order of summing leaves no trace
+    return adapted(pieces, uses)
+
+
+def earlier_uses(words: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each word, how often its text has used it before, and how many words came before."""
+    key = hashing.mixed(words.view(np.uint64) + hashing.mixed(doc.astype(np.uint64) + np.uint64(1)))
+    order, place = np.argsort(key, kind="stable"), np.arange(len(key))
+    new = np.append(True, key[order][1:] != key[order][:-1])[: len(key)]
+    uses = np.empty(len(key), dtype=np.int64)
+    uses[order] = place - np.maximum.accumulate(np.where(new, place, 0))
+    return uses, place - np.searchsorted(doc, doc)
+
+
 def score_texts(docs: DataFrame, learn: Column, model_file: str) -> DataFrame:
     """Every row's columns but text, with n_tokens, n_known, train_tokens, base_score and score.
 
     Tokens are the words, A-Z counting as lower case, and one end per text. The model learns from
     the rows where ``learn`` holds (null: not). Both scores are log10 probabilities: base_score
-    adds one to every count; score is the smoothed model. Null and empty texts are one end
+    adds one to every count; score is the model described above. Null and empty texts are one end
     token, and repeated rows count as often as they occur.
     """
     others = [c for c in docs.columns if c != "text"]
     rows = docs.select(F.struct(*[F.col(c) for c in others]).alias("document"), F.col("text").cast("string").alias("text"),
                        F.coalesce(learn, F.lit(False)).alias("learn"), F.monotonically_increasing_id().alias("row"))
-    pieces = load_pieces(model_file, lower_case=True)
+    counts = reliable_checkpoint(rows.select("text", "learn").mapInArrow(word_counts, "key long, word string, seen long").groupBy("key").agg(
+        F.first("word").alias("word"), F.sum("seen").alias("seen")), "word-counts")
+    pieces = adapted_to_words(load_pieces(model_file, lower_case=True), counts.where("seen > 0"))
 
     def spelt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = np.zeros(batch.num_rows)
-            texts = [f" {w}" for w in batch.column("word").to_pylist()]
-            sizes = np.array([len(t) for t in texts], dtype=np.int64)
-            for part in np.array_split(np.argsort(sizes), max(1, sizes.sum() // 60_000)):
-                codes = np.frombuffer("".join(texts[i] for i in part).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
-                ends = np.cumsum(sizes[part])
-                found[part] = marginal_log_probs(pieces, codes, ends - sizes[part], ends)
+            for part, *run in word_runs(batch.column("word")):
+                found[part] = marginal_log_probs(pieces, *run)
             yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("seen"), pa.array(found / np.log(10))], ["key", "seen", "spelling"])
 
-    counts = rows.select("text", "learn").mapInArrow(word_counts, "key long, word string, seen long").groupBy("key").agg(
-        F.first("word").alias("word"), F.sum("seen").alias("seen"))
     words = reliable_checkpoint(counts.mapInArrow(spelt, "key long, seen long, spelling double"), "words")
     texts = docs.where(F.coalesce(learn, F.lit(False))).count()
     total = words.agg(F.sum("seen").alias("seen"), F.sum((F.col("seen") > 0).cast("long")).alias("kinds")).first()
@@ -94,17 +128,26 @@ def score_texts(docs: DataFrame, learn: Column, model_file: str) -> DataFrame:
                 slot = np.minimum(np.searchsorted(keys, own), max(len(keys) - 1, 0))
                 hit = keys[slot] == own if len(keys) else np.zeros(len(own), dtype=bool)
                 m = last - first
-                sums = [np.bincount(doc[hit], weights=v[slot[hit]], minlength=m) for v in (base, score)]
+                uses, before = earlier_uses(own, doc)
+                again = RECENT * uses / (before + RECENT_WORDS)
+                fresh = 1 - RECENT * before / (before + RECENT_WORDS)  # share of the model in the probability of each word
+                again /= fresh
+                size = np.bincount(doc, minlength=m)
+                own_scores = np.bincount(doc, weights=np.log10(fresh), minlength=m) + np.log10(1 - RECENT * size / (size + RECENT_WORDS))
+                own_scores += np.bincount(doc[hit], weights=np.log10(10.0 ** score[slot[hit]] + again[hit]), minlength=m)
+                base_scores = np.bincount(doc[hit], weights=base[slot[hit]], minlength=m)
                 rare = np.flatnonzero(~hit)
                 edges = np.searchsorted(doc[rare], np.arange(m + 1)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([
-                    batch.column("document").slice(first, m), batch.column("row").slice(first, m), pa.array(np.bincount(doc, minlength=m) + 1),
-                    pa.array(np.bincount(doc[hit], minlength=m) + int(texts > 0)), pa.array(sums[0] + end[0]), pa.array(sums[1] + end[1]),
-                    pa.ListArray.from_arrays(pa.array(edges), pa.array(own[rare]))], ["document", "row", "n_tokens", "known", "base", "score", "rare"])
+                    batch.column("document").slice(first, m), batch.column("row").slice(first, m), pa.array(size + 1),
+                    pa.array(np.bincount(doc[hit], minlength=m) + int(texts > 0)), pa.array(base_scores + end[0]), pa.array(own_scores + end[1]),
+                    pa.ListArray.from_arrays(pa.array(edges), pa.StructArray.from_arrays([pa.array(own[rare]), pa.array(again[rare])], ["key", "again"]))], ["document", "row", "n_tokens", "known", "base", "score", "rare"])
 
-    kind = f"document {docs.select(others).schema.simpleString()}, row long, n_tokens long, known long, base double, score double, rare array<long>"
+    kind = f"document {docs.select(others).schema.simpleString()}, row long, n_tokens long, known long, base double, score double, rare array<struct<key: long, again: double>>"
     partials = reliable_checkpoint(rows.select("document", "text", "row").mapInArrow(partial, kind), "text-scores")
-    rest = partials.select("row", F.explode("rare").alias("key")).join(table.drop("seen"), "key").groupBy("row").agg(
+    # Adding to a score of far below 1e-300 would lose it, so words new to the text keep theirs.
+    either = F.when(F.col("again") == 0, F.col("score")).otherwise(F.log10(F.pow(F.lit(10.0), "score") + F.col("again")))
+    rest = partials.select("row", F.inline("rare")).join(table.drop("seen"), "key").withColumn("score", either).groupBy("row").agg(
         *[F.sum(c).alias(f"rare_{c}") for c in ("known", "base", "score")])
     whole = partials.drop("rare").join(rest, "row", "left")
     sums = {c: F.col(c) + F.coalesce(f"rare_{c}", F.lit(0)) for c in ("known", "base", "score")}

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -94,21 +94,64 @@ def load_pieces(model_file: str, lower_case: bool = False) -> Pieces:
                   np.full(256, byte_score - total), max(map(len, texts)), contents)
 
 
+def _summed(ways: np.ndarray) -> np.ndarray:
+    """Log of the summed probabilities along the first axis; -inf where there is none."""
+    most = ways.max(0)
+    most = np.where(most > -np.inf, most, 0)
+    with np.errstate(divide="ignore"):
+        return np.log(np.exp(ways - most).sum(0)) + most
+
+
+def _forward(pieces: Pieces, log_probs: np.ndarray, begin: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """(string, position): log probability of the string up to there. Strings come longest first."""
+    reached = np.full((len(begin), int(size[0]) + 1), -np.inf)
+    reached[:, 0] = 0
+    for j in range(1, int(size[0]) + 1):
+        live = int(np.searchsorted(-size, -j, side="right"))
+        reached[:live, j] = _summed(np.stack([reached[:live, j - n] + log_probs[n - 1, begin[:live] + j - n] for n in range(1, min(j, pieces.longest) + 1)]))
+    return reached
+
+
 def marginal_log_probs(pieces: Pieces, codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """For each string, the log probability summed over all its segmentations (forward recursion)."""
     if not len(starts):
         return np.zeros(0)
     log_probs, _ = pieces.scores(codes, np.repeat(ends, ends - starts))
-    size = ends - starts
-    order = np.argsort(-size, kind="stable")
-    begin, size = starts[order], size[order]
-    reached = np.full((len(begin), int(size[0]) + 1), -np.inf)
-    reached[:, 0] = 0
-    for j in range(1, int(size[0]) + 1):
-        live = int(np.searchsorted(-size, -j, side="right"))
-        ways = np.stack([reached[:live, j - n] + log_probs[n - 1, begin[:live] + j - n] for n in range(1, min(j, pieces.longest) + 1)])
-        most = ways.max(0)
-        reached[:live, j] = np.where(most > -np.inf, np.log(np.exp(ways - np.where(most > -np.inf, most, 0)).sum(0)) + most, -np.inf)
-    out = np.zeros(len(begin))
-    out[order] = reached[np.arange(len(begin)), size]
+    order = np.argsort(starts - ends, kind="stable")
+    size = (ends - starts)[order]
+    out = np.zeros(len(order))
+    out[order] = _forward(pieces, log_probs, starts[order], size)[np.arange(len(order)), size]
     return out
+
+
+def expected_uses(pieces: Pieces, codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """How often the strings use each piece, every segmentation counting by its probability.
+
+    The last value counts the characters spelt in bytes.
+    """
+    uses = np.zeros(len(pieces.contents) + 1)
+    if not len(starts):
+        return uses
+    log_probs, ids = pieces.scores(codes, np.repeat(ends, ends - starts))
+    order = np.argsort(starts - ends, kind="stable")
+    begin, size = starts[order], (ends - starts)[order]
+    reached, longest = _forward(pieces, log_probs, begin, size), int(size[0])
+    whole = reached[np.arange(len(begin)), size]
+    left = np.full((len(begin), longest + 1), -np.inf)  # log probability of the string from there on
+    left[np.arange(len(begin)), size] = 0
+    for j in range(longest - 1, -1, -1):
+        live = int(np.searchsorted(-size, -j - 1, side="right"))
+        ways = np.stack([log_probs[n - 1, begin[:live] + j] + left[:live, j + n] for n in range(1, min(longest - j, pieces.longest) + 1)])
+        left[:live, j] = _summed(ways)
+        n, row = np.nonzero(ways > -np.inf)
+        piece = ids[n, begin[row] + j]
+        uses += np.bincount(np.where(piece < 0, len(uses) - 1, piece), np.exp(ways[n, row] + reached[row, j] - whole[row]), len(uses))
+    return uses
+
+
+def adapted(pieces: Pieces, uses: np.ndarray, weight: float = 1000.0) -> Pieces:
+    """The pieces with probabilities moved to ``uses``, to which the old ones add ``weight`` uses."""
+    total = np.log(uses.sum() + weight)
+    log_probs = np.log(uses[pieces.ids] + weight * np.exp(pieces.log_probs.astype(np.float64))) - total
+    byte_share = np.exp(pieces.byte_log_probs)
+    return replace(pieces, log_probs=log_probs.astype(np.float32), byte_log_probs=np.log(byte_share * (weight + uses[-1] / byte_share.sum())) - total)

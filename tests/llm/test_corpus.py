@@ -6,13 +6,15 @@ import os
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from featureworks.llm import mixing, near_duplicates, piece_codec, quality, repeated_passages, sharding
 from featureworks.llm.language_model import score_texts
 from featureworks.llm.line_duplicates import without_repeated_lines
-from featureworks.llm.pieces import load_pieces, vocabulary_file
+from featureworks.llm.pieces import adapted, expected_uses, load_pieces, marginal_log_probs, vocabulary_file
+from featureworks.llm.similarity import linked_classes
 
 DOCS = "doc_id long, text string, source string, size string"  # size: a clashing name
 
@@ -54,6 +56,18 @@ def test_near_duplicates_match_all_pairs(docs, texts):
     assert len(found) == len(texts) and near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_links_of_one_large_bucket_are_all_found(spark):
+    rng = random.Random(5)
+    sets = {}
+    for i in range(0, 80, 2):  # pairs of like sets that also share members with all others
+        one = set(range(30)) | {rng.randrange(1000, 1 << 40) for _ in range(60)}
+        sets[i], sets[i + 1] = one, one - {max(one)} | {i + 100}
+    entries = spark.createDataFrame([(1, k, len(v), len(v)) for k, v in sets.items()], "bucket long, node long, size int, rest int")
+    full = spark.createDataFrame([(k, bytearray(np.array(sorted(v), dtype=np.uint64).tobytes())) for k, v in sets.items()], "node long, hashes binary")
+    found = linked_classes(entries, lambda wanted: full.join(wanted, "node"), 85)
+    assert {r["node"]: r["class"] for r in found.collect()} == {k: k - k % 2 for k in sets}
+
+
 def test_repeated_lines_go_and_first_ones_stay(spark):
     line = " ".join(words(40, 8))
     rows = [(1, f"{line}\nown line one"), (2, f"other text here\n{line} more\n"), (3, None), (4, line)]
@@ -115,12 +129,31 @@ def test_scan_over_chunks_finds_the_best_segmentation():
     assert abs(sum(score[pieces.contents[i].decode()] for i in ids) - best[-1]) < 0.01
 
 
+def test_pieces_adapt_to_all_segmentations():
+    pieces = load_pieces(vocabulary_file(), lower_case=True)
+    chance = {pieces.contents[i].decode(): math.exp(p) for i, p in zip(pieces.ids, pieces.log_probs)}
+    text, expected, total = " thing", Counter(), 0.0
+    for cuts in itertools.product([0, 1], repeat=len(text) - 1):
+        parts = "".join(c + "|" * cut for c, cut in zip(text, [*cuts, 0])).split("|")
+        share = math.prod(chance.get(part, 0) for part in parts)
+        total += share
+        expected.update({part: share * n for part, n in Counter(parts).items()})
+    run = (np.frombuffer(f"{text} a".encode("utf-32-le"), dtype=np.uint32), np.array([0, len(text)]), np.array([len(text), len(text) + 2]))
+    assert abs(marginal_log_probs(pieces, *run)[0] - math.log(total)) < 1e-4
+    uses = expected_uses(pieces, run[0][: len(text)], run[1][:1], run[2][:1])
+    found = {pieces.contents[i].decode(): uses[i] for i in np.flatnonzero(uses)}
+    assert all(abs(found.get(k, 0) - v / total) < 1e-4 for k, v in expected.items())
+    new = adapted(pieces, uses)
+    assert abs(np.exp(new.log_probs.astype(float)).sum() + np.exp(new.byte_log_probs).sum() - 1) < 1e-4
+
+
 def test_scores_count_words_and_prefer_known_ones(spark):
     rows = [(i, "the cat sat on the mat", True) for i in range(20)] + [(100, "the cat", False), (101, "the qzxqj", False), (102, None, False)]
     found = {r["doc_id"]: r for r in score_texts(spark.createDataFrame(rows, "doc_id long, text string, learn boolean"), F.col("learn"), vocabulary_file()).collect()}
     assert found[100]["train_tokens"] == 140 and found[100]["n_known"] == 3 and found[101]["n_known"] == 2 and found[102]["n_tokens"] == 1
     assert abs(found[100]["base_score"] - sum(math.log10((c + 1) / 147) for c in (40, 20, 20))) < 1e-9
     assert found[101]["score"] < found[100]["score"] < 0
+    assert score_texts(spark.createDataFrame([], "doc_id long, text string, learn boolean"), F.col("learn"), vocabulary_file()).count() == 0
 
 
 def test_quality_is_learnt_from_document_labels(spark):
