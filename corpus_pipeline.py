@@ -19,6 +19,8 @@ from featureworks.llm.quality import THRESHOLD, score_quality, trained_on_tables
 from featureworks.session import reliable_checkpoint
 from featureworks.sources.tables import read_table
 
+NEAR_PERCENT = 80  # similarity from which documents count as near-duplicates
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop the documents whose text the quality classifier rejects."""
@@ -40,7 +42,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables: st
 
     Rows that repeat doc_id and text count as one document and leave one row.
     """
-    found = near_duplicates(docs)
+    found = near_duplicates(docs, NEAR_PERCENT)
     rank = F.struct("doc_id", "text_hash")
     extra = reliable_checkpoint(found.where("not kept").select("doc_id", "text_hash").distinct(), "dropped-documents")
     repeats = reliable_checkpoint(found.groupBy("doc_id", "text_hash").count().where("count > 1").select(rank.alias("again")), "repeated-rows")

@@ -9,6 +9,7 @@ on their full shingle sets.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,7 +25,12 @@ from featureworks.sources.tables import read_table
 
 PERCENT = 85
 BANDS, BAND_BINS = 25, 5  # misses a pair of similarity 0.85 once in two million
-BINS = BANDS * BAND_BINS
+
+
+def band_count(percent: int) -> int:
+    """Bands that miss a pair of similarity ``percent`` no more often than BANDS miss one of PERCENT."""
+    missed = BANDS * math.log1p(-((PERCENT / 100) ** BAND_BINS))
+    return BANDS if percent >= PERCENT else math.ceil(missed / math.log1p(-((percent / 100) ** BAND_BINS)))
 
 
 def text_sets(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
@@ -36,7 +42,7 @@ def text_sets(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarra
         yield first, end, hashes, edges[:-1], edges[1:]
 
 
-def bin_minima(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, bins: int = BINS) -> np.ndarray:
+def bin_minima(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, bins: int) -> np.ndarray:
     """One row of ``bins`` minima for each non-empty set of ascending hashes."""
     doc = np.repeat(np.arange(len(starts)), ends - starts)
     place = (hashes >> np.uint64(16)) * np.uint64(bins) >> np.uint64(hashing.HASH_BITS - 16)
@@ -55,18 +61,19 @@ def bin_minima(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, bins: i
     return minima
 
 
-def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def sketch(batches: Iterator[pa.RecordBatch], n_bands: int) -> Iterator[pa.RecordBatch]:
     """(document, text) to (document, n_shingles, node, bands); texts without words have no node."""
+    bins = n_bands * BAND_BINS
     for batch in batches:
         for first, end, hashes, starts, ends in text_sets(batch.column("text")):
             some = ends > starts
-            minima = bin_minima(hashes, starts[some], ends[some]) if some.any() else np.zeros((0, BINS), dtype=np.uint64)
+            minima = bin_minima(hashes, starts[some], ends[some], bins) if some.any() else np.zeros((0, bins), dtype=np.uint64)
             width = np.arange(0, minima.size, BAND_BINS)
             bands = hashing.span_hashes(hashing.mixed(minima.ravel()), width, width + BAND_BINS) if minima.size else minima.ravel()
-            bands = hashing.mixed(bands + np.tile(np.arange(BANDS, dtype=np.uint64), len(minima))).view(np.int64)
+            bands = hashing.mixed(bands + np.tile(np.arange(n_bands, dtype=np.uint64), len(minima))).view(np.int64)
             node = np.zeros(end - first, dtype=np.int64)
             node[some] = hashing.set_keys(hashes, starts, ends)[some]
-            lengths = np.concatenate([[0], np.cumsum(some * BANDS)])
+            lengths = np.concatenate([[0], np.cumsum(some * n_bands)])
             yield pa.RecordBatch.from_arrays([
                 batch.column("document").slice(first, end - first), pa.array(ends - starts), pa.array(node, mask=~some),
                 pa.ListArray.from_arrays(pa.array(lengths, pa.int32()), pa.array(bands))], ["document", "n_shingles", "node", "bands"])
@@ -91,8 +98,9 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     a null doc_id takes its component's smallest id, or null if there is none.
     """
     keyed = docs.select(F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("document"), F.col("text").cast("string").alias("text"))
+    n_bands = band_count(percent)
     sketches = reliable_checkpoint(keyed.mapInArrow(
-        sketch, "document struct<doc_id: long, text_hash: long>, n_shingles long, node long, bands array<long>"), "minhash")
+        lambda batches: sketch(batches, n_bands), "document struct<doc_id: long, text_hash: long>, n_shingles long, node long, bands array<long>"), "minhash")
     known = sketches.where("node is not null")
     nodes = known.groupBy("node").agg(F.min("document").alias("document"), F.first("bands").alias("bands"), F.first("n_shingles").alias("size"))
     entries = nodes.select("node", "size", F.col("size").alias("rest"), F.explode("bands").alias("bucket"))
