@@ -40,7 +40,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables: str) -> Da
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keep the document of the smallest doc_id of each group of near-duplicates.
 
-    Rows that repeat doc_id and text count as one document and leave one row.
+    Documents without a doc_id stay too, unless they resemble another one that stays. Rows that repeat doc_id and text count as one document and leave one row.
     """
     found = near_duplicates(docs, NEAR_PERCENT)
     rank = F.struct("doc_id", "text_hash")

@@ -94,8 +94,9 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     100 * |shared 5-word shingles| >= percent * |all their shingles|. A text of fewer words
     counts as one shingle. Documents without words, or with a null text, are linked with
     nothing. Returns doc_id, text_hash (of the text), n_shingles, component_id, and kept,
-    which is true where doc_id is the component's smallest. Repeated rows each give a row;
-    a null doc_id takes its component's smallest id, or null if there is none.
+    which is true for one document of each component: the smallest by doc_id, then text_hash,
+    with null ids last. Repeated rows each give a row; a null doc_id takes its component's
+    smallest id, or null if there is none.
     """
     keyed = docs.select(F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("document"), F.col("text").cast("string").alias("text"))
     n_bands = band_count(percent)
@@ -114,12 +115,13 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 
     classes = linked_classes(entries, fetch_sets, percent)
     grouped = known.join(classes, "node", "left").select("node", "document", F.coalesce("class", "node").alias("class"))
-    smallest = grouped.groupBy("class").agg(F.min("document.doc_id").alias("component_id"))
-    component = grouped.select("node", "class").distinct().join(smallest, "class").select("node", "component_id")
+    rank = F.struct(F.col("document.doc_id").isNull(), "document.doc_id", "document.text_hash")
+    smallest = grouped.groupBy("class").agg(F.min(rank).alias("first")).select("class", F.col("first.doc_id").alias("component_id"), F.col("first.text_hash").alias("kept_hash"))
+    component = grouped.select("node", "class").distinct().join(smallest, "class").select("node", "component_id", "kept_hash")
     found = sketches.join(component, "node", "left")
     label = F.coalesce("component_id", "document.doc_id")
-    return found.select("document.doc_id", "document.text_hash", "n_shingles", label.alias("component_id"),
-                        F.coalesce(F.col("document.doc_id") == label, F.col("node").isNull()).alias("kept"))
+    kept = F.col("document.doc_id").eqNullSafe(F.col("component_id")) & F.col("document.text_hash").eqNullSafe(F.col("kept_hash"))
+    return found.select("document.doc_id", "document.text_hash", "n_shingles", label.alias("component_id"), (F.col("node").isNull() | kept).alias("kept"))
 
 
 def duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:

@@ -22,3 +22,12 @@ def test_copies_of_similarity_0_82_leave_one_document(spark):
     docs = documents(spark, [(1, " ".join(base)), (2, " ".join(near)), (3, " ".join(words(104, 2)))])
     kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "")
     assert {r["doc_id"] for r in kept.collect()} == {1, 3}
+
+
+def test_documents_without_an_id_stay_unless_they_are_copies(spark):
+    alone, copied, other = (" ".join(words(60, seed)) for seed in (3, 4, 5))
+    rows = [(None, alone), (None, copied), (7, copied + " end"), (None, other), (None, other), (None, other + " end")]
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, documents(spark, rows), "").collect()
+    texts = [r["text"] for r in kept]
+    assert alone in texts and copied + " end" in texts and copied not in texts
+    assert len(kept) == 3
