@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featureworks.llm.frames import if_small
+from featureworks.llm.frames import WORD_PATTERN, if_small
 from featureworks.llm.line_duplicates import without_repeated_lines
 from featureworks.llm.mixing import mixed_documents
 from featureworks.llm.near_duplicates import near_duplicates
@@ -28,11 +28,11 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables: str) -> Da
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Take repeated lines out of the texts; a document that loses all its lines goes.
+    """Take repeated lines out of the texts; a document that has no words left then goes.
 
     n_chars is brought up to date where a text changed.
     """
-    found = without_repeated_lines(docs).where("n_removed = 0 or text <> ''")
+    found = without_repeated_lines(docs).where((F.col("n_removed") == 0) | F.col("text").rlike(WORD_PATTERN))
     length = F.when(F.col("n_removed") > 0, F.length("text").cast("long"))
     return found.select([F.coalesce(length, c).alias(c) if c == "n_chars" else c for c in docs.columns])
 

@@ -31,3 +31,9 @@ def test_documents_without_an_id_stay_unless_they_are_copies(spark):
     texts = [r["text"] for r in kept]
     assert alone in texts and copied + " end" in texts and copied not in texts
     assert len(kept) == 3
+
+
+def test_a_copy_with_blank_lines_goes_with_its_lines(spark):
+    text = "\n\n".join(" ".join(words(20, seed)) for seed in (6, 7, 8))
+    kept = corpus_pipeline.drop_repeated_lines(spark, documents(spark, [(1, text), (2, text), (3, "\n\n")]), "")
+    assert {r["doc_id"]: r["text"] for r in kept.collect()} == {1: text, 3: "\n\n"}
