@@ -1,9 +1,10 @@
-"""Passages of many words that occur in more than one document, from sparse suffix arrays.
+"""Passages of many words that occur in more than one document.
 
-A suffix of a text is kept only where its first words have the smallest hash within a
-window (a minimiser). The choice depends on content alone, so every copy of a passage keeps the
-same suffixes. The kept suffixes of all texts are sorted by content, and each is compared
-with its neighbours from other documents, word by word to the right and to the left.
+Two documents share a passage if they share a window of its least length. Each window is
+filed under the smallest hash of a few words in it (its minimiser). That choice depends on
+the window alone, so all copies of a window are under one head, and neighbouring windows
+mostly have the same. Heads of a single document are left out first; the windows under
+the others are matched by hash, however many documents hold the words around them.
 """
 
 from __future__ import annotations
@@ -16,16 +17,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from featureworks.llm import hashing
+from featureworks.llm.frames import if_small
 from featureworks.session import reliable_checkpoint
 from featureworks.sources.tables import read_table
 
 PASSAGE_WORDS = 50
 HEAD_WORDS = 16
-CARRIED = 64
 
-DOCUMENT = "struct<doc_id: long, text_hash: long>"
-SUFFIX = f"document: {DOCUMENT}, at: long, head: long, right: binary, left: binary"
-SPAN = f"document: {DOCUMENT}, start: long, end: long, other: long"
+RUN = "document: struct<doc_id: long, text_hash: long>, start: long, head: long"
 
 
 def window_extreme(values: np.ndarray, width: int, pick) -> np.ndarray:
@@ -38,108 +37,62 @@ def window_extreme(values: np.ndarray, width: int, pick) -> np.ndarray:
     return out
 
 
-def minimisers(heads: np.ndarray, window: int) -> np.ndarray:
-    """Positions whose value is the smallest of a run of ``window`` values that holds them."""
-    if len(heads) < window:
-        return np.zeros(0, dtype=np.int64)
-    least = window_extreme(heads, window, np.minimum)
-    pad = np.zeros(window - 1, dtype=heads.dtype)
-    return np.flatnonzero(window_extreme(np.concatenate([pad, least, pad]), window, np.maximum) == heads)
+def window_runs(batches: Iterator[pa.RecordBatch], passage: int, head: int, listed: bool) -> Iterator[pa.RecordBatch]:
+    """(document, text) to runs of windows of ``passage`` words that follow one another and have the same head.
 
-
-def kept_suffixes(batches: Iterator[pa.RecordBatch], passage: int, head: int) -> Iterator[pa.RecordBatch]:
-    """(document, text) to the kept suffixes: the word they start at, a hash of their first words,
-    and two bytes for each word to the right of these and to the left (0: outside the text)."""
-    reach = passage - head
+    A window's head is the smallest hash of ``head`` words in it. ``listed`` adds the hash of every window
+    of the run; ``start`` is the first word of its first window. Runs have ``passage`` windows at most.
+    """
     for batch in batches:
         for first, _, data, offsets in hashing.slices(batch.column("text")):
             starts, ends, doc = hashing.word_spans(data, offsets)
-            words = hashing.word_hashes(data, starts, ends)
-            begin, end = np.searchsorted(doc, doc), np.searchsorted(doc, doc, side="right")
-            whole = np.flatnonzero(np.arange(len(words)) + head <= end)
-            heads = hashing.span_hashes(words, whole, whole + head)
-            chosen = minimisers(heads, reach + 1)
-            at, heads = whole[chosen], heads[chosen].view(np.int64)
-            marks = np.append((words >> np.uint64(20)) % np.uint64(65535) + np.uint64(1), np.uint64(0)).astype(np.uint16)
-            right = at[:, None] + head + np.arange(reach)
-            left = at[:, None] - 1 - np.arange(reach)
-            right = marks[np.where(right < end[at][:, None], right, -1)]
-            left = marks[np.where(left >= begin[at][:, None], left, -1)]
-            edges = pa.py_buffer((np.arange(len(at) + 1) * 2 * reach).astype(np.int32))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("document").take(pa.array(first + doc[at])), pa.array(at - begin[at]), pa.array(heads),
-                 *[pa.Array.from_buffers(pa.binary(), len(at), [None, edges, pa.py_buffer(np.ascontiguousarray(m))]) for m in (right, left)]],
-                ["document", "at", "head", "right", "left"])
-
-
-def matches(rows: pa.Table, passage: int, head: int) -> pa.Table:
-    """Repeated spans (document, start, end, other) among suffixes: each is compared with the nearest
-    one of another document before and after it, in the order of its right and of its left side."""
-    n, reach = len(rows), passage - head
-    document = rows["document"].combine_chunks()
-    ids, texts = (document.field(i) for i in (0, 1))
-    source = np.asarray(ids.fill_null(-1)) * 31 ^ np.asarray(texts.fill_null(0))
-    heads, at = np.asarray(rows["head"]), np.asarray(rows["at"])
-    right, left = (np.frombuffer(b"".join(rows[c].to_pylist()), dtype=np.uint16).reshape(n, reach) for c in ("right", "left"))
-    spans = []
-    for side in (right, left):
-        order = np.lexsort((*side.T[min(reach, 12) - 1 :: -1], heads)) if side is left else np.arange(n)
-        new = np.concatenate([[True], source[order][1:] != source[order][:-1]])
-        run = np.maximum.accumulate(np.where(new, np.arange(n), 0))
-        following = np.append(np.flatnonzero(new), n)[np.searchsorted(np.flatnonzero(new), np.arange(n), side="right")]
-        for partner in (run - 1, following):
-            mine = np.flatnonzero((partner >= 0) & (partner < n))
-            a, b = order[mine], order[partner[mine]]
-            same = heads[a] == heads[b]
-            a, b = a[same], b[same]
-            after, before = (np.cumprod((s[a] == s[b]) & (s[a] > 0), axis=1, dtype=np.uint8).sum(1, dtype=np.int64) for s in (right, left))
-            found = after + before + head >= passage
-            spans.append((a[found], b[found], at[a][found] - before[found], at[a][found] + head + after[found]))
-    a, b, start, end = (np.concatenate(v) for v in zip(*spans))
-    return pa.table({"document": document.take(pa.array(a)), "start": start, "end": end, "other": ids.take(pa.array(b))})
+            at = np.flatnonzero(np.arange(len(doc)) + passage <= np.searchsorted(doc, doc, side="right"))
+            if not len(at):
+                continue
+            words, every = hashing.word_hashes(data, starts, ends), np.arange(len(doc) - head + 1)
+            least = window_extreme(hashing.span_hashes(words, every, every + head), passage - head + 1, np.minimum)[at]
+            of, place = doc[at], np.arange(len(at))
+            new = np.concatenate([[True], (least[1:] != least[:-1]) | (of[1:] != of[:-1])])
+            new |= (place - np.maximum.accumulate(np.where(new, place, 0))) % passage == 0
+            run = np.flatnonzero(new)
+            columns = [batch.column("document").take(pa.array(first + of[run])), pa.array(at[run] - np.searchsorted(doc, of[run])), pa.array(least[run].view(np.int64))]
+            if listed:
+                windows = pa.array(hashing.span_hashes(words, at, at + passage).view(np.int64))
+                columns.append(pa.ListArray.from_arrays(pa.array(np.append(run, len(at)), pa.int32()), windows))
+            yield pa.RecordBatch.from_arrays(columns, ["document", "start", "head", "windows"][: len(columns)])
+
+
+def in_several(rows: DataFrame, key: str) -> DataFrame:
+    """The values of ``key`` that several documents hold, with the lowest and highest doc_id among these."""
+    source = F.xxhash64("document.doc_id", "document.text_hash")
+    return rows.groupBy(key).agg(F.min(source).alias("one"), F.max(source).alias("another"), F.min("document.doc_id").alias("low"),
+                                 F.max("document.doc_id").alias("high")).where("one <> another").select(key, "low", "high")
 
 
 def repeated_passages(docs: DataFrame, passage: int = PASSAGE_WORDS, head: int = HEAD_WORDS) -> DataFrame:
     """(doc_id, start_word, end_word, n_words, other_doc_id): the spans of each text that other documents share.
 
     Every run of ``passage`` or more words that another document holds too is found;
-    overlapping finds are joined into one span, and other_doc_id is the smallest id met there. Words
-    count from 0, end_word is excluded, and A-Z count as lower case. Words are compared
-    by hash, those beside a suffix's first ones by 16 bits each.
+    overlapping finds are joined into one span. other_doc_id is the id of a document met there: the
+    smallest, but where the document has the smallest id itself, the largest; null if no other id is there.
+    Words count from 0, end_word is excluded, and A-Z count as lower case. Windows are compared by 64-bit hashes.
     Rows that repeat doc_id and text count as one document. Null, empty and shorter texts
     give no rows.
     """
     keyed = docs.select(F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash")).alias("document"),
                         F.col("text").cast("string").alias("text"))
-    suffixes = keyed.mapInArrow(lambda b: kept_suffixes(b, passage, head), SUFFIX)
-    ordered = suffixes.repartitionByRange("head", "right").sortWithinPartitions("head", "right")
-
-    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Spans, and in ``edge`` the first and last suffixes, whose neighbours may be in other partitions."""
-        held, first = None, True
-        for batch in batches:
-            new = pa.Table.from_batches([batch])
-            if not len(new):
-                continue
-            rows = new if held is None else pa.concat_tables([held, new])
-            yield from with_edges(matches(rows, passage, head), new[:1] if first else new[:0])
-            held, first = rows[-CARRIED:], False
-        if held is not None:
-            yield from with_edges(matches(held[-1:], passage, head), held[-1:])
-
-    edge_type = pa.struct([("document", pa.struct([("doc_id", pa.int64()), ("text_hash", pa.int64())])), ("at", pa.int64()), ("head", pa.int64()),
-                           ("right", pa.binary()), ("left", pa.binary())])
-
-    def with_edges(spans: pa.Table, edges: pa.Table) -> Iterator[pa.RecordBatch]:
-        parts = pa.concat_tables([spans.append_column("edge", pa.nulls(len(spans), edge_type)), pa.table({
-            "document": edges["document"], "start": pa.nulls(len(edges), pa.int64()), "end": pa.nulls(len(edges), pa.int64()),
-            "other": pa.nulls(len(edges), pa.int64()), "edge": edges.to_struct_array().cast(edge_type)})])
-        return iter(parts.combine_chunks().to_batches())
-
-    found = reliable_checkpoint(ordered.mapInArrow(neighbours, f"{SPAN}, edge: struct<{SUFFIX}>"), "passage-finds")
-    edges = found.where("edge is not null").select("edge.*").repartition(1).sortWithinPartitions("head", "right")
-    across = edges.mapInArrow(lambda batches: (b for t in batches if t.num_rows for b in matches(pa.Table.from_batches([t]), passage, head).to_batches()), SPAN)
-    spans = found.where("edge is null").drop("edge").union(across)
+    heads = keyed.mapInArrow(lambda b: window_runs(b, passage, head, False), RUN)
+    several = reliable_checkpoint(in_several(heads, "head").select("head"), "shared-heads")
+    runs = keyed.mapInArrow(lambda b: window_runs(b, passage, head, True), f"{RUN}, windows: array<long>")
+    likely = reliable_checkpoint(runs.join(if_small(several), "head", "left_semi").select("document", "start", "windows"), "likely-passages")
+    windows = likely.select("document", F.col("start").alias("run"), F.posexplode("windows").alias("place", "window"))
+    shared = reliable_checkpoint(in_several(windows, "window"), "shared-windows")
+
+    own = F.col("document.doc_id")
+    other = F.when(~own.eqNullSafe(F.col("low")), F.col("low")).when(~own.eqNullSafe(F.col("high")), F.col("high"))
+    # The windows of a run overlap or touch, so those that are shared form one span.
+    spans = windows.join(if_small(shared), "window").groupBy("document", "run").agg(
+        (F.col("run") + F.min("place")).alias("start"), (F.col("run") + F.max("place") + passage).alias("end"), F.min(other).alias("other"))
 
     by_start = Window.partitionBy("document").orderBy("start", "end")
     reached = F.max("end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))

@@ -83,6 +83,15 @@ def test_shared_passage_is_found_to_the_word(docs):
     assert repeated_passages.repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_passages_around_a_very_common_line_are_found(spark):
+    common, rows = words(40, 10), []
+    for i in range(12_000):  # the first 200 share 20 words before the common line with one other text
+        before = words(20, f"pair {i // 2}") if i < 200 else words(20, f"own {i}")
+        rows.append((i, " ".join(words(5, f"start {i}") + before + common + words(5, f"end {i}"))))
+    found = repeated_passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).collect()
+    assert {(r["doc_id"], r["start_word"], r["end_word"], r["other_doc_id"]) for r in found} == {(i, 5, 65, i ^ 1) for i in range(200)}
+
+
 def test_mix_meets_targets(spark):
     rng = random.Random(5)
     rows = [(i, "abc"[min(2, i % 6)], rng.randint(0, 9)) for i in range(900)]
