@@ -38,6 +38,8 @@ LISTING_FIELDS = (
     "rating",
 )
 
+PRICE_FIELDS = ("price_regular", "price_desert", "offer_price")
+
 # Defaults for missing text in the cleaned table.
 NO_REVIEWS = "No reviews"
 UNKNOWN_DISTANCE = "Unknown"

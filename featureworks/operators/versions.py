@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def newest_per_key(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """One row per ``key``: the row with the greatest ``order`` tuple, all columns unchanged.
+def newest_per_key(df: DataFrame, key: str | Sequence[str], order: Sequence[str]) -> DataFrame:
+    """One row per ``key`` (one or more columns): the row with the greatest ``order`` tuple, all columns unchanged.
 
     A ``max_by`` over the whole row, combined map-side, so a key with many versions never
     needs its rows in one task.
@@ -17,7 +17,8 @@ def newest_per_key(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     cols = df.columns
     row = F.struct(*[F.col(c) for c in cols])
     rank = F.struct(*[F.col(c) for c in order])
-    return df.groupBy(F.col(key).alias("_k")).agg(F.max_by(row, rank).alias("_row")).select(
+    keys = [F.col(k).alias(f"_k{i}") for i, k in enumerate([key] if isinstance(key, str) else key)]
+    return df.groupBy(*keys).agg(F.max_by(row, rank).alias("_row")).select(
         *[F.col(f"_row.{c}").alias(c) for c in cols]
     )
 

@@ -1,53 +1,53 @@
-"""Incremental customer features: recompute only the customers touched by new loads.
+"""Incremental customer features: read only new loads and a running state.
 
 Batches of ``transactions`` (distinct ``batch_id``) are applied in ascending order. A
-step takes the next few pending batches, finds the customers with rows in them,
-recomputes those customers' features from every row loaded so far, and merges them into
-the current table by customer id, as one commit naming the batches. A restarted job
-reads the commits and continues after the last applied batch. The end result equals the
-batch feature job over all rows.
+step takes the next few pending batches, folds their rows into each customer's running
+state, and computes the features of the customers with rows in them from that state
+(:mod:`featureworks.operators.customer_state`). Features and state are committed with the
+names of the batches. A restarted job reads the commits and continues after the last
+applied batch. The end result equals the batch feature job over all rows.
 """
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featureworks.operators import customers as C
-from featureworks.plans.stores import AppendOnlyTable
-from featureworks.session import job_folder
+from featureworks.operators.customer_state import features_from_state, folded, state_parts
+from featureworks.operators.versions import newest_per_key
+from featureworks.plans.stores import RunningTable
+from featureworks.session import job_folder, reliable_checkpoint
 from featureworks.sources.tables import read_table
 
 
 class CurrentFeatures:
-    """Current unscaled customer features, replaced per step (see :class:`AppendOnlyTable`)."""
+    """Current unscaled customer features below ``path``, with the running state behind them."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.versions = AppendOnlyTable(spark, path)
-
-    def notes(self) -> list[dict]:
-        return [json.loads(c["note"]) for c in self.versions.commits() if c["note"]]
+        self.state = RunningTable(spark, f"{path}/state", folded)
+        self.features = RunningTable(spark, f"{path}/features", lambda df: newest_per_key(df, "customer_id", ["version"]))
 
     def current(self) -> DataFrame | None:
-        commits = self.versions.commits()
-        return self.versions.read_append(commits[-1]["append"]) if commits else None
+        found = self.features.read()
+        return None if found is None else found.drop("version")
+
+    def fold(self, new_rows: DataFrame, note: dict) -> None:
+        """Add ``new_rows`` to the running state."""
+        self.state.add(state_parts(new_rows), note)
+
+    def publish(self, new_rows: DataFrame, history: DataFrame, note: dict) -> None:
+        """Renew the features of the customers in ``new_rows`` from the state.
 
-    def merge(self, recomputed: DataFrame, touched: DataFrame, note: dict) -> None:
-        current = self.current()
-        if current is None:
-            merged = recomputed
-        else:
-            merged = current.join(touched, "customer_id", "left_anti").unionByName(recomputed)
-        self.versions.append(merged, note=json.dumps(note))
+        ``history`` is read only for customers whose state leaves a feature open.
+        """
+        touched = new_rows.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
+        state = reliable_checkpoint(self.state.read().join(touched, "customer_id", "left_semi"), "touched-state")
+        version = F.lit(len(self.features.notes())).alias("version")
+        self.features.add(features_from_state(state, history).select("*", version), note)
 
 
-def refresh_touched(loaded: DataFrame, new_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Features of the customers in ``new_rows``, recomputed from all ``loaded`` rows."""
-    touched = new_rows.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
-    rows = loaded.join(touched, "customer_id", "left_semi")
-    return C.customer_feature_table(rows), touched
+def _batches(table: RunningTable) -> set[int]:
+    return {b for note in table.notes() for b in note.get("batches", [])}
 
 
 class FeatureRefresher:
@@ -58,13 +58,10 @@ class FeatureRefresher:
         self.batches_per_step = batches_per_step
 
     def applied(self) -> set[int]:
-        out: set[int] = set()
-        for note in self.table.notes():
-            out.update(note.get("batches", []))
-        return out
+        return _batches(self.table.features)
 
     def run(self, max_steps: int | None = None) -> int:
-        done = self.applied()
+        done, in_state = self.applied(), _batches(self.table.state)
         ids = sorted(r[0] for r in self.source.select("batch_id").distinct().collect())
         pending = [b for b in ids if b not in done]
         size = self.batches_per_step or max(len(pending), 1)
@@ -73,10 +70,11 @@ class FeatureRefresher:
             if max_steps is not None and steps >= max_steps:
                 break
             step = pending[i : i + size]
-            loaded = self.source.where(F.col("batch_id") <= F.lit(step[-1]))
-            new_rows = self.source.where(F.col("batch_id").isin(step))
-            recomputed, touched = refresh_touched(loaded, new_rows)
-            self.table.merge(recomputed, touched, {"batches": step})
+            of = lambda batches: self.source.where(F.col("batch_id").isin(batches))
+            new = [b for b in step if b not in in_state]  # a stopped job may have got as far as the state
+            if new:
+                self.table.fold(of(new), {"batches": new})
+            self.table.publish(of(step), self.source.where(F.col("batch_id") <= F.lit(step[-1])), {"batches": step})
             steps += 1
         return steps
 

@@ -7,16 +7,16 @@ Readers over the shared ``feature_snapshots`` table treat it as such a store.
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featureworks.operators.customers import customer_feature_table
+from featureworks.operators.customer_state import features_from_state, folded, state_parts
+from featureworks.operators.customers import TEXT_FEATURES, feature_columns
+from featureworks.operators.distribution import column_sketches, share_distances
 from featureworks.operators.versions import as_of as versions_as_of
 from featureworks.operators.versions import newest_per_key
 from featureworks.plans import customers
-from featureworks.plans.stores import AppendOnlyTable, AppendResult
+from featureworks.plans.stores import AppendOnlyTable, AppendResult, RunningTable
 from featureworks.plans.transaction_store import TransactionStore
 from featureworks.session import job_folder
 from featureworks.sources.tables import read_table
@@ -166,31 +166,23 @@ def customer_feature_run(
 
 
 class CurrentTable:
-    """A table keyed by customer holding each customer's newest row, replaced per merge.
+    """A table holding each key's newest row, kept current by merging feature runs.
 
-    Each merge writes a complete new version folder and then a commit record naming the
-    merged run; readers use the newest committed version, so a merge is all or nothing
+    A merge writes the run's rows and then a commit record naming the run, so it is all or nothing,
     and a restarted job skips runs already recorded.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema=None):
-        self.versions = AppendOnlyTable(spark, path)
-        self.spark = spark
+    def __init__(self, spark: SparkSession, path: str, key: str = "customer_id", order=NEWEST):
+        self.table = RunningTable(spark, path, lambda df: newest_per_key(df, key, order))
 
     def merged_runs(self) -> list[str]:
-        return [json.loads(c["note"])["run"] for c in self.versions.commits()]
+        return [note["run"] for note in self.table.notes()]
 
     def current(self) -> DataFrame | None:
-        commits = self.versions.commits()
-        if not commits:
-            return None
-        return self.versions.read_append(commits[-1]["append"])
+        return self.table.read()
 
-    def merge(self, rows: DataFrame, run: str, key: str, order) -> None:
-        current = self.current()
-        combined = rows if current is None else current.unionByName(rows)
-        newest = newest_per_key(combined, key, order)
-        self.versions.append(newest, note=json.dumps({"run": run}))
+    def merge(self, rows: DataFrame, run: str) -> None:
+        self.table.add(rows, {"run": run})
 
 
 def upsert_current_features(spark: SparkSession, tables: str, workdir: str | None = None) -> DataFrame:
@@ -203,28 +195,59 @@ def upsert_current_features(spark: SparkSession, tables: str, workdir: str | Non
         label = run.isoformat()
         if label in done:
             continue
-        table.merge(snaps.where(F.col("created_at") == F.lit(run)), label, "customer_id", NEWEST)
+        table.merge(snaps.where(F.col("created_at") == F.lit(run)), label)
     return table.current()
 
 
+def feature_history(spark: SparkSession, transactions: DataFrame, stamps: list[str], workdir: str) -> DataFrame:
+    """Every customer's unscaled features as known at each of ``stamps``, which ascend.
+
+    Each transaction is read once: it joins the running state at the first stamp after it was
+    loaded. The result is written to ``{workdir}/history``, one folder per stamp.
+    """
+    state = RunningTable(spark, f"{workdir}/state", folded, changes_per_base=1)
+    loaded = F.col("created_at")
+    path = f"{workdir}/history"
+    schema = "created_at timestamp_ntz, " + ", ".join(
+        f"{c} {'string' if c in TEXT_FEATURES else 'double'}" for c in feature_columns())
+    for i, stamp in enumerate(stamps):
+        at = F.lit(stamp).cast("timestamp_ntz")
+        known = transactions.where(loaded <= at)
+        new = known.where(loaded > F.lit(stamps[i - 1]).cast("timestamp_ntz")) if i else known
+        state.add(state_parts(new), {"stamp": stamp})
+        features_from_state(state.read(), known).select(at.alias("created_at"), "*").write.parquet(f"{path}/run={i}")
+    if not stamps:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[f"{path}/run={i}" for i in range(len(stamps))])
+
+
 def backfill_feature_history(spark: SparkSession, tables: str, workdir: str | None = None) -> DataFrame:
     """Every customer's unscaled features as they stood at each past feature run.
 
     A run sees only the transactions loaded up to its stamp, so rows of one run never
-    change when later data arrives. The history is written to ``{workdir}/history``, one
-    folder per run.
+    change when later data arrives.
     """
-    path = f"{workdir or job_folder(spark, 'feature_history')}/history"
-    rows = read_table(spark, tables, "transactions")
     stamps = run_stamps(snapshots(spark, tables))
+    return feature_history(spark, read_table(spark, tables, "transactions"), stamps, workdir or job_folder(spark, "feature_history"))
 
-    def as_at(stamp: str | None) -> DataFrame:
-        at = F.lit(stamp).cast("timestamp_ntz")
-        return customer_feature_table(rows.where(F.col("created_at") <= at)).select(at.alias("created_at"), "*")
 
-    for i, stamp in enumerate(stamps):
-        as_at(stamp).write.parquet(f"{path}/run={i}")
-    schema = as_at(None).schema
-    if not stamps:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*[f"{path}/run={i}" for i in range(len(stamps))])
+def feature_distribution_drift(spark: SparkSession, tables: str, workdir: str | None = None) -> DataFrame:
+    """Per feature run but the first, how far each feature's distribution moved since the run before.
+
+    The distance is the greatest difference between the two runs' shares of customers up to any one value,
+    within 0.01. Runs are compared on unscaled features as known at their stamps. Their
+    sketches are kept in ``{workdir}/sketches``, so that later runs can be compared without the rows.
+    """
+    workdir = workdir or job_folder(spark, "distribution_drift")
+    stamps = run_stamps(snapshots(spark, tables))
+    history = feature_history(spark, read_table(spark, tables, "transactions"), stamps, workdir)
+    features = [c for c in feature_columns() if c not in TEXT_FEATURES]
+    column_sketches(history, features, ["created_at"]).write.parquet(f"{workdir}/sketches")
+    sketches = spark.read.parquet(f"{workdir}/sketches")
+    runs = spark.createDataFrame(list(zip(stamps[1:], stamps)), "created_at string, compared_with string").select(
+        *[F.col(c).cast("timestamp_ntz").alias(c) for c in ("created_at", "compared_with")])
+    pairs = runs.crossJoin(spark.createDataFrame([(f,) for f in features], "feature string"))
+    for column, sketch in (("created_at", "newer"), ("compared_with", "older")):
+        pairs = pairs.join(sketches.select(F.col("created_at").alias(column), "feature", F.col("sketch").alias(sketch)), [column, "feature"], "left")
+    distances = share_distances(pairs, ["created_at", "feature"], "newer", "older")
+    return pairs.join(distances, ["created_at", "feature"], "left").select("created_at", "feature", "compared_with", "distance")

@@ -21,7 +21,7 @@ from featureworks.operators import listings as L
 from featureworks.operators.listings import one_hot
 from featureworks.operators.split import hash_split
 from featureworks.session import job_folder, reliable_checkpoint
-from featureworks.sources.tables import read_table
+from featureworks.sources.tables import content_key, read_table
 
 PRICE_NUMERIC = ["number_of_beds", "rating", "is_desert", "is_luxe"]
 PRICE_FOREST = forest.ForestSettings(min_instances_per_node=2)
@@ -94,8 +94,11 @@ _TRAINED: dict[tuple[str, str], TrainedPrice] = {}
 
 
 def trained_model(spark: SparkSession, tables: str, workdir: str | None = None, fresh: bool = False) -> TrainedPrice:
-    """The price model last trained for ``tables`` in this application; trains and saves one if there is none, or if ``fresh``."""
-    key = (spark.sparkContext.applicationId, tables)
+    """The price model that this application last trained on the rows now in ``tables``.
+
+    Trains and saves one if there is none, or if ``fresh``.
+    """
+    key = (spark.sparkContext.applicationId, content_key(read_table(spark, tables, "listing_rows")))
     if not fresh and workdir is None and key in _TRAINED:
         return _TRAINED[key]
     path = f"{workdir or job_folder(spark, 'price_model')}/model"
@@ -104,16 +107,20 @@ def trained_model(spark: SparkSession, tables: str, workdir: str | None = None,
     return result
 
 
+def model_for(spark: SparkSession, tables: str, model_path: str | None) -> PipelineModel:
+    """The model saved at ``model_path``, or the one trained on ``tables``."""
+    return forest.load(model_path or trained_model(spark, tables).path)
+
+
 def train_price_model(spark: SparkSession, tables: str, workdir: str | None = None) -> DataFrame:
     """R squared (log scale) and dollar MAE of the price model on its train and test parts."""
     trained = trained_model(spark, tables, workdir, fresh=True)
     return spark.createDataFrame(trained.metrics, "metric string, value double")
 
 
-def price_feature_importance(spark: SparkSession, tables: str) -> DataFrame:
+def price_feature_importance(spark: SparkSession, tables: str, model_path: str | None = None) -> DataFrame:
     """Price model inputs with importance at least 0.01, ranked by importance."""
-    trained = trained_model(spark, tables)
-    return forest.ranked(forest.importances(spark, trained.model), min_importance=MIN_REPORTED_IMPORTANCE)
+    return forest.ranked(forest.importances(spark, model_for(spark, tables, model_path)), min_importance=MIN_REPORTED_IMPORTANCE)
 
 
 def distinct_requests(spark: SparkSession, tables: str) -> DataFrame:
@@ -160,12 +167,14 @@ def score(model: PipelineModel, inputs: DataFrame, name: str = "predicted_price"
     return scored.select("request_id", F.bround(F.expm1("prediction"), 2).alias(name))
 
 
-def score_listings(spark: SparkSession, tables: str, workdir: str | None = None) -> DataFrame:
+def score_listings(
+    spark: SparkSession, tables: str, workdir: str | None = None, model_path: str | None = None
+) -> DataFrame:
     """Price every distinct request; incomplete requests get NULL and are set aside.
 
     Requests without beds, rating or desert flag are written to ``{workdir}/rejected``.
     """
-    model = forest.load(trained_model(spark, tables).path)
+    model = model_for(spark, tables, model_path)
     return priced_requests(model, distinct_requests(spark, tables), workdir or job_folder(spark, "score_listings"))
 
 

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureworks.models import forest
+from featureworks.models.ranges import RANGE_FOREST, LeafRanges, leaf_ranges
 from featureworks.operators import listings as L
 from featureworks.operators.metrics import regression_metrics
+from featureworks.operators.shuffled import with_shuffled_inputs
 from featureworks.operators.split import DEFAULT_SEED, hash_split
 from featureworks.plans import price_model
 from featureworks.plans.listing_ingest import clean_listings
@@ -88,3 +91,70 @@ def tune_price_model(spark: SparkSession, tables: str, workdir: str | None = Non
     return spark.createDataFrame(
         [(c.max_depth, m, i == best, test_r2 if i == best else None) for i, (c, m) in enumerate(zip(candidates, means))],
         "max_depth int, mean_r2 double, chosen boolean, test_r2 double")
+
+
+SHUFFLES = 5
+
+
+def held_out_price_importance(spark: SparkSession, tables: str) -> DataFrame:
+    """How much the price model's squared error on the test part grows when one input is shuffled.
+
+    Errors are on the log scale and averaged over five shuffles. The indicators of the property
+    type move together, as one input.
+    """
+    split = reliable_checkpoint(hash_split(price_model.model_rows(read_table(spark, tables, "listing_rows")), "record_id"))
+    model = price_model.fit(split.where("not is_test"))
+    inputs = [*price_model.PRICE_NUMERIC, "property_type"]
+    error = F.pow(F.col("prediction") - F.col("label"), 2)
+    test = split.where("is_test").select("record_id", "label", *inputs)
+    before = model.transform(test).select("record_id", error.alias("before"))
+    # Compared row by row, so that an input without influence gives exactly 0.
+    after = model.transform(with_shuffled_inputs(test.join(before, "record_id"), "record_id", inputs, SHUFFLES))
+    return forest.ranked(after.groupBy("feature").agg(F.avg(error - F.col("before")).alias("importance")))
+
+
+def fitted_ranges(train_rows: DataFrame) -> LeafRanges:
+    """Price ranges learned from ``train_rows`` (rows of :func:`price_model.model_rows`)."""
+    return leaf_ranges(price_model.fit(train_rows, RANGE_FOREST), train_rows, "final_price")
+
+
+def score_price_ranges(spark: SparkSession, tables: str, workdir: str | None = None) -> DataFrame:
+    """The price range that holds four of five listings like each request, in dollars.
+
+    Incomplete requests get nulls and are written to ``{workdir}/rejected``. ``{workdir}/report``
+    tells the share of test listings whose price lies inside their range.
+    """
+    workdir = workdir or job_folder(spark, "price_ranges")
+    split = reliable_checkpoint(hash_split(price_model.model_rows(read_table(spark, tables, "listing_rows")), "record_id"))
+    found = fitted_ranges(split.where("not is_test"))
+    held = F.col("final_price").between(cents("low"), cents("high")).cast("int")
+    found.ranges(split.where("is_test")).agg(F.count(F.lit(1)).alias("listings"), F.avg(held).alias("inside")).write.parquet(f"{workdir}/report")
+    inputs = price_model.request_inputs(price_model.distinct_requests(spark, tables))
+    inputs.where(~price_model.is_complete()).write.parquet(f"{workdir}/rejected")
+    priced = found.ranges(price_model.complete(inputs)).select("request_id", cents("low").alias("low_price"), cents("high").alias("high_price"))
+    return inputs.select("request_id").join(priced, "request_id", "left")
+
+
+def cents(c: str):
+    return F.bround(F.col(c), 2)
+
+
+RANGE_FOLDS = 5
+
+
+def find_mispriced_listings(spark: SparkSession, tables: str) -> DataFrame:
+    """Every listing's price beside the range of listings like it, and whether it lies below, within or above.
+
+    The listings fall into five folds by their content other than prices, and a range is learned from the
+    other four folds. So neither a listing's own price nor that of a rescraped copy bears on it.
+    """
+    listed = read_table(spark, tables, "listing_rows")
+    content = [c for c in ("feed", *L.LISTING_FIELDS) if c not in L.PRICE_FIELDS]
+    fold = F.pmod(F.xxhash64(*[F.coalesce(F.col(c), F.lit("\0")) for c in content]), F.lit(RANGE_FOLDS))
+    rows = price_model.model_rows(listed).join(listed.select("record_id", fold.alias("fold")), "record_id")
+    rows = reliable_checkpoint(rows, "listings")
+    parts = [fitted_ranges(rows.where(F.col("fold") != k)).ranges(rows.where(F.col("fold") == k)) for k in range(RANGE_FOLDS)]
+    price = F.col("final_price")
+    verdict = F.when(price < F.col("low"), "below").when(price > F.col("high"), "above").otherwise("within")
+    return reduce(DataFrame.unionByName, parts).select(
+        "record_id", "final_price", F.col("low").alias("low_price"), F.col("high").alias("high_price"), verdict.alias("verdict"))

@@ -92,7 +92,9 @@ class AppendOnlyTable:
                 .json(self.log_path)
             )
             return [r.asDict() for r in log.orderBy("append").collect()]
-        except AnalysisException:
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
             return []
 
     def exists(self) -> bool:
@@ -106,13 +108,12 @@ class AppendOnlyTable:
         ids = [c["max_id"] for c in self.commits() if c["max_id"] is not None]
         return max(ids) if ids else 0
 
-    def read(self) -> DataFrame:
-        """All committed rows."""
-        commits = self.commits()
+    def read(self, commits: list[dict] | None = None) -> DataFrame:
+        """The rows of all commits, or of those given."""
         schema = self.schema()
         if schema is None:
             raise FileNotFoundError(f"no store at {self.path}")
-        done = [c["folder"] for c in commits]
+        done = [c["folder"] for c in (self.commits() if commits is None else commits)]
         return (
             self.spark.read.schema(StructType(schema.fields + [StructField("append", StringType())]))
             .parquet(self.data_path)
@@ -183,3 +184,42 @@ class AppendOnlyTable:
             dict(zip(["append", "rows", "max_id", "schema", "note", "folder"], record[0]))
         ]
         return AppendResult(append=n, rows=summary["rows"], max_id=max_id, written=written)
+
+
+class RunningTable:
+    """A table kept as a base and the changes since then, which are folded together when read.
+
+    ``fold`` turns the union of parts into the table's rows, and folding its own result with more
+    parts must give the same as folding all at once. A change therefore writes its own rows only. Once
+    ``changes_per_base`` parts have gathered, the next change writes the folded table as a new base,
+    so that no reader folds more parts than that.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, fold: Callable[[DataFrame], DataFrame], changes_per_base: int = 8):
+        self.versions = AppendOnlyTable(spark, path)
+        self.fold = fold
+        self.changes_per_base = changes_per_base
+
+    def notes(self) -> list[dict]:
+        """What each change was noted with, oldest first."""
+        return [json.loads(c["note"]) for c in self.versions.commits()]
+
+    def _parts(self) -> list[dict]:
+        notes = self.notes()
+        start = max((i for i, note in enumerate(notes) if note.get("base")), default=0)
+        return self.versions.commits()[start:]
+
+    def read(self) -> DataFrame | None:
+        parts = self._parts()
+        if not parts:
+            return None
+        rows = self.versions.read(parts)
+        return rows if len(parts) == 1 else self.fold(rows)  # the base is folded already
+
+    def add(self, changes: DataFrame, note: dict) -> None:
+        """Fold ``changes`` in, as one commit."""
+        parts = self._parts()
+        base = not parts or len(parts) >= self.changes_per_base
+        if base:
+            changes = self.fold(self.versions.read(parts).unionByName(changes) if parts else changes)
+        self.versions.append(changes, note=json.dumps({**note, "base": base}))

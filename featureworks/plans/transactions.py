@@ -155,6 +155,15 @@ def heavy_hitter_customers(spark: SparkSession, tables: str, share: float = HEAV
     )
 
 
+def repaired(transactions: DataFrame) -> DataFrame:
+    """Keys in upper case and categories in lower case, both without outer blanks; NaN amounts null."""
+    return transactions.withColumns({
+        "customer_id": F.upper(F.trim("customer_id")),
+        "category": F.lower(F.trim("category")),
+        "transaction_amount": nan_to_null("transaction_amount"),
+    })
+
+
 def clean_transactions(spark: SparkSession, tables: str, workdir: str | None = None) -> DataFrame:
     """One row per purchase with consistent keys and categories, written to ``{workdir}/clean``.
 
@@ -163,12 +172,7 @@ def clean_transactions(spark: SparkSession, tables: str, workdir: str | None = N
     one loaded first stays. Exact repeats of a transaction id fall together in the same way.
     """
     path = f"{workdir or job_folder(spark, 'clean_transactions')}/clean"
-    repaired = _transactions(spark, tables).withColumns({
-        "customer_id": F.upper(F.trim("customer_id")),
-        "category": F.lower(F.trim("category")),
-        "transaction_amount": nan_to_null("transaction_amount"),
-    })
     first = F.min(F.struct("created_at", "transaction_id", "batch_id")).alias("first")
-    repaired.groupBy(*CONTENT_COLUMNS).agg(first).select(
+    repaired(_transactions(spark, tables)).groupBy(*CONTENT_COLUMNS).agg(first).select(
         "first.transaction_id", *CONTENT_COLUMNS, "first.batch_id", "first.created_at").write.parquet(path)
     return spark.read.parquet(path)

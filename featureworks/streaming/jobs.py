@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from featureworks.functions.numeric import nan_to_null, to_money_decimal
-from featureworks.plans.feature_refresh import CurrentFeatures, refresh_touched
+from featureworks.operators.sessions import merged_sessions, session_parts, with_total
+from featureworks.operators.versions import newest_per_key
+from featureworks.plans.feature_refresh import CurrentFeatures
 from featureworks.plans.price_model import request_inputs, score
-from featureworks.plans.stores import AppendOnlyTable
+from featureworks.plans.stores import AppendOnlyTable, RunningTable
+from featureworks.plans.transactions import CONTENT_COLUMNS, repaired
 from featureworks.sources import listing_files as LF
 
 
@@ -22,9 +25,23 @@ def read_landing(spark: SparkSession, landing: str, schema: StructType, files_pe
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
 
 
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def run_available(writer, checkpoint: str) -> None:
-    """Process everything that has landed, then stop; progress is kept in ``checkpoint``."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    """Process everything that has landed, then stop; progress is kept in ``checkpoint``.
+
+    State such as the ids seen so far grows with the stream, so new queries keep it on disk. A
+    checkpoint made with another kind of state goes on with that one.
+    """
+    conf = SparkSession.active().conf
+    before = conf.get(STATE_PROVIDER)
+    conf.set(STATE_PROVIDER, DISK_STATE)
+    try:
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        conf.set(STATE_PROVIDER, before)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -87,29 +104,56 @@ def maintain_daily_spend(
     The aggregation state lives in the checkpoint; each micro-batch's updated days are
     merged into the table at ``table`` as one commit, skipped if already committed.
     """
-    versions = AppendOnlyTable(spark, table)
-    commits = EpochCommits(versions)
+    days = daily_spend_table(spark, table)
 
     def merge(updates: DataFrame, epoch: str) -> None:
-        if commits.done(epoch):
+        notes = days.notes()
+        if any(n["epoch"] == epoch for n in notes):
             return
-        updates = updates.select(
+        days.add(updates.select(
             "customer_id", "day", "rows", "amount_rows",
             F.coalesce(F.col("_total").cast("double"), F.lit(0.0)).alias("total"),
-        )
-        last = versions.commits()
-        if last:
-            current = versions.read_append(last[-1]["append"])
-            updates = current.join(updates.select("customer_id", "day"), ["customer_id", "day"], "left_anti").unionByName(updates)
-        versions.append(updates, note=json.dumps({"epoch": epoch}))
+            F.lit(len(notes)).alias("version"),
+        ), {"epoch": epoch})
 
     stream = daily_spend_updates(read_landing(spark, landing, schema, files_per_batch))
     run_available(stream.writeStream.outputMode("update").foreachBatch(each_batch(spark, checkpoint, merge)), checkpoint)
 
 
-def current_version(path: str, spark: SparkSession) -> DataFrame:
-    table = AppendOnlyTable(spark, path)
-    return table.read_append(table.commits()[-1]["append"])
+def session_table(spark: SparkSession, path: str) -> RunningTable:
+    return RunningTable(spark, path, merged_sessions)
+
+
+def stored_sessions(spark: SparkSession, path: str) -> DataFrame:
+    """The sessions kept by :func:`maintain_sessions`."""
+    return with_total(session_table(spark, path).read())
+
+
+def maintain_sessions(
+    spark: SparkSession, landing: str, schema: StructType, table: str, checkpoint: str, files_per_batch: int = 1
+) -> None:
+    """Keep purchase sessions current as transactions stream in, in any order and however late.
+
+    Copies of a purchase are dropped by content, which the query state remembers. What a
+    micro-batch adds is stored as session parts, which join the sessions they touch.
+    """
+    sessions = session_table(spark, table)
+
+    def add(batch: DataFrame, epoch: str) -> None:
+        if not any(n["epoch"] == epoch for n in sessions.notes()):
+            sessions.add(session_parts(batch), {"epoch": epoch})
+
+    purchases = repaired(read_landing(spark, landing, schema, files_per_batch)).select(*CONTENT_COLUMNS).dropDuplicates()
+    run_available(purchases.writeStream.foreachBatch(each_batch(spark, checkpoint, add)), checkpoint)
+
+
+def daily_spend_table(spark: SparkSession, path: str) -> RunningTable:
+    return RunningTable(spark, path, lambda df: newest_per_key(df, ["customer_id", "day"], ["version"]))
+
+
+def daily_spend(spark: SparkSession, path: str) -> DataFrame:
+    """The days kept by :func:`maintain_daily_spend`."""
+    return daily_spend_table(spark, path).read().drop("version")
 
 
 def maintain_customer_features(
@@ -118,21 +162,24 @@ def maintain_customer_features(
 ) -> None:
     """Keep the unscaled customer features current as transactions stream in.
 
-    Each micro-batch is appended to a row store; the customers it touches are recomputed
-    from all stored rows (so late rows take their place in time order) and merged into
-    the feature table. Both commits are skipped when a restart replays the micro-batch.
+    Each micro-batch is appended to a row store and folded into the running state of its
+    customers, late rows included; their features are then computed from that state alone.
+    Each of the three commits is skipped when a restart replays the micro-batch.
     """
     rows = AppendOnlyTable(spark, rows_path)
     row_commits = EpochCommits(rows)
     features = CurrentFeatures(spark, features_path)
 
     def apply(batch: DataFrame, epoch: str) -> None:
-        if any(n.get("epoch") == epoch for n in features.notes()):
+        note = {"epoch": epoch}
+        seen = lambda table: any(n["epoch"] == epoch for n in table.notes())
+        if seen(features.features):
             return
         if not row_commits.done(epoch):
             rows.append(batch, note=json.dumps({"epoch": epoch}))
-        recomputed, touched = refresh_touched(rows.read(), batch)
-        features.merge(recomputed, touched, {"epoch": epoch})
+        if not seen(features.state):
+            features.fold(batch, note)
+        features.publish(batch, rows.read(), note)
 
     stream = read_landing(spark, landing, schema, files_per_batch)
     run_available(stream.writeStream.foreachBatch(each_batch(spark, checkpoint, apply)), checkpoint)

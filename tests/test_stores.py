@@ -82,11 +82,11 @@ def test_current_table_keeps_newest_per_key(spark):
     table = CurrentTable(spark, folder())
     schema = "feature_id long, customer_id string, created_at timestamp_ntz"
     t1, t2 = dt.datetime(2025, 1, 1), dt.datetime(2025, 2, 1)
-    table.merge(spark.createDataFrame([(1, "a", t1), (2, "b", t1)], schema), "r1", "customer_id", ["created_at", "feature_id"])
-    table.merge(spark.createDataFrame([(3, "a", t2), (4, "a", t2)], schema), "r2", "customer_id", ["created_at", "feature_id"])
+    table.merge(spark.createDataFrame([(1, "a", t1), (2, "b", t1)], schema), "r1")
+    table.merge(spark.createDataFrame([(3, "a", t2), (4, "a", t2)], schema), "r2")
     got = sorted((r["customer_id"], r["feature_id"]) for r in table.current().collect())
     assert got == [("a", 4), ("b", 2)]
-    assert CurrentTable(spark, table.versions.path).merged_runs() == ["r1", "r2"]
+    assert CurrentTable(spark, table.table.versions.path).merged_runs() == ["r1", "r2"]
 
 
 def test_read_versions_orders_newest_first(spark):
