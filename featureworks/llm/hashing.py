@@ -79,12 +79,12 @@ def _chunks(texts) -> Iterator[tuple[int, pa.Array]]:
         at += len(chunk)
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of every word, and the number of the text it is in."""
+def word_spans(data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every word, and the number of the text it is in. ``breaks`` marks the bytes between words."""
     if not len(data):
         none = np.zeros(0, dtype=np.int64)
         return none, none, none
-    solid = ~_SPACE[data]
+    solid = ~breaks[data]
     edge = np.zeros(len(data) + 1, dtype=bool)
     edge[offsets] = True
     starts = np.flatnonzero(solid & (edge[:-1] | ~np.concatenate([[False], solid[:-1]])))
