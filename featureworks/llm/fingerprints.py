@@ -38,7 +38,7 @@ def text_fingerprints(texts: DataFrame, keys: Sequence[str], text: str) -> DataF
     own = [F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)]
     paragraphs = texts.select(*own, F.explode(F.split(F.coalesce(F.col(text), F.lit("")), "\n")).alias("_p"))
     group = [f"_k{i}" for i in range(len(keys))]
-    pairs = F.transform("_words", lambda word, i: F.xxhash64(word, F.get("_words", i + 1)))
+    pairs = F.zip_with("_words", F.slice("_words", 2, F.size("_words")), lambda word, following: F.xxhash64(word, following))
     hashed = paragraphs.select(*group, F.sha2("_p", 256).alias("_sha"), F.split("_p", " ").alias("_words")).select(*group, "_sha", pairs.alias("_pairs"))
     # One row per word; the first of a paragraph also brings the paragraph's own hash.
     rows = hashed.select(*group, "_sha", F.posexplode("_pairs").alias("_at", "_a")).withColumn("_b", F.xxhash64("_a"))
