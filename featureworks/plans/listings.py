@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from featureworks.operators.copies import copies_of_first
 from featureworks.operators.ordering import range_bucket, sequence_within
 from featureworks.operators.scaling import zscore_columns
 from featureworks.operators.split import hash_split
+from featureworks.plans.stores import AppendOnlyTable
+from featureworks.session import job_folder
 from featureworks.sources.tables import read_table
 
 
@@ -74,17 +78,27 @@ def property_type_vocabulary(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def assign_listing_ids(spark: SparkSession, tables: str) -> DataFrame:
+ID_APPENDS = 2
+
+
+def assign_listing_ids(spark: SparkSession, tables: str, workdir: str | None = None, appends: int = ID_APPENDS) -> DataFrame:
     """Dense ids from 1: batches (source files) in code-point order, rows by record id.
 
-    Equivalent to appending the batches one after another, each continuing from the
-    previous maximum; see :class:`featureworks.plans.stores.SurrogateKeys` for appends.
+    Batches are appended to the id table ``{workdir}/listing_ids``, which keeps the greatest id given so far. A later
+    call with the same ``workdir`` gives ids to new batches only and continues from there.
     """
-    from featureworks.plans.stores import dense_ids
-
-    return dense_ids(listing_rows(spark, tables), ["source_file", "record_id"], "listing_id", start_after=0).select(
-        "record_id", "listing_id"
-    )
+    path = f"{workdir or job_folder(spark, 'listing_ids')}/listing_ids"
+    rows = listing_rows(spark, tables).select("source_file", "record_id")
+    ids = AppendOnlyTable(spark, path, id_col="listing_id")
+    done = {f for c in ids.commits() for f in json.loads(c["note"])}
+    new = [f for f in sorted((r[0] for r in rows.select("source_file").distinct().collect()), key=str.encode) if f not in done]
+    size = max(1, -(-len(new) // appends))
+    for i in range(0, len(new), size):
+        batches = new[i : i + size]
+        ids.append(rows.where(F.col("source_file").isin(batches)), order=["source_file", "record_id"], note=json.dumps(batches))
+    if not ids.exists():
+        return rows.select("record_id", F.lit(None).cast("long").alias("listing_id")).limit(0)
+    return ids.read().select("record_id", "listing_id")
 
 
 def listing_price_summary(spark: SparkSession, tables: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Deliveries are rows of ``file_id, file_name, content_type, received_at, body``. Opening
 archives and splitting quoted, multi-line CSV text need Python, so those two steps run
-in ``mapInPandas`` on executors, one delivery per row; everything else (charset and
+on executors, one delivery per row, the latter by column in Arrow; everything else (charset and
 byte-order-mark detection, decoding, header mapping, typing) is Spark SQL.
 """
 
@@ -13,10 +13,13 @@ import io
 import sys
 import zipfile
 from collections.abc import Iterator
+from itertools import zip_longest
 
 import pandas as pd
+import pyarrow as pa
+from pyarrow import csv as arrow_csv
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # The executor-side functions below travel with the job by value, so executors need no
@@ -25,6 +28,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ZIP_TYPE = "application/zip"
 CSV_TYPE = "text/csv"
+BATCH_RECORDS = 10_000
 UTF8 = "UTF-8"
 LATIN1 = "ISO-8859-1"
 BOM = b"\xef\xbb\xbf"
@@ -121,30 +125,45 @@ def decoded(contents: DataFrame) -> DataFrame:
     return df.select("file_id", "member", text.alias("text"))
 
 
-def _records(pdfs: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    missing = set(MISSING_TOKENS)
+def _positions(header: list[str]) -> dict[str, int]:
+    """The column of each output field; of equal headers the first counts."""
+    return {header_field(h): i for i, h in reversed(list(enumerate(header)))}
+
+
+def _columns(text: str, width: int) -> pa.Table:
+    """All records of a CSV text but its header, by column. Raises ArrowInvalid if records differ in length."""
+    body = pa.py_buffer(text.encode())
+    return arrow_csv.read_csv(
+        body,
+        arrow_csv.ReadOptions(autogenerate_column_names=True, block_size=max(len(body), 1 << 16), use_threads=False),
+        arrow_csv.ParseOptions(newlines_in_values=True),
+        arrow_csv.ConvertOptions(column_types={f"f{i}": pa.string() for i in range(width)},
+                                 null_values=list(MISSING_TOKENS), strings_can_be_null=True, quoted_strings_can_be_null=True),
+    ).slice(1)
+
+
+def _uneven_columns(text: str) -> pa.Table:
+    """As :func:`_columns`, record by record, for files whose records differ in length; missing fields are null."""
     csv.field_size_limit(2**31 - 1)  # fields may be as long as a file
-    for pdf in pdfs:
-        for file_id, member, text in zip(pdf["file_id"], pdf["member"], pdf["text"]):
-            out = []
-            reader = csv.reader(io.StringIO(text, newline=""))
-            header = next(reader, None)
-            if header is None:
+    records = [r for r in csv.reader(io.StringIO(text, newline="")) if r]
+    return pa.table({f"f{i}": pa.array([None if v in MISSING_TOKENS else v for v in values], pa.string())
+                     for i, values in enumerate(zip_longest(*records))}).slice(1)
+
+
+def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    names = ["file_id", "member", "record_no", *RECORD_FIELDS]
+    for batch in batches:
+        for file_id, member, text in zip(*[column.to_pylist() for column in batch.columns]):
+            header = next(csv.reader(io.StringIO(text, newline="")), None)
+            if not header:
                 continue
-            slots = [header_field(h) for h in header]
-            position = {name: i for i, name in reversed(list(enumerate(slots)))}
-            record_no = 0
-            for fields in reader:
-                if not fields:
-                    continue
-                record_no += 1
-                row = [file_id, member, record_no]
-                for name in RECORD_FIELDS:
-                    i = position.get(name)
-                    value = fields[i] if i is not None and i < len(fields) else None
-                    row.append(None if value is None or value in missing else value)
-                out.append(row)
-            yield pd.DataFrame(out, columns=["file_id", "member", "record_no", *RECORD_FIELDS])
+            try:
+                table = _columns(text, len(header))
+            except pa.ArrowInvalid:
+                table = _uneven_columns(text)
+            n, at = table.num_rows, _positions(header)
+            fields = [table[f"f{at[f]}"] if f in at else pa.nulls(n, pa.string()) for f in RECORD_FIELDS]
+            yield from pa.table([pa.repeat(file_id, n), pa.repeat(member, n), pa.array(range(1, n + 1), pa.int64()), *fields], names).to_batches(BATCH_RECORDS)
 
 
 def parse_records(texts: DataFrame) -> DataFrame:
@@ -153,9 +172,22 @@ def parse_records(texts: DataFrame) -> DataFrame:
     Quoted fields may hold commas, doubled quotes and line breaks; a quoted line break
     does not start a record. Missing tokens become NULL; fields a file lacks are NULL.
     """
-    return texts.mapInPandas(_records, RECORD_SCHEMA)
+    return texts.select("file_id", "member", "text").mapInArrow(_records, RECORD_SCHEMA)
 
 
 def listing_records(files: DataFrame) -> DataFrame:
     """Every data record of every CSV delivery, plain or zipped."""
     return parse_records(decoded(csv_contents(files)))
+
+
+def deliveries_in(spark: SparkSession, folder: str) -> DataFrame:
+    """The CSV and zip files below ``folder``, as the deliveries that :func:`listing_records` reads.
+
+    ``file_id`` is a hash of the path, so a file keeps its id between reads.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.{csv,CSV,zip,ZIP}").load(folder)
+    name = F.element_at(F.split("path", "/"), -1)
+    return files.select(
+        F.xxhash64("path").alias("file_id"), name.alias("file_name"),
+        F.when(F.lower(name).endswith(".zip"), ZIP_TYPE).otherwise(CSV_TYPE).alias("content_type"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("received_at"), F.col("content").alias("body"))

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from featureworks.plans import listing_ingest as I
+from featureworks.plans import listings
 from featureworks.sources import listing_files as LF
 from tests.helpers import tables
 
@@ -109,3 +110,32 @@ def test_redelivery_and_clean_table(spark, tmp_path):
     assert len(first) == len(second) == 6
     assert max(r["listing_id"] for r in first) < min(r["listing_id"] for r in second)
     assert {r["distance"] for r in first if r["luxe_name"]} == {"Unknown"}
+
+
+def test_uneven_records_are_read_like_even_ones(spark):
+    # A file made up for the test: short and long records, a blank line, quotes inside a field.
+    body = 'Luxe name,Date,Price(in dollar),Distance\r\nA,2024-01-02\r\n\r\nB "x",NA,$5,"1,5 km",extra\r\n"C\r\nD",,,\r\n'.encode()
+    files = spark.createDataFrame([(1, "uneven.csv", LF.CSV_TYPE, dt.datetime(2024, 1, 1), body)], FILES)
+    rows = LF.listing_records(files).orderBy("record_no").select("record_no", "luxe_name", "date", "price_regular", "distance").collect()
+    assert [tuple(r) for r in rows] == [(1, "A", "2024-01-02", None, None), (2, 'B "x"', None, "$5", "1,5 km"), (3, "C\r\nD", None, None, None)]
+
+
+def test_a_folder_gives_the_same_records_as_the_deliveries_table(spark, tmp_path):
+    deliveries = spark.read.parquet(f"{tables('sf0.001')}/listing_files.parquet")
+    for r in deliveries.collect():
+        (tmp_path / str(r["file_id"])).mkdir()
+        (tmp_path / str(r["file_id"]) / r["file_name"].split("/")[-1]).write_bytes(r["body"])
+    (tmp_path / "notes.txt").write_text("not a delivery")
+    found, expected = (sorted((tuple(r)[1:] for r in LF.listing_records(d).select("file_id", *LF.RECORD_FIELDS).collect()), key=str)
+                       for d in (LF.deliveries_in(spark, str(tmp_path)), deliveries))
+    assert found == expected and found
+
+
+def test_listing_ids_continue_from_the_stored_maximum(spark, tmp_path):
+    rows = spark.createDataFrame([("b.csv", 5), ("a.csv", 9), ("a.csv", 3)], "source_file string, record_id long")
+    rows.write.parquet(str(tmp_path / "listing_rows.parquet"))
+    ids = lambda: sorted(tuple(r) for r in listings.assign_listing_ids(spark, str(tmp_path), str(tmp_path / "run")).collect())
+    assert ids() == [(3, 1), (5, 3), (9, 2)] == ids()
+    spark.createDataFrame([("aa.csv", 1), ("c.csv", 0)], rows.schema).write.mode("append").parquet(str(tmp_path / "listing_rows.parquet"))
+    spark.catalog.refreshByPath(str(tmp_path))
+    assert ids() == [(0, 5), (1, 4), (3, 1), (5, 3), (9, 2)]

@@ -76,3 +76,15 @@ def test_wide_categories_keep_similar_spellings_apart(spark, tmp_path):
     assert len({p.lower() for p in prefix.values()}) == 4
     assert [wide["A"][f"{prefix[c]}_sum_amount"] for c in ("grocery", "Grocery", "grocery ", "épicerie")] == [1.0, 2.0, 4.0, 0.0]
     assert wide["A"][f"mode_{prefix['grocery']}"] == 1 and wide["B"][f"mode_{prefix['épicerie']}"] == 1
+
+
+def test_thousands_of_favourite_categories_train(spark):
+    numeric = {c: (F.col("id") % (7 + i)).cast("double") for i, c in enumerate(spend_model.SPEND_NUMERIC)}
+    rows = spark.range(6000).select("id", F.concat(F.lit("c"), F.col("id") % 1500).alias("most_frequent_category"),
+                                    ((F.col("id") % 1500) / 1500).alias("label"), *[v.alias(k) for k, v in numeric.items()])
+    small = spend_model.forest.ForestSettings(num_trees=3, max_depth=4)
+    model = spend_model.fit(rows, [f"c{i}" for i in range(1500)], small)
+    unknown = rows.limit(3).withColumn("most_frequent_category", F.when(F.col("id") > 0, "unseen"))
+    assert model.transform(unknown).where("prediction is not null").count() == 3
+    error = model.transform(rows).agg(F.avg(F.pow(F.col("prediction") - F.col("label"), 2))).first()[0]
+    assert error < 0.01
