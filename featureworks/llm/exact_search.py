@@ -113,9 +113,13 @@ def exact_neighbours(vectors: DataFrame, queries: DataFrame, k: int) -> DataFram
 
 
 def whole_number_neighbours(spark: SparkSession, tables: str, k: int = 5, every: int = 50) -> DataFrame:
-    """The ``k`` best of ``embeddings`` for every ``every``-th id, on components scaled to whole numbers."""
+    """The ``k`` best of ``embeddings`` for every ``every``-th id, on components scaled to whole numbers.
+
+    A product too large for 64 bits keeps its place among the neighbours, but its score is null.
+    """
+    scaled = lambda x: F.when(F.abs(x * 256) < 2.0**53, F.floor(x * 256).cast("double")).otherwise(x * 256)  # larger doubles are whole
     vectors = usable_vectors(read_table(spark, tables, "embeddings")).select(
-        "vec_id", F.transform("vector", lambda x: F.floor(x * 256).cast("double")).alias("vector"))
+        "vec_id", F.transform("vector", scaled).alias("vector"))
     vectors = reliable_checkpoint(vectors, "whole-vectors")
     found = exact_neighbours(vectors, vectors.where(F.col("vec_id") % every == 0), k)
-    return found.select("query_id", "rank", "vec_id", F.col("score").cast("long").alias("score"), "evaluated")
+    return found.select("query_id", "rank", "vec_id", F.col("score").try_cast("long").alias("score"), "evaluated")

@@ -13,7 +13,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 SHINGLE_WORDS = 5
 HASH_BITS = 48  # a set's hashes and the set's number share one 64-bit sort key
 HASH_MASK = np.uint64((1 << HASH_BITS) - 1)
@@ -41,7 +41,7 @@ def _byte_values() -> np.ndarray:
 _BYTES = _byte_values()
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd base modulo 2**64, and their inverses."""
     base = 0xD6E8FEB86659FD93
@@ -51,8 +51,8 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """One hash for each span of ``values`` (uint64), equal for spans of equal content."""
-    size = 1 << max(16, int(len(values)).bit_length())
-    up, down = _powers(size)
+    # One table for all slices; a longer text gets one of its own length, in steps.
+    up, down = _powers(max(1, -(-len(values) // SLICE_BYTES)) * SLICE_BYTES)
     sums = np.concatenate([[np.uint64(0)], np.cumsum(values * up[: len(values)], dtype=np.uint64)])
     return mixed((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64) * _ODD)
 

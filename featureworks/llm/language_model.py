@@ -15,8 +15,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from featureworks.llm import hashing
+from featureworks.llm.frames import quoted
 from featureworks.llm.pieces import Pieces, adapted, expected_uses, load_pieces, marginal_log_probs, vocabulary_file
 from featureworks.session import reliable_checkpoint
 from featureworks.sources.tables import read_table
@@ -81,15 +83,15 @@ def earlier_uses(words: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def score_texts(docs: DataFrame, learn: Column, model_file: str) -> DataFrame:
-    """Every row's columns but text, with n_tokens, n_known, train_tokens, base_score and score.
+    """Every row's columns but text, with n_tokens, n_known, train_tokens, base_score and score (which replace old ones).
 
     Tokens are the words, A-Z counting as lower case, and one end per text. The model learns from
     the rows where ``learn`` holds (null: not). Both scores are log10 probabilities: base_score
     adds one to every count; score is the model described above. Null and empty texts are one end
     token, and repeated rows count as often as they occur.
     """
-    others = [c for c in docs.columns if c != "text"]
-    rows = docs.select(F.struct(*[F.col(c) for c in others]).alias("document"), F.col("text").cast("string").alias("text"),
+    others = [c for c in docs.columns if c.lower() not in ("text", "n_tokens", "n_known", "train_tokens", "base_score", "score")]
+    rows = docs.select(F.struct(*[F.col(quoted(c)) for c in others]).alias("document"), F.col("text").cast("string").alias("text"),
                        F.coalesce(learn, F.lit(False)).alias("learn"), F.monotonically_increasing_id().alias("row"))
     counts = reliable_checkpoint(rows.select("text", "learn").mapInArrow(word_counts, "key long, word string, seen long").groupBy("key").agg(
         F.first("word").alias("word"), F.sum("seen").alias("seen")), "word-counts")
@@ -143,7 +145,8 @@ def score_texts(docs: DataFrame, learn: Column, model_file: str) -> DataFrame:
                     pa.array(np.bincount(doc[hit], minlength=m) + int(texts > 0)), pa.array(base_scores + end[0]), pa.array(own_scores + end[1]),
                     pa.ListArray.from_arrays(pa.array(edges), pa.StructArray.from_arrays([pa.array(own[rare]), pa.array(again[rare])], ["key", "again"]))], ["document", "row", "n_tokens", "known", "base", "score", "rare"])
 
-    kind = f"document {docs.select(others).schema.simpleString()}, row long, n_tokens long, known long, base double, score double, rare array<struct<key: long, again: double>>"
+    kind = StructType([StructField("document", docs.select([quoted(c) for c in others]).schema)]).add("row", "long").add("n_tokens", "long").add(
+        "known", "long").add("base", "double").add("score", "double").add("rare", ArrayType(StructType().add("key", "long").add("again", "double")))
     partials = reliable_checkpoint(rows.select("document", "text", "row").mapInArrow(partial, kind), "text-scores")
     # Adding to a score of far below 1e-300 would lose it, so words new to the text keep theirs.
     either = F.when(F.col("again") == 0, F.col("score")).otherwise(F.log10(F.pow(F.lit(10.0), "score") + F.col("again")))

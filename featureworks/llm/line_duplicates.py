@@ -21,9 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureworks.llm import hashing
-from featureworks.llm.frames import if_small
+from featureworks.llm.frames import if_small, quoted
 from featureworks.llm.near_duplicates import full_sets
-from featureworks.llm.similarity import linked_classes
+from featureworks.llm.similarity import compared
 from featureworks.session import reliable_checkpoint
 from featureworks.sources.tables import read_table
 
@@ -101,8 +101,8 @@ def line_prefixes(documents: DataFrame, counts: np.ndarray, percent: int) -> Dat
 def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """(doc_id, text_hash, lines): per document the numbers, from 0, of the lines to remove.
 
-    Lines end at a line feed. A line goes if it is linked, directly or over other lines, to
-    a line of a smaller doc_id or to an earlier line of its own document. Lines are linked if
+    Lines end at a line feed. A line goes if it is similar to a line of a smaller doc_id or to an
+    earlier line of its own document, be that removed itself or not. Lines are similar if
     100 * |shared 5-word shingles| >= percent * |all their shingles|; a line of fewer words
     counts as one shingle. Lines without words always stay. Rows that repeat doc_id and text
     count as one document, and a null doc_id comes first.
@@ -121,11 +121,12 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
                            & F.col("document.doc_id").eqNullSafe(F.col("id")))
         return found.select("node", "text").dropDuplicates(["node"]).mapInArrow(full_sets, "node long, hashes binary")
 
-    classes = linked_classes(entries, fetch_sets, percent)
-    placed = lines.select("document", "line", "node").join(if_small(classes), "node", "left").select(
-        F.struct("document", "line").alias("at"), F.coalesce("class", "node").alias("class"))
-    first = placed.groupBy("class").agg(F.min("at").alias("first"), F.max("at").alias("last")).where("first <> last").select("class", "first")
-    later = placed.join(first, "class").where("at > first").select("at.document", "at.line").distinct()
+    placed = lines.select("node", F.struct("document", "line").alias("at"))
+    spans = placed.groupBy("node").agg(F.min("at").alias("first"), F.max("at").alias("last"))
+    matched = compared(entries, fetch_sets, percent).with_earlier_match(spans.select("node", F.col("first").alias("at")))
+    # All lines with a matched set go, and of the other sets all lines but the first.
+    going = spans.join(if_small(matched.distinct().withColumn("matched", F.lit(True))), "node", "left").where("matched or first <> last")
+    later = placed.join(going, "node").where("matched or at > first").select("at.document", "at.line").distinct()
     return later.groupBy("document").agg(F.collect_list("line").alias("lines")).select("document.doc_id", "document.text_hash", "lines")
 
 
@@ -138,10 +139,11 @@ def without_repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame
     removed = reliable_checkpoint(repeated_lines(docs, percent), "removed-lines").select(
         F.col("doc_id").alias("__id"), F.col("text_hash").alias("__hash"), F.col("lines").alias("__lines"))
     plain = docs.drop("n_lines", "n_removed")
+    column = lambda c: plain[quoted(c)]
     found = plain.join(if_small(removed), (F.xxhash64(plain["text"]) == F.col("__hash")) & plain["doc_id"].eqNullSafe(F.col("__id")), "left")
     lines = F.split("text", "\n")
     kept = F.concat_ws("\n", F.filter(lines, lambda _, i: ~F.array_contains("__lines", i)))
-    return found.select(*[F.when(F.col("__lines").isNull(), F.col("text")).otherwise(kept).alias("text") if c == "text" else plain[c] for c in plain.columns],
+    return found.select(*[F.when(F.col("__lines").isNull(), F.col("text")).otherwise(kept).alias("text") if c == "text" else column(c).alias(c) for c in plain.columns],
                         F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"), F.when(F.col("__lines").isNull(), 0).otherwise(F.size("__lines")).alias("n_removed"))
 
 

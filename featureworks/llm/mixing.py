@@ -67,7 +67,7 @@ def mix_sources(docs: DataFrame, size: Column, source: str = "source", key: tupl
               .join(starts, F.col("source").eqNullSafe(F.col("of")) & (F.col("range") == F.col("of_range"))))
     epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(F.lit(1)).cast("int")
     rest = F.col("target") - epochs * F.col("source_size")
-    fits = F.col("start") + F.col("inside") + F.col("size") / 2 <= rest
+    fits = (rest > 0) & (F.col("start") + F.col("inside") + F.col("size") / 2 <= rest)
     return unpacked(placed, docs.columns, size=F.col("size"), source_size=F.col("source_size"), target=F.col("target"),
                     copies=epochs + F.when((F.col("source_size") > 0) & fits, 1).otherwise(0))
 

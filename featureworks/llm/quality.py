@@ -167,7 +167,7 @@ def score_quality(docs: DataFrame, net: PassageAttention | None) -> DataFrame:
                 found = np.full(end - first, 0.5) if net is None else net.forward(x, passages)["score"].astype(np.float64)
                 yield pa.RecordBatch.from_arrays([batch.column(ROW).slice(first, end - first), pa.array(found)], [ROW, "quality"])
 
-    scored = work.mapInArrow(score, f"{ROW} {work.schema[ROW].dataType.simpleString()}, quality double")
+    scored = work.mapInArrow(score, work.select(ROW).schema.add("quality", "double"))
     return unpacked(scored, docs.columns, quality=F.col("quality"))
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -132,8 +133,53 @@ def rare_buckets(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         F.col("rare.member").alias("bucket"), "node", "size", (F.col("size") - F.col("place")).alias("rest"))
 
 
+def possible(percent: int) -> Column:
+    """Whether the sizes and rests of two entries of a bucket allow the threshold."""
+    return F.least("rest", "a_rest") * (100 + percent) >= (F.col("size") + F.col("a_size")) * percent
+
+
+@dataclass
+class Comparison:
+    """Entries in buckets of several nodes, these nodes' full sets, and the classes found (node, class)."""
+
+    shared: DataFrame
+    sets: DataFrame
+    classes: DataFrame
+    percent: int
+
+    def with_earlier_match(self, first: DataFrame) -> DataFrame:
+        """The nodes that are similar to a node that comes before them by ``first`` (node, at).
+
+        Every node is compared with the earliest of its class in each of its buckets. Those that resemble none
+        of these are compared with all earlier nodes of their class that share a bucket.
+        """
+        order = reliable_checkpoint(self.classes.join(first, "node"), "order")
+        rows = reliable_checkpoint(self.shared.join(if_small(order), "node"), "ordered-buckets")
+        carried = ("node", "size", "rest", "at")
+        of = [F.col(f"a.{c}").alias(f"a_{c}") for c in carried]
+        earliest = rows.groupBy("bucket", "class").agg(F.min_by(F.struct(*carried), "at").alias("a")).select("bucket", "class", *of)
+
+        def matched(some: DataFrame, others: DataFrame) -> DataFrame:
+            pairs = some.join(others, ["bucket", "class"]).where((F.col("a_at") < F.col("at")) & possible(self.percent)).select(
+                F.col("node").alias("a"), F.col("a_node").alias("b")).distinct()
+            return reliable_checkpoint(confirmed(pairs, self.sets, self.percent).select(F.col("a").alias("node")).distinct(), "matched")
+
+        found = matched(rows, earliest)
+        begins = order.groupBy("class").agg(F.min_by("node", "at").alias("node"))
+        rest = reliable_checkpoint(rows.join(found, "node", "left_anti").join(begins, ["class", "node"], "left_anti").select(*rows.columns), "unmatched")
+        if rest.isEmpty():
+            return found
+        every = rows.select("bucket", "class", *[F.col(c).alias(f"a_{c}") for c in carried])
+        return found.union(matched(rest, every))
+
+
 def linked_classes(entries: DataFrame, fetch_sets: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
-    """(node, class) of all nodes linked to another one, from the rows ``entries``.
+    """(node, class) of all nodes linked to another one; see :func:`compared`."""
+    return compared(entries, fetch_sets, percent).classes
+
+
+def compared(entries: DataFrame, fetch_sets: Callable[[DataFrame], DataFrame], percent: int) -> Comparison:
+    """The classes of all nodes linked to another one, from the rows ``entries``, and what they were found with.
 
     An entry puts a node into a bucket: bucket, node, the size of its set, and how many of
     its members, this bucket's included, can still be shared (rest, at most the size). Pairs
@@ -142,11 +188,10 @@ def linked_classes(entries: DataFrame, fetch_sets: Callable[[DataFrame], DataFra
     """
     shared = reliable_checkpoint(shared_buckets(entries), "shared-buckets")
     sets = reliable_checkpoint(fetch_sets(shared.select("node").distinct()), "full-sets")
-    possible = F.least("rest", "a_rest") * (100 + percent) >= (F.col("size") + F.col("a_size")) * percent
     carried = ("node", "class", "size", "rest")
 
     def links_between(rows: DataFrame, others: DataFrame, apart: Column) -> DataFrame:
-        pairs = rows.join(others, "bucket").where(apart & possible).select(F.least("node", "a_node").alias("a"), F.greatest("node", "a_node").alias("b")).distinct()
+        pairs = rows.join(others, "bucket").where(apart & possible(percent)).select(F.least("node", "a_node").alias("a"), F.greatest("node", "a_node").alias("b")).distinct()
         return reliable_checkpoint(confirmed(pairs, sets, percent), "links")
 
     def labelled(rows: DataFrame, classes: DataFrame) -> DataFrame:
@@ -166,9 +211,11 @@ def linked_classes(entries: DataFrame, fetch_sets: Callable[[DataFrame], DataFra
         mixed = rows.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low <> high").select("bucket")
         rest = reliable_checkpoint(rows.join(mixed, "bucket", "left_semi"), "mixed-buckets")
         if rest.isEmpty():
-            return classes
+            return Comparison(shared, sets, classes, percent)
     rare = shared_buckets(rare_buckets(rest.select("node").distinct(), sets, percent))
     rows = reliable_checkpoint(labelled(rare, classes), "rare-buckets")
     others = rows.select("bucket", *[F.col(c).alias(f"a_{c}") for c in carried])
     found = links_between(rows, others, (F.col("class") != F.col("a_class")) & (F.col("node") > F.col("a_node")))
-    return classes if found.isEmpty() else reliable_checkpoint(components(links.union(found)), "classes")
+    if not found.isEmpty():
+        classes = reliable_checkpoint(components(links.union(found)), "classes")
+    return Comparison(shared, sets, classes, percent)
