@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featureworks.llm.frames import WORD_PATTERN, if_small
+from featureworks.llm.frames import if_small, quoted, word_count
 from featureworks.llm.line_duplicates import without_repeated_lines
 from featureworks.llm.mixing import mixed_documents
 from featureworks.llm.near_duplicates import near_duplicates
@@ -24,17 +24,21 @@ NEAR_PERCENT = 80  # similarity from which documents count as near-duplicates
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop the documents whose text the quality classifier rejects."""
-    return score_quality(docs, trained_on_tables(spark, tables)).where(F.col("quality") >= THRESHOLD).select(docs.columns)
+    whole = docs.select(F.struct(*[F.col(quoted(c)) for c in docs.columns]).alias("document"), "text")
+    return score_quality(whole, trained_on_tables(spark, tables)).where(F.col("quality") >= THRESHOLD).select("document.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Take repeated lines out of the texts; a document that has no words left then goes.
+    """Take repeated lines out of the texts.
 
-    n_chars is brought up to date where a text changed.
+    A document that keeps a fifth of its words or less was a near copy of earlier lines and goes, rather than
+    leave a fragment. n_chars is brought up to date where a text changed.
     """
-    found = without_repeated_lines(docs).where((F.col("n_removed") == 0) | F.col("text").rlike(WORD_PATTERN))
-    length = F.when(F.col("n_removed") > 0, F.length("text").cast("long"))
-    return found.select([F.coalesce(length, c).alias(c) if c == "n_chars" else c for c in docs.columns])
+    whole = docs.select(F.struct(*[F.col(quoted(c)) for c in docs.columns]).alias("document"), "doc_id", "text")
+    changed = F.col("n_removed") > 0
+    found = without_repeated_lines(whole).where(~changed | (5 * word_count(F.col("text")) > word_count(F.col("document.text"))))
+    new = {"text": F.col("text"), "n_chars": F.when(changed, F.length("text").cast("long")).otherwise(F.col("document.n_chars")) if "n_chars" in docs.columns else None}
+    return found.select([new[c].alias(c) if c in new else F.col("document")[c].alias(c) for c in docs.columns])
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
