@@ -177,3 +177,18 @@ def test_quality_is_learnt_from_document_labels(spark):
 
 def test_vocabulary_is_read_from_its_folder():
     assert os.path.dirname(vocabulary_file()) == os.environ["TOKENIZER_DIR"]
+
+
+def test_passages_match_all_windows_of_all_texts(spark):
+    rng = random.Random(12)
+    parts = [words(rng.randint(10, 70), f"part {i}") for i in range(25)]  # texts of common parts, some twice in a text
+    texts = {i: [w for _ in range(rng.randint(1, 8)) for w in rng.choice([rng.choice(parts), words(3, rng.random())])] for i in range(150)}
+    holders = {}
+    for i, t in texts.items():
+        for at in range(len(t) - 49):
+            holders.setdefault(tuple(t[at : at + 50]), set()).add(i)
+    expected = {(i, w) for i, t in texts.items() for at in range(len(t) - 49) if len(holders[tuple(t[at : at + 50])]) > 1 for w in range(at, at + 50)}
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string").repartition(5)
+    found = repeated_passages.repeated_passages(docs).collect()
+    assert {(r["doc_id"], w) for r in found for w in range(r["start_word"], r["end_word"])} == expected
+    assert all(r["other_doc_id"] not in (None, r["doc_id"]) for r in found)
