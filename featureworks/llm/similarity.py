@@ -4,8 +4,9 @@ Sets meet in buckets (they share a bucket's key). A bucket of m sets gives m - 1
 pairs, each of its sets with one centre, not all pairs. Every candidate is confirmed on the
 full sets. Buckets whose sets did not end up in one class get a further star with another
 centre, which only reaches for sets of other classes. For sets that are still apart after the
-last star, an exact join finds every link between classes, so that the star shape loses none:
-two similar sets share one of their rarest members, so only sets that do are compared.
+last star, an exact join finds every link between classes, so that the star shape loses none. It
+looks at what tells each set from a centre of its surroundings, not at what all sets there have in common:
+two similar sets either both resemble the centre closely, or share one of their rarest differences from it.
 """
 
 from __future__ import annotations
@@ -21,16 +22,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featureworks.llm.frames import if_small
+from featureworks.llm.hashing import mixed
 from featureworks.session import reliable_checkpoint
 
 STARS = 2
 BLOCK_NODES = 2000
+BROADCAST_BYTES = 32 << 20
 
 
 def shared_buckets(entries: DataFrame) -> DataFrame:
     """The rows of ``entries`` whose bucket holds at least two different nodes, each node once a bucket."""
-    kind = "bucket long, node long, size int, rest int"
-
     def several(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, passed = None, False  # the last row so far, and whether it has been passed on
         for batch in batches:
@@ -47,8 +48,7 @@ def shared_buckets(entries: DataFrame) -> DataFrame:
             last = rows.slice(int(place[-1]), 1).combine_chunks().to_batches()[0]
             yield from rows.take(pa.array(place[keep])).combine_chunks().to_batches()
 
-    ordered = entries.select("bucket", "node", F.col("size").cast("int"), F.col("rest").cast("int")).repartition("bucket").sortWithinPartitions("bucket", "node")
-    return ordered.mapInArrow(several, kind)
+    return entries.repartition("bucket").sortWithinPartitions("bucket", "node").mapInArrow(several, entries.schema)
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -111,26 +111,62 @@ def components(links: DataFrame) -> DataFrame:
         state = now
 
 
-def rare_buckets(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Entries that put each of ``nodes`` into the buckets of its rarest members.
+def surroundings(rows: DataFrame) -> DataFrame:
+    """(node, class, area, centre) for all nodes of ``rows`` (bucket, node, class).
 
-    Members are ordered by how many of the nodes hold them. A set of n members shares one of its
-    first n - ceil(percent * n / 100) + 1 with every similar set. Members of one node only give no bucket.
+    Nodes that buckets connect, directly or over others, are in one area. Its centre is a node of its largest class.
+    """
+    hubs = rows.groupBy("bucket").agg(F.min("node").alias("b"))
+    areas = components(rows.join(hubs, "bucket").select(F.col("node").alias("a"), "b")).select("node", F.col("class").alias("area"))
+    placed = reliable_checkpoint(rows.select("node", "class").distinct().join(if_small(areas), "node"), "areas")
+    centres = placed.groupBy("area", "class").agg(F.count("*").alias("nodes"), F.min("node").alias("one")).groupBy("area").agg(
+        F.max_by("one", F.struct("nodes", "one")).alias("centre"))
+    return placed.join(if_small(centres), "area")
+
+
+def differences(placed: DataFrame, sets: DataFrame) -> DataFrame:
+    """(node, size, centre, centre_size, members) for nodes with a ``centre``: the members that only one of both sets has.
+
+    Members are given as keys that differ between areas.
     """
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            size = np.asarray(pc.binary_length(batch["hashes"])) // 8
-            member = np.frombuffer(b"".join(batch["hashes"].to_pylist()), dtype=np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(np.asarray(batch["node"]), size)), pa.array(np.repeat(size, size).astype(np.int32)), pa.array(member)],
-                                             ["node", "size", "member"])
-
-    members = reliable_checkpoint(sets.join(nodes, "node", "left_semi").mapInArrow(listed, "node long, size int, member long"), "members")
+            found, sizes = [], []
+            for own, centre, area in zip(*(batch.column(c).to_pylist() for c in ("hashes", "centre_hashes", "area"))):
+                own, centre = np.frombuffer(own, dtype=np.uint64), np.frombuffer(centre, dtype=np.uint64)
+                found.append(mixed(np.setxor1d(own, centre, assume_unique=True) ^ np.uint64(area % (1 << 64))).view(np.int64))
+                sizes.append((len(own), len(centre)))
+            ends = np.cumsum([0, *map(len, found)])
+            members = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([*found, np.zeros(0, np.int64)])))
+            own, centre = np.array(sizes, dtype=np.int32).reshape(-1, 2).T
+            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(own), batch.column("centre"), pa.array(centre), members],
+                                             ["node", "size", "centre", "centre_size", "members"])
+
+    centres = reliable_checkpoint(placed.select("centre").distinct().join(sets, F.col("centre") == F.col("node")).select(
+        "centre", F.col("hashes").alias("centre_hashes")), "centres")
+    wide = centres.agg(F.sum(F.octet_length("centre_hashes"))).first()[0] or 0
+    both = placed.select("node", "area", "centre").join(sets, "node").join(F.broadcast(centres) if wide <= BROADCAST_BYTES else centres, "centre")
+    return both.select("node", "area", "centre", "hashes", "centre_hashes").mapInArrow(
+        listed, "node long, size int, centre long, centre_size int, members array<long>")
+
+
+def rare_buckets(apart: DataFrame, percent: int) -> DataFrame:
+    """Entries (bucket, node, need, rest) that put each node into the buckets of its rarest differences from its centre.
+
+    Sets of a and b members are similar if at most (a + b) * (100 - percent) / (100 + percent) members are in one of them only. If
+    they differ from the centre in x and y members, they must share (x + y) / 2 of these differences less half
+    that number. ``need`` is a node's part of this, times 2 * (100 + percent). Similar sets that need to share
+    any then share one of the first size * (100 - percent) / percent + 1, in a common order.
+    """
+    members = apart.select("node", F.explode("members").alias("member"))
     shared = members.groupBy("member").agg(F.count("*").alias("holders")).where("holders > 1")
-    ordered = members.join(shared, "member", "left").groupBy("node", "size").agg(
-        F.array_sort(F.collect_list(F.struct(F.coalesce("holders", F.lit(1)).alias("holders"), "member"))).alias("members"))
-    length = F.expr(f"size - (size * {percent}L + 99) div 100 + 1").cast("int")
-    return ordered.select("node", "size", F.posexplode(F.slice("members", 1, length)).alias("place", "rare")).where("rare.holders > 1").select(
-        F.col("rare.member").alias("bucket"), "node", "size", (F.col("size") - F.col("place")).alias("rest"))
+    rare = members.join(shared, "member").groupBy("node").agg(F.array_sort(F.collect_list(F.struct("holders", "member"))).alias("rare"))
+    # Differences that no other node has come first in the order and fill places without giving a bucket.
+    alone = F.size("members") - F.size("rare")
+    places = F.expr(f"size * {100 - percent}L div {percent} + 1").cast("int")
+    listed = apart.join(rare, "node").select("node", (F.size("members") * F.lit(100 + percent) - F.col("size") * F.lit(100 - percent)).cast("long").alias("need"),
+                                             F.size("rare").alias("left"), F.posexplode(F.slice("rare", F.lit(1), F.greatest(F.lit(0), places - alone))).alias("place", "one"))
+    return listed.select(F.col("one.member").alias("bucket"), "node", "need", (F.col("left") - F.col("place")).alias("rest"))
 
 
 def possible(percent: int) -> Column:
@@ -186,7 +222,7 @@ def compared(entries: DataFrame, fetch_sets: Callable[[DataFrame], DataFrame], p
     whose sizes or rests rule the threshold out are not compared. ``fetch_sets`` gives (node,
     hashes) for a table of nodes: the full sets as sorted 64-bit values.
     """
-    shared = reliable_checkpoint(shared_buckets(entries), "shared-buckets")
+    shared = reliable_checkpoint(shared_buckets(entries.select("bucket", "node", F.col("size").cast("int"), F.col("rest").cast("int"))), "shared-buckets")
     sets = reliable_checkpoint(fetch_sets(shared.select("node").distinct()), "full-sets")
     carried = ("node", "class", "size", "rest")
 
@@ -208,14 +244,22 @@ def compared(entries: DataFrame, fetch_sets: Callable[[DataFrame], DataFrame], p
         links = found if links is None else links.union(found)
         classes = reliable_checkpoint(components(links), "classes")
         rows = labelled(shared, classes)
-        mixed = rows.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low <> high").select("bucket")
-        rest = reliable_checkpoint(rows.join(mixed, "bucket", "left_semi"), "mixed-buckets")
+        several = rows.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low <> high").select("bucket")
+        rest = reliable_checkpoint(rows.join(several, "bucket", "left_semi"), "mixed-buckets")
         if rest.isEmpty():
             return Comparison(shared, sets, classes, percent)
-    rare = shared_buckets(rare_buckets(rest.select("node").distinct(), sets, percent))
-    rows = reliable_checkpoint(labelled(rare, classes), "rare-buckets")
-    others = rows.select("bucket", *[F.col(c).alias(f"a_{c}") for c in carried])
-    found = links_between(rows, others, (F.col("class") != F.col("a_class")) & (F.col("node") > F.col("a_node")))
+    placed = reliable_checkpoint(surroundings(rest), "surroundings")
+    apart = reliable_checkpoint(differences(placed, sets), "differences")
+    near = reliable_checkpoint(apart.where((F.col("node") != F.col("centre")) & (
+        F.size("members") * F.lit(100 + percent) <= (F.col("size") + F.col("centre_size")) * F.lit(100 - percent))).select(F.col("node").alias("a"), F.col("centre").alias("b")), "links")
+    links = links.union(near)
+    classes = reliable_checkpoint(components(links), "classes")
+    rows = reliable_checkpoint(labelled(shared_buckets(rare_buckets(apart, percent)), classes), "rare-buckets")
+    others = rows.select("bucket", *[F.col(c).alias(f"a_{c}") for c in ("node", "class", "need", "rest")])
+    need = F.col("need") + F.col("a_need")  # if none, both are linked to the centre
+    pairs = rows.join(others, "bucket").where((F.col("class") != F.col("a_class")) & (F.col("node") > F.col("a_node")) & (need > 0) & (
+        F.least("rest", "a_rest") * F.lit(2 * (100 + percent)) >= need)).select(F.col("a_node").alias("a"), F.col("node").alias("b")).distinct()
+    found = reliable_checkpoint(confirmed(pairs, sets, percent), "links")
     if not found.isEmpty():
         classes = reliable_checkpoint(components(links.union(found)), "classes")
     return Comparison(shared, sets, classes, percent)
