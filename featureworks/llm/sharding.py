@@ -1,8 +1,8 @@
 """Deal documents out to shards of equal row counts, keeping linked documents together.
 
 Balanced label propagation: every document starts on a hash-random shard. In each round,
-linked documents move to the shard where most of their neighbours are, as far as that
-shard's quota of rows allows. Documents of one group that share a start shard move as one
+linked documents move to the shard where most of their neighbours are, in exchange for others
+or as far as that shard's quota of rows allows. Documents of one group that share a start shard move as one
 block, so the rounds work on a table of blocks with at most one row per group and shard.
 Afterwards unlinked documents, whose moves cut no link, even the row counts out exactly.
 """
@@ -24,27 +24,36 @@ KEY_RANGES = 256
 def propagate(blocks: DataFrame, shards: int, quota: float, rounds: int = ROUNDS) -> DataFrame:
     """Move ``blocks`` (group, start, rows) towards their groups; adds ``shard``.
 
-    A block moves only to a shard that holds more of its group than its present one. If
-    more rows want to enter a shard than it has room for, a hash-random share of them may.
+    A block moves only to a shard that holds more of its group than its present one. Rows that want to
+    go from one shard to another change places with those that want to go back; beyond these, as many may enter a
+    shard as it has room for. If more want to, a hash-random share of them may. In every other round only shards with
+    room are considered, so that groups too large for one shard fill further ones.
     """
     state = reliable_checkpoint(blocks.withColumn("shard", F.col("start")), "shard-blocks")
     for turn in range(rounds):
         load = {r["shard"]: r["rows"] for r in state.groupBy("shard").agg(F.sum("rows").alias("rows")).collect()}
         room = F.array(*[F.lit(float(max(0.0, quota - load.get(s, 0)))) for s in range(shards)])
         held = state.groupBy("group", "shard").agg(F.sum("rows").alias("held"))
-        best = held.where(F.get(room, F.col("shard")) >= 1).groupBy("group").agg(
+        best = held.where(F.lit(turn % 2 == 0) | (F.get(room, F.col("shard")) >= 1)).groupBy("group").agg(
             F.max(F.struct("held", F.xxhash64("group", "shard").alias("tie"), F.col("shard").alias("to"))).alias("best"))
         wishes = (state.join(held, ["group", "shard"]).join(best, "group", "left")
                   .withColumn("moves", F.coalesce((F.col("best.to") != F.col("shard")) & (
                       F.struct(F.col("best.held"), F.col("best.tie")) > F.struct("held", F.xxhash64("group", "shard"))), F.lit(False))))
         wishes = reliable_checkpoint(wishes.select("group", "start", "rows", "shard", "moves", F.col("best.to").alias("to")), "shard-wishes")
-        demand = {r["to"]: r["rows"] for r in wishes.where("moves").groupBy("to").agg(F.sum("rows").alias("rows")).collect()}
-        if not demand:
+        flows = wishes.where("moves").groupBy("shard", "to").agg(F.sum("rows").alias("wanted"))
+        back = flows.select(F.col("to").alias("shard"), F.col("shard").alias("to"), F.col("wanted").alias("back"))
+        flows = reliable_checkpoint(flows.join(back, ["shard", "to"], "left").withColumn("swapped", F.least("wanted", F.coalesce("back", F.lit(0)))), "shard-flows")
+        if flows.isEmpty():
+            if turn % 2:
+                continue
             break
-        share = F.array(*[F.lit(min(1.0, max(0.0, quota - load.get(s, 0)) / demand.get(s, 1))) for s in range(shards)])
+        more = flows.groupBy("to").agg(F.sum(F.col("wanted") - F.col("swapped")).alias("more"))
+        entering = F.least(F.lit(1.0), F.get(room, F.col("to")) / F.greatest(F.lit(1), F.col("more")))
+        allowed = flows.join(more, "to").select("shard", "to", "wanted", (F.col("swapped") + (F.col("wanted") - F.col("swapped")) * entering).alias("allowed"))
         draw = F.pmod(F.xxhash64("group", "start", F.lit(turn)), F.lit(1 << 20)) / float(1 << 20)
-        state = wishes.select("group", "start", "rows", F.when(
-            F.col("moves") & (draw < F.get(share, F.col("to"))), F.col("to")).otherwise(F.col("shard")).alias("shard"))
+        # At most one row of ``allowed`` for each pair of shards.
+        state = wishes.join(F.broadcast(allowed), ["shard", "to"], "left").select("group", "start", "rows", F.when(
+            F.col("moves") & (F.col("rows") <= F.greatest(F.lit(1.0), "allowed")) & (draw < F.col("allowed") / F.col("wanted")), F.col("to")).otherwise(F.col("shard")).alias("shard"))
     return state
 
 

@@ -120,6 +120,13 @@ def test_shards_are_even_and_keep_copies_together(spark):
     assert sum(s == 1 for s in spread) >= 54
 
 
+def test_pairs_meet_though_no_shard_has_room(spark):
+    docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.expr("cast(id % 10000 as string)").alias("text"))
+    found = sharding.balanced_shards(docs, F.col("text"), shards=10)
+    assert {r["count"] for r in found.groupBy("shard").count().collect()} == {2000}
+    assert found.groupBy("text").agg(F.count_distinct("shard").alias("n")).where("n = 1").count() >= 9000
+
+
 def test_pieces_restore_every_text(docs, texts):
     encoded = piece_codec.encode_texts(docs, vocabulary_file())
     assert encoded.where("not restored").count() == 0 and encoded.columns[: len(docs.columns)] == docs.columns
