@@ -1,12 +1,12 @@
 """Encode texts as subword pieces of an existing vocabulary, and decode them again.
 
-The encoding is the most probable segmentation. No piece of the vocabulary joins a word to
-the space after it, so texts fall apart into short runs there, and each distinct run is
-solved once. A run longer than a chunk (text without spaces, or a vocabulary whose pieces
-do span words) is solved by a max-plus parallel scan: each chunk gives a matrix of best scores
-from every state at its start to every state at its end, where a state is the number of
-characters by which the last piece reaches over the border. The matrices combine
-associatively; once the states at all borders are known, each chunk is traced back alone.
+The encoding is the most probable segmentation. Giant texts are solved by a max-plus parallel
+scan: each chunk gives a matrix of best scores from every state at its start to every state at
+its end, where a state is the number of characters by which the last piece reaches over the
+border. The matrices combine associatively; once the states at all borders are known, each chunk
+is traced back alone. In shorter texts no piece of the vocabulary joins a word to the space after
+it, so they fall apart into short runs there, and each distinct run is solved once. Runs longer
+than a chunk (text without spaces, or a vocabulary whose pieces do span words) are scanned too.
 """
 
 from __future__ import annotations
@@ -24,9 +24,11 @@ from featureworks.llm.pieces import SPACE, Pieces, load_pieces, vocabulary_file
 from featureworks.sources.tables import read_table
 
 CHUNK = 256
+GIANT_CHARS = 1 << 15  # texts longer than this are solved whole, by the scan
 SLICE_CHARS = 1 << 20
-RUNS_KEPT = 1 << 20
-GRID_CHARS = 1 << 16
+RUNS_KEPT, IDS_KEPT = 1 << 20, 1 << 23
+GRID_CHARS = 1 << 18  # a multiple of CHUNK
+NO_PIECE = -3
 
 
 def flat_ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -34,102 +36,125 @@ def flat_ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(int(sizes.sum())) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
 
 
-def best_ways(log_probs: np.ndarray, begin: np.ndarray, size: np.ndarray, over: int) -> tuple[np.ndarray, np.ndarray]:
-    """(row, characters covered): best score of pieces from ``begin``, and the length of the last one.
+def best_ways(log_probs: np.ndarray, entry: np.ndarray) -> np.ndarray:
+    """(position, string): length of the last piece on the best way there from each string's ``entry``.
 
-    Pieces start within ``size`` characters of ``begin`` and may reach ``over`` characters beyond.
+    ``log_probs`` has the axes position, length - 1 and string; pieces may reach beyond the last position.
     """
-    width = int(size.max()) + over
-    best, last = np.full((len(begin), width + 1), -np.inf, dtype=np.float32), np.zeros((len(begin), width + 1), dtype=np.int8)
-    best[:, 0] = np.where(size >= 0, 0, -np.inf)
-    for j in range(1, width + 1):
-        for n in range(1, min(j, len(log_probs)) + 1):
-            at = np.minimum(begin + j - n, log_probs.shape[1] - 1)
-            way = np.where(j - n < size, best[:, j - n] + log_probs[n - 1, at], -np.inf)
-            better = way > best[:, j]
-            best[better, j], last[better, j] = way[better], n
-    return best, last
-
-
-def trace(last: np.ndarray, row: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The pieces that lead to ``end`` in each given row: their place in ``row``, offset and length, in order."""
-    place, left, found = np.arange(len(row)), end.copy(), []
-    while len(place):
-        going = left > 0
-        place, left = place[going], left[going]
-        length = last[row[place], left].astype(np.int64)
-        left = left - length
-        found.append((place, left, length))
-    place, offset, length = (np.concatenate(v) if found else np.zeros(0, dtype=np.int64) for v in (zip(*found) if found else ((), (), ())))
-    order = np.lexsort((offset, place))
-    return place[order], offset[order], length[order]
+    size, longest, n = log_probs.shape
+    best, last = np.full((size + longest, n), -np.inf, dtype=np.float32), np.zeros((size + longest, n), dtype=np.int8)
+    best[entry, np.arange(n)] = 0
+    lengths = np.arange(1, longest + 1, dtype=np.int8)[:, None]
+    for at in range(size):
+        ways, ahead = best[at] + log_probs[at], slice(at + 1, at + longest + 1)
+        better = ways >= best[ahead]
+        np.copyto(best[ahead], ways, where=better)
+        np.copyto(last[ahead], lengths, where=better)
+    return last
+
+
+def trace(last: np.ndarray, entry: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The pieces that lead from ``entry`` to ``end``: their string, position and length, in order."""
+    none = np.zeros(0, dtype=np.int64)
+    string, at, found = np.arange(len(end)), end, [(none, none, none)]
+    while len(string):
+        going = at > entry[string]
+        string, at = string[going], at[going]
+        length = last[at, string].astype(np.int64)
+        at = at - length
+        found.append((string, at, length))
+    string, at, length = (np.concatenate(v) for v in zip(*found))
+    order = np.lexsort((at, string))
+    return string[order], at[order], length[order]
+
+
+def transfer_matrices(log_probs: np.ndarray) -> np.ndarray:
+    """(chunk, state at its start, state at its end): the best scores. Axes of ``log_probs`` are as in best_ways."""
+    size, longest, n = log_probs.shape
+    best = np.full((size + longest, longest, n), -np.inf, dtype=np.float32)
+    best[np.arange(longest), np.arange(longest)] = 0
+    for at in range(size):
+        ahead = best[at + 1 : at + longest + 1]
+        np.maximum(ahead, best[at] + log_probs[at][:, None], out=ahead)
+    return best[size:].transpose(2, 1, 0).astype(np.float64)
 
 
 def combined(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Max-plus products of the matrices of ``a`` and ``b``."""
-    return (a[:, :, :, None] + b[:, None, :, :]).max(2)
+    best = np.full(a.shape, -np.inf)
+    for k in range(a.shape[2]):
+        np.maximum(best, a[:, :, k, None] + b[:, k, None, :], out=best)
+    return best
 
 
 def border_states(matrices: np.ndarray) -> np.ndarray:
-    """States at all borders of the best way through a sequence of chunk matrices, from state 0 to state 0."""
-    reached, step = matrices.copy(), 1
-    while step < len(reached):
-        reached[step:] = combined(reached[:-step], reached[step:])
-        step *= 2
-    states = np.zeros(len(matrices) + 1, dtype=np.int64)
-    for c in range(len(matrices) - 1, 0, -1):
-        states[c] = int((reached[c - 1, 0] + matrices[c, :, states[c + 1]]).argmax())
+    """States at all borders of the best way through a sequence of chunk matrices, from state 0 to state 0.
+
+    Neighbours are combined until one matrix is left; then the border inside each pair is settled from the top down.
+    """
+    levels = [matrices]
+    while len(levels[-1]) > 1:
+        below = levels[-1]
+        levels.append(np.concatenate([combined(below[:-1:2], below[1::2]), below[len(below) // 2 * 2 :]]))
+    states = np.zeros(2, dtype=np.int64)
+    for below in levels[-2::-1]:
+        n = len(below) // 2
+        pair, outer = np.arange(n), states
+        states = np.empty(len(below) + 1, dtype=np.int64)
+        states[: 2 * n + 1 : 2], states[-1] = outer[: n + 1], outer[-1]
+        states[1 : 2 * n : 2] = (below[:-1:2][pair, outer[:n]] + below[1::2][pair, :, outer[1 : n + 1]]).argmax(1)
     return states
 
 
-def scanned_run(log_probs: np.ndarray, start: int, end: int, chunk: int = CHUNK) -> tuple[np.ndarray, np.ndarray]:
-    """Start and length of the best pieces of one long run."""
-    states = len(log_probs)
-    borders = np.append(np.arange(start, end, chunk), end)
-    if len(borders) > 2 and borders[-1] - borders[-2] < states:
-        borders = np.delete(borders, -2)
-    n = len(borders) - 1
-    matrices, lasts = np.empty((n, states, states), dtype=np.float32), []
-    group = max(1, GRID_CHARS // (chunk * 4))
-    shift = np.tile(np.arange(states), n).reshape(n, states)
-    for c in range(0, n, group):
-        begin = (borders[:-1][c : c + group, None] + shift[c : c + group]).ravel()
-        size = np.repeat(borders[1:][c : c + group], states) - begin
-        best, last = best_ways(log_probs, begin, size, states - 1)
-        reach = np.clip(size, 0, None)[:, None] + np.arange(states)
-        matrices[c : c + group] = np.take_along_axis(best, reach, 1).reshape(-1, states, states)
-        lasts.append(last)
-    at = border_states(matrices.astype(np.float64))
-    starts, lengths = [], []
-    for c, last in enumerate(lasts):
-        own = np.arange(c * group, min(n, (c + 1) * group))
-        place, offset, length = trace(last, (own - own[0]) * states + at[own], borders[own + 1] - borders[own] - at[own] + at[own + 1])
-        starts.append(borders[own][place] + at[own][place] + offset)
-        lengths.append(length)
-    return np.concatenate(starts), np.concatenate(lengths)
+def scanned_run(pieces: Pieces, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and id of the best pieces of one long run, by a scan over its chunks."""
+    def grids() -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        for start in range(0, len(codes), GRID_CHARS):
+            size = min(GRID_CHARS, len(codes) - start)
+            seen = codes[start : start + size + pieces.longest]
+            log_probs, ids = (v[:, :size] for v in pieces.scores(seen, np.full(len(seen), len(seen))))
+            if size % CHUNK:  # the last chunk is filled up with characters that cost nothing and give no piece
+                rest = ((0, 0), (0, -size % CHUNK))
+                log_probs, ids = np.pad(log_probs, rest, constant_values=-np.inf), np.pad(ids, rest, constant_values=NO_PIECE)
+                log_probs[0, size:] = 0
+            yield start // CHUNK, np.ascontiguousarray(log_probs.reshape(pieces.longest, -1, CHUNK).transpose(2, 0, 1)), ids
+
+    kept = list(grids()) if len(codes) <= GRID_CHARS else None  # longer runs are looked up twice, to bound memory
+    states = border_states(np.concatenate([transfer_matrices(log_probs) for _, log_probs, _ in kept or grids()]))
+    starts, found = [], []
+    for first, log_probs, ids in kept or grids():
+        own = states[first : first + log_probs.shape[2] + 1]
+        chunk, at, length = trace(best_ways(log_probs, own[:-1]), own[:-1], CHUNK + own[1:])
+        piece = ids[length - 1, chunk * CHUNK + at]
+        starts.append(((first + chunk) * CHUNK + at)[piece != NO_PIECE])
+        found.append(piece[piece != NO_PIECE])
+    return np.concatenate(starts), np.concatenate(found)
 
 
 def encode_runs(pieces: Pieces, codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Piece ids of strings, one after another, and how many each string has."""
-    log_probs, ids = pieces.scores(codes, np.repeat(ends, ends - starts))
     size = ends - starts
     parts = []
     short = np.flatnonzero(size <= CHUNK)
     short = short[np.argsort(size[short], kind="stable")]
     at = 0
     while at < len(short):
-        fits = np.flatnonzero(size[short[at:]] * np.arange(1, len(short) - at + 1) > 4 * GRID_CHARS)
+        fits = np.flatnonzero(size[short[at:]] * np.arange(1, len(short) - at + 1) > GRID_CHARS)
         some = short[at : at + max(1, fits[0] if len(fits) else len(short))]
-        _, last = best_ways(log_probs, starts[some], size[some], 0)
-        place, offset, length = trace(last, np.arange(len(some)), size[some])
-        parts.append((some[place], starts[some[place]] + offset, length))
+        stops = np.cumsum(size[some])
+        first = stops - size[some]
+        log_probs, ids = pieces.scores(codes[flat_ranges(starts[some], size[some])], np.repeat(stops, size[some]))
+        grid = log_probs[:, np.minimum(first + np.arange(size[some[-1]])[:, None], stops[-1] - 1)].transpose(1, 0, 2)
+        entry = np.zeros(len(some), dtype=np.int64)
+        string, offset, length = trace(best_ways(grid, entry), entry, size[some])
+        parts.append((some[string], starts[some[string]] + offset, ids[length - 1, first[string] + offset]))
         at += len(some)
     for run in np.flatnonzero(size > CHUNK):
-        begin, length = scanned_run(log_probs, int(starts[run]), int(ends[run]))
-        parts.append((np.full(len(begin), run), begin, length))
-    run, begin, length = (np.concatenate(v) for v in zip(*parts))
+        begin, found = scanned_run(pieces, codes[starts[run] : ends[run]])
+        parts.append((np.full(len(begin), run), starts[run] + begin, found))
+    run, begin, found = (np.concatenate(v) for v in zip(*parts))
     order = np.argsort(begin, kind="stable")
-    run, begin, found = run[order], begin[order], ids[length[order] - 1, begin[order]]
+    run, begin, found = run[order], begin[order], found[order]
     spelt = np.flatnonzero(found == -2)
     if len(spelt):  # characters that are no piece become their bytes
         spelling = [pieces.byte_ids[list(chr(c).encode("utf-8", "surrogatepass"))] for c in codes[begin[spelt]]]
@@ -167,10 +192,12 @@ class Encoder:
         cut[1:] |= alone[1:] | alone[:-1]
         if self.spaces_split:
             cut[1:] |= (codes[1:] == SPACE) & (codes[:-1] != SPACE)
+        for i in np.flatnonzero(np.diff(text_ends, prepend=0) > GIANT_CHARS):
+            cut[text_ends[i] - len(texts[i]) : text_ends[i]] = False
         starts = np.flatnonzero(cut)
         ends = np.append(starts[1:], len(codes))
         keys, at, of = np.unique(span_hashes(codes.astype(np.uint64) + np.uint64(7), starts, ends), return_index=True, return_inverse=True)
-        if len(self.keys) > RUNS_KEPT:
+        if len(self.keys) > RUNS_KEPT or len(self.known) > IDS_KEPT:
             self.forget()
         new = np.flatnonzero(~np.isin(keys, self.keys, assume_unique=True))
         if len(new):

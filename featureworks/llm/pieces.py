@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 import re
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 
@@ -29,6 +29,11 @@ class Pieces:
     byte_log_probs: np.ndarray
     longest: int
     contents: list[bytes]  # by id, with spaces for word marks
+    marks: np.ndarray = field(init=False)  # which first 20 bits of a hash occur, to rule out most strings at once
+
+    def __post_init__(self) -> None:
+        self.marks = np.zeros(1 << 20, dtype=bool)
+        self.marks[self.hashes >> np.uint64(44)] = True
 
     def scores(self, codes: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(length - 1, position): log probability and id of the piece there, -inf and -1 where none fits.
@@ -44,6 +49,8 @@ class Pieces:
             if not len(at):
                 break
             h = span_hashes(values, at, at + length)
+            likely = self.marks[h >> np.uint64(44)]
+            at, h = at[likely], h[likely]
             slot = np.minimum(np.searchsorted(self.hashes, h), len(self.hashes) - 1)
             hit = self.hashes[slot] == h
             log_probs[length - 1, at[hit]], ids[length - 1, at[hit]] = self.log_probs[slot[hit]], self.ids[slot[hit]]

@@ -134,15 +134,27 @@ def test_pieces_restore_every_text(docs, texts):
     assert Counter(r["text"] for r in back) == Counter(t[1] for t in texts)
 
 
-def test_scan_over_chunks_finds_the_best_segmentation():
-    pieces = load_pieces(vocabulary_file())
-    score = {pieces.contents[i].decode(): float(p) for i, p in zip(pieces.ids, pieces.log_probs)}
-    text = " " + "".join(random.Random(3).choice("aeinst") for _ in range(1100))
+def best_score(score, longest, text):
     best = [0.0] + [-math.inf] * len(text)
     for end in range(1, len(text) + 1):
-        best[end] = max(best[end - n] + score.get(text[end - n : end], -math.inf) for n in range(1, min(end, pieces.longest) + 1))
-    ids, _ = piece_codec.Encoder(pieces).encode([text[1:]])
-    assert abs(sum(score[pieces.contents[i].decode()] for i in ids) - best[-1]) < 0.01
+        best[end] = max(best[end - n] + score.get(text[end - n : end], -math.inf) for n in range(1, min(end, longest) + 1))
+    return best[-1]
+
+
+@pytest.mark.parametrize("letters, size", [("aeinst", 255), ("aeinst", 1100), ("aeinst ", piece_codec.GIANT_CHARS + 77), ("theinsa  ", piece_codec.GRID_CHARS + 300)])
+def test_scan_over_chunks_finds_the_best_segmentation(letters, size, monkeypatch):
+    pieces = load_pieces(vocabulary_file())
+    score = {pieces.contents[i].decode(): float(p) for i, p in zip(pieces.ids, pieces.log_probs)}
+    text = "".join(random.Random(3).choice(letters) for _ in range(size))
+    scanned, scan = [], piece_codec.scanned_run
+    monkeypatch.setattr(piece_codec, "scanned_run", lambda pieces, codes: scanned.append(len(codes)) or scan(pieces, codes))
+    encoder = piece_codec.Encoder(pieces)
+    ids, counts = encoder.encode(["one", text, "two"])
+    assert scanned == ([size + 1] if size > piece_codec.CHUNK else [])  # a giant text is scanned whole, spaces or not
+    assert encoder.decode(ids, counts) == [b"one", text.encode(), b"two"]
+    own = ids[counts[0] : counts[0] + counts[1]]
+    best = best_score(score, pieces.longest, f" {text}")
+    assert abs(sum(score[pieces.contents[i].decode()] for i in own) - best) < 1e-6 * abs(best) + 0.01
 
 
 def test_pieces_adapt_to_all_segmentations():
