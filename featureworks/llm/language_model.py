@@ -1,10 +1,11 @@
-"""Score texts with a word model that backs off to subword lattices.
-
-A word's probability is its share of the training words, smoothed towards the probability
-that an existing subword vocabulary gives it, summed over all ways to cut it into pieces. So
-words never seen in training get a likelihood from their spelling. The vocabulary's scores are
-first adapted to how often the distinct training words use each piece. Words that the text has used before are
-likelier to come again. Pieces don't cross words, so the log probability of a text is the sum over its words.
+"""Score texts by the likelihood of their subword lattices.
+
+An existing subword vocabulary gives every piece a probability. The probability of a text is
+the sum over all ways to cut it into pieces, found by a forward recursion in log space, times
+that of a text's end. The vocabulary's probabilities are first adapted to the training texts: to how often
+these use each piece when every segmentation counts by its probability. Words count in lower case and with one
+space before each. No piece crosses the start of a word, so the log probability of a text is
+the sum over its words, and each distinct word's lattice is solved once.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from featureworks.llm import hashing
 from featureworks.llm.frames import quoted
@@ -24,8 +25,7 @@ from featureworks.session import reliable_checkpoint
 from featureworks.sources.tables import read_table
 
 FREQUENT = 1 << 19  # words with more than this share of all training words go to every task; there can't be more
-END_SHARE = 0.01  # share of text ends in what counts are smoothed towards
-RECENT, RECENT_WORDS = 0.2, 20  # share of the text's own earlier words in a word's probability, halved after so many words
+ADAPTATIONS = 2  # times that the vocabulary is adapted to the training words
 SLICE_BYTES = 4 << 20
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -56,30 +56,24 @@ def word_runs(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndar
         yield part, codes, ends - sizes[part], ends
 
 
-def adapted_to_words(pieces: Pieces, words: DataFrame) -> Pieces:
-    """``pieces`` adapted to the column ``word``; one sum for each piece comes to the driver."""
+def adapted_to_words(pieces: Pieces, words: DataFrame, texts: int) -> tuple[Pieces, float]:
+    """``pieces`` adapted to (word, seen) of so many texts, and the log probability of a text's end.
+
+    One sum for each piece comes to the driver.
+    """
     def used(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         uses = np.zeros(len(pieces.contents) + 1)
         for batch in batches:
-            for _, codes, starts, ends in word_runs(batch.column("word")):
-                uses += expected_uses(pieces, codes, starts, ends)
+            seen = np.asarray(batch.column("seen"))
+            for part, *run in word_runs(batch.column("word")):
+                uses += expected_uses(pieces, *run, seen[part])
         some = np.flatnonzero(uses)
         yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(uses[some])], ["piece", "uses"])
 
-    sums = words.select("word").mapInArrow(used, "piece long, uses double").groupBy("piece").agg(F.sum("uses").alias("uses")).toArrow()
+    sums = words.select("word", "seen").mapInArrow(used, "piece long, uses double").groupBy("piece").agg(F.sum("uses").alias("uses")).toArrow()
     uses = np.zeros(len(pieces.contents) + 1)
     uses[np.asarray(sums["piece"])] = np.round(np.asarray(sums["uses"]), 3)  # the order of summing leaves no trace
-    return adapted(pieces, uses)
-
-
-def earlier_uses(words: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each word, how often its text has used it before, and how many words came before."""
-    key = hashing.mixed(words.view(np.uint64) + hashing.mixed(doc.astype(np.uint64) + np.uint64(1)))
-    order, place = np.argsort(key, kind="stable"), np.arange(len(key))
-    new = np.append(True, key[order][1:] != key[order][:-1])[: len(key)]
-    uses = np.empty(len(key), dtype=np.int64)
-    uses[order] = place - np.maximum.accumulate(np.where(new, place, 0))
-    return uses, place - np.searchsorted(doc, doc)
+    return adapted(pieces, uses, texts + 1)
 
 
 def score_texts(docs: DataFrame, learn: Column, model_file: str) -> DataFrame:
@@ -87,7 +81,7 @@ def score_texts(docs: DataFrame, learn: Column, model_file: str) -> DataFrame:
 
     Tokens are the words, A-Z counting as lower case, and one end per text. The model learns from
     the rows where ``learn`` holds (null: not). Both scores are log10 probabilities: base_score
-    adds one to every count; score is the model described above. Null and empty texts are one end
+    adds one to every word's count; score is the lattice's. Null and empty texts are one end
     token, and repeated rows count as often as they occur.
     """
     others = [c for c in docs.columns if c.lower() not in ("text", "n_tokens", "n_known", "train_tokens", "base_score", "score")]
@@ -95,34 +89,29 @@ def score_texts(docs: DataFrame, learn: Column, model_file: str) -> DataFrame:
                        F.coalesce(learn, F.lit(False)).alias("learn"), F.monotonically_increasing_id().alias("row"))
     counts = reliable_checkpoint(rows.select("text", "learn").mapInArrow(word_counts, "key long, word string, seen long").groupBy("key").agg(
         F.first("word").alias("word"), F.sum("seen").alias("seen")), "word-counts")
-    pieces = adapted_to_words(load_pieces(model_file, lower_case=True), counts.where("seen > 0"))
+    texts = docs.where(F.coalesce(learn, F.lit(False))).count()
+    pieces = load_pieces(model_file, lower_case=True)
+    for _ in range(ADAPTATIONS):
+        pieces, log_end = adapted_to_words(pieces, counts.where("seen > 0"), texts)
 
     def spelt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = np.zeros(batch.num_rows)
             for part, *run in word_runs(batch.column("word")):
                 found[part] = marginal_log_probs(pieces, *run)
-            yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("seen"), pa.array(found / np.log(10))], ["key", "seen", "spelling"])
+            yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("seen"), pa.array(found / np.log(10))], ["key", "seen", "score"])
 
-    words = reliable_checkpoint(counts.mapInArrow(spelt, "key long, seen long, spelling double"), "words")
-    texts = docs.where(F.coalesce(learn, F.lit(False))).count()
+    words = reliable_checkpoint(counts.mapInArrow(spelt, "key long, seen long, score double"), "words")
     total = words.agg(F.sum("seen").alias("seen"), F.sum((F.col("seen") > 0).cast("long")).alias("kinds")).first()
     n, kinds = (total["seen"] or 0) + texts, (total["kinds"] or 0) + (texts > 0)
-    weight = float(max(kinds, 1))  # of the spelling: as much as there are kinds of words
-
-    def smoothed(seen: Column, log_prior: Column) -> Column:
-        return F.log10((seen + weight * F.pow(F.lit(10.0), log_prior)) / (n + weight))
-
-    # Very long words have priors below the smallest double.
-    tiny = F.col("spelling") + np.log10(weight) - np.log10(n + weight) + np.log10(1 - END_SHARE)
-    table = words.select("key", (F.col("seen") > 0).cast("long").alias("known"), F.log10((F.col("seen") + 1) / F.lit(float(n + kinds + 1))).alias("base"),
-                         F.when(F.col("seen") == 0, tiny).otherwise(smoothed(F.col("seen"), F.col("spelling") + np.log10(1 - END_SHARE))).alias("score"), "seen")
+    base_score = F.log10((F.col("seen") + 1) / F.lit(float(n + kinds + 1)))
+    table = words.select("key", (F.col("seen") > 0).cast("long").alias("known"), base_score.alias("base"), "score", "seen")
     frequent = table.where(F.col("seen") > n / FREQUENT).select("key", "base", "score").orderBy("key").toArrow()
     keys, base, score = (np.asarray(frequent[c]) for c in ("key", "base", "score"))
-    end = (np.log10((texts + 1) / (n + kinds + 1)), np.log10((texts + weight * END_SHARE) / (n + weight)))
+    end = (np.log10((texts + 1) / (n + kinds + 1)), log_end / np.log(10))
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Sums over each text's frequent words, and its other words with their counts."""
+        """Sums over each text's frequent words, and its other words."""
         for batch in batches:
             for first, last, data, offsets in hashing.slices(batch.column("text")):
                 starts, ends, doc = hashing.word_spans(data, offsets)
@@ -130,27 +119,19 @@ def score_texts(docs: DataFrame, learn: Column, model_file: str) -> DataFrame:
                 slot = np.minimum(np.searchsorted(keys, own), max(len(keys) - 1, 0))
                 hit = keys[slot] == own if len(keys) else np.zeros(len(own), dtype=bool)
                 m = last - first
-                uses, before = earlier_uses(own, doc)
-                again = RECENT * uses / (before + RECENT_WORDS)
-                fresh = 1 - RECENT * before / (before + RECENT_WORDS)  # share of the model in the probability of each word
-                again /= fresh
                 size = np.bincount(doc, minlength=m)
-                own_scores = np.bincount(doc, weights=np.log10(fresh), minlength=m) + np.log10(1 - RECENT * size / (size + RECENT_WORDS))
-                own_scores += np.bincount(doc[hit], weights=np.log10(10.0 ** score[slot[hit]] + again[hit]), minlength=m)
-                base_scores = np.bincount(doc[hit], weights=base[slot[hit]], minlength=m)
+                base_scores, own_scores = (np.bincount(doc[hit], weights=v[slot[hit]], minlength=m) for v in (base, score))
                 rare = np.flatnonzero(~hit)
                 edges = np.searchsorted(doc[rare], np.arange(m + 1)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([
                     batch.column("document").slice(first, m), batch.column("row").slice(first, m), pa.array(size + 1),
                     pa.array(np.bincount(doc[hit], minlength=m) + int(texts > 0)), pa.array(base_scores + end[0]), pa.array(own_scores + end[1]),
-                    pa.ListArray.from_arrays(pa.array(edges), pa.StructArray.from_arrays([pa.array(own[rare]), pa.array(again[rare])], ["key", "again"]))], ["document", "row", "n_tokens", "known", "base", "score", "rare"])
+                    pa.ListArray.from_arrays(pa.array(edges), pa.array(own[rare]))], ["document", "row", "n_tokens", "known", "base", "score", "rare"])
 
     kind = StructType([StructField("document", docs.select([quoted(c) for c in others]).schema)]).add("row", "long").add("n_tokens", "long").add(
-        "known", "long").add("base", "double").add("score", "double").add("rare", ArrayType(StructType().add("key", "long").add("again", "double")))
+        "known", "long").add("base", "double").add("score", "double").add("rare", ArrayType(LongType()))
     partials = reliable_checkpoint(rows.select("document", "text", "row").mapInArrow(partial, kind), "text-scores")
-    # Adding to a score of far below 1e-300 would lose it, so words new to the text keep theirs.
-    either = F.when(F.col("again") == 0, F.col("score")).otherwise(F.log10(F.pow(F.lit(10.0), "score") + F.col("again")))
-    rest = partials.select("row", F.inline("rare")).join(table.drop("seen"), "key").withColumn("score", either).groupBy("row").agg(
+    rest = partials.select("row", F.explode("rare").alias("key")).join(table.drop("seen"), "key").groupBy("row").agg(
         *[F.sum(c).alias(f"rare_{c}") for c in ("known", "base", "score")])
     whole = partials.drop("rare").join(rest, "row", "left")
     sums = {c: F.col(c) + F.coalesce(f"rare_{c}", F.lit(0)) for c in ("known", "base", "score")}

@@ -131,17 +131,17 @@ def marginal_log_probs(pieces: Pieces, codes: np.ndarray, starts: np.ndarray, en
     return out
 
 
-def expected_uses(pieces: Pieces, codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def expected_uses(pieces: Pieces, codes: np.ndarray, starts: np.ndarray, ends: np.ndarray, times: np.ndarray) -> np.ndarray:
     """How often the strings use each piece, every segmentation counting by its probability.
 
-    The last value counts the characters spelt in bytes.
+    ``times`` says how often each string occurs. The last value counts the characters spelt in bytes.
     """
     uses = np.zeros(len(pieces.contents) + 1)
     if not len(starts):
         return uses
     log_probs, ids = pieces.scores(codes, np.repeat(ends, ends - starts))
     order = np.argsort(starts - ends, kind="stable")
-    begin, size = starts[order], (ends - starts)[order]
+    begin, size, times = starts[order], (ends - starts)[order], times[order]
     reached, longest = _forward(pieces, log_probs, begin, size), int(size[0])
     whole = reached[np.arange(len(begin)), size]
     left = np.full((len(begin), longest + 1), -np.inf)  # log probability of the string from there on
@@ -152,13 +152,17 @@ def expected_uses(pieces: Pieces, codes: np.ndarray, starts: np.ndarray, ends: n
         left[:live, j] = _summed(ways)
         n, row = np.nonzero(ways > -np.inf)
         piece = ids[n, begin[row] + j]
-        uses += np.bincount(np.where(piece < 0, len(uses) - 1, piece), np.exp(ways[n, row] + reached[row, j] - whole[row]), len(uses))
+        uses += np.bincount(np.where(piece < 0, len(uses) - 1, piece), times[row] * np.exp(ways[n, row] + reached[row, j] - whole[row]), len(uses))
     return uses
 
 
-def adapted(pieces: Pieces, uses: np.ndarray, weight: float = 1000.0) -> Pieces:
-    """The pieces with probabilities moved to ``uses``, to which the old ones add ``weight`` uses."""
-    total = np.log(uses.sum() + weight)
+def adapted(pieces: Pieces, uses: np.ndarray, ends: int, weight: float = 1000.0) -> tuple[Pieces, float]:
+    """The pieces with probabilities moved to ``uses``, and the log probability of ``ends`` text ends among them.
+
+    The old probabilities add ``weight`` uses.
+    """
+    total = np.log(uses.sum() + weight + ends)
     log_probs = np.log(uses[pieces.ids] + weight * np.exp(pieces.log_probs.astype(np.float64))) - total
     byte_share = np.exp(pieces.byte_log_probs)
-    return replace(pieces, log_probs=log_probs.astype(np.float32), byte_log_probs=np.log(byte_share * (weight + uses[-1] / byte_share.sum())) - total)
+    byte_log_probs = np.log(byte_share * (weight + uses[-1] / byte_share.sum())) - total
+    return replace(pieces, log_probs=log_probs.astype(np.float32), byte_log_probs=byte_log_probs), float(np.log(ends) - total)

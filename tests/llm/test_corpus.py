@@ -168,11 +168,11 @@ def test_pieces_adapt_to_all_segmentations():
         expected.update({part: share * n for part, n in Counter(parts).items()})
     run = (np.frombuffer(f"{text} a".encode("utf-32-le"), dtype=np.uint32), np.array([0, len(text)]), np.array([len(text), len(text) + 2]))
     assert abs(marginal_log_probs(pieces, *run)[0] - math.log(total)) < 1e-4
-    uses = expected_uses(pieces, run[0][: len(text)], run[1][:1], run[2][:1])
+    uses = expected_uses(pieces, run[0][: len(text)], run[1][:1], run[2][:1], np.array([3]))
     found = {pieces.contents[i].decode(): uses[i] for i in np.flatnonzero(uses)}
-    assert all(abs(found.get(k, 0) - v / total) < 1e-4 for k, v in expected.items())
-    new = adapted(pieces, uses)
-    assert abs(np.exp(new.log_probs.astype(float)).sum() + np.exp(new.byte_log_probs).sum() - 1) < 1e-4
+    assert all(abs(found.get(k, 0) - 3 * v / total) < 3e-4 for k, v in expected.items())
+    new, end = adapted(pieces, uses, 2)
+    assert abs(np.exp(new.log_probs.astype(float)).sum() + np.exp(new.byte_log_probs).sum() + math.exp(end) - 1) < 1e-4
 
 
 def test_scores_count_words_and_prefer_known_ones(spark):
