@@ -46,9 +46,10 @@ def best_in_block(q: np.ndarray, q_dist: np.ndarray, own: np.ndarray, x: np.ndar
 
     ``x`` is ordered by ``ids``. Unused places have the score -inf.
     """
-    below = np.zeros((len(q), len(x)))
-    for p in range(q_dist.shape[1]):
-        np.maximum(below, np.abs(q_dist[:, p, None] - x_dist[:, p]), out=below)
+    below, apart = np.zeros((len(q), len(x))), np.empty((len(q), len(x)))
+    for of_q, of_x in zip(q_dist.T, np.ascontiguousarray(x_dist.T)):
+        np.subtract(of_q[:, None], of_x, out=apart)
+        np.maximum(below, np.abs(apart, out=apart), out=below)
     scale = (q * q).sum(1)[:, None] + (x * x).sum(1)
     bound = (scale - below * below) / 2 + 1e-9 * scale  # the margin covers rounding
     bound[own[:, None] == ids] = -np.inf

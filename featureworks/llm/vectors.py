@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 QUERY_ROWS = 1024
+PARTS_AT_ONCE = 32  # blocks of queries that one task searches a shard for
 
 
 def usable_vectors(table: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
@@ -50,21 +51,27 @@ def search_all(queries: DataFrame, index: DataFrame, shards: int, width: int, k:
     batches of ``schema``, which starts with query_id, vec_id and score.
     """
     parts = blocks(queries.count(), QUERY_ROWS)
+    kinds = {"long": pa.int64(), "double": pa.float64()}
+    none = pa.schema([(name, kinds[kind]) for name, kind in (c.split() for c in schema.split(", "))]).empty_table()
 
     def pack(table: pa.Table) -> pa.Table:
-        return pa.table({"ids": [np.asarray(table["vec_id"]).tobytes()], "queries": [matrix(table["vector"], width).tobytes()]},
-                        pa.schema([("ids", pa.binary()), ("queries", pa.binary())]))
-
-    packs = queries.withColumn("part", F.pmod(F.xxhash64("vec_id", F.lit("part")), F.lit(parts))).groupBy("part").applyInArrow(
-        pack, "ids binary, queries binary")
-    pairs = packs.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))).join(index, "shard")
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                row = {name: batch.column(name)[i].as_py() for name in batch.schema.names}
-                ids = np.frombuffer(row.pop("ids"), dtype=np.int64)
-                yield from search(ids, np.frombuffer(row.pop("queries")).reshape(len(ids), width), row)
-
+        return pa.table({"part": table["part"][:1], "ids": [np.asarray(table["vec_id"]).tobytes()], "queries": [matrix(table["vector"], width).tobytes()]},
+                        pa.schema([("part", pa.int64()), ("ids", pa.binary()), ("queries", pa.binary())]))
+
+    packs = queries.withColumn("part", F.pmod(F.xxhash64("vec_id", F.lit("part")), F.lit(parts)).cast("long")).groupBy("part").applyInArrow(
+        pack, "part long, ids binary, queries binary")
+    asked = packs.select(F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), F.floor(F.col("part") / PARTS_AT_ONCE).alias("turn"), "ids", "queries")
+    stored = index.withColumn("turn", F.explode(F.sequence(F.lit(0).cast("long"), F.lit((parts - 1) // PARTS_AT_ONCE).cast("long"))))
+
+    def run(asked: pa.Table, stored: pa.Table) -> pa.Table:
+        found = []
+        for row in stored.to_pylist():
+            for ids, q in zip(asked["ids"], asked["queries"]):
+                ids = np.frombuffer(ids.as_py(), dtype=np.int64)
+                found += search(ids, np.frombuffer(q.as_py()).reshape(len(ids), width), row)
+        return pa.Table.from_batches(found) if found else none
+
+    # A task holds one row of the index and a few blocks of queries at a time, however many there are of either.
+    pairs = asked.groupBy("shard", "turn").cogroup(stored.groupBy("shard", "turn")).applyInArrow(run, schema)
     best = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
-    return pairs.mapInArrow(run, schema).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    return pairs.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)

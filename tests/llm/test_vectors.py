@@ -1,7 +1,10 @@
 """Vector searches against all inner products."""
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import functions as F
 
+from featureworks.llm import vectors
 from featureworks.llm.exact_search import exact_neighbours
 from featureworks.llm.graph_search import near_neighbours
 from featureworks.llm.vectors import usable_vectors
@@ -48,3 +51,17 @@ def test_graph_search_finds_nine_of_ten(spark):
     assert near_neighbours(vectors.limit(0), vectors.limit(0), 5).count() == 0
     few = vectors.where("vec_id < 3")
     assert {len(v) for v in results(near_neighbours(few, few, 5)).values()} == {2}
+
+
+def test_blocks_of_queries_share_one_copy_of_an_index_row(spark, monkeypatch):
+    """Index rows are megabytes wide, so a copy for every block of queries would fill a task's memory."""
+    monkeypatch.setattr(vectors, "QUERY_ROWS", 10)
+    index = spark.range(4).select(F.col("id").cast("int").alias("shard"))
+    queries = spark.range(200).select(F.col("id").alias("vec_id"), F.array(F.lit(1.0)).alias("vector"))
+
+    def search(ids, q, row):
+        row["blocks"] = row.get("blocks", 0) + 1
+        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(ids * 0 + row["shard"]), pa.array(np.full(len(ids), float(row["blocks"])))], ["query_id", "vec_id", "score"])
+
+    found = vectors.search_all(queries, index, 4, 1, 4, search, "query_id long, vec_id long, score double")
+    assert found.agg(F.count("*"), F.max("score")).first() == (800, 20.0)
