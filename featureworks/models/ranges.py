@@ -42,13 +42,14 @@ class LeafRanges:
             lambda df: _with_leaves(self.model, df)).select("_row", "_leaves"), "leaves")
         # Rows that reach the same leaves share one range, however many there are.
         places = reached.select("_leaves").distinct().select("_leaves", F.posexplode("_leaves").alias("tree", "leaf"))
-        steps = places.join(self.leaves, ["tree", "leaf"]).groupBy("_leaves", "step").agg(F.sum("share").alias("share"))
+        # Both tables below take little space on disk but much in memory, so neither is broadcast.
+        steps = places.join(self.leaves.hint("merge"), ["tree", "leaf"]).groupBy("_leaves", "step").agg(F.sum("share").alias("share"))
         until = Window.partitionBy("_leaves").orderBy("step")  # at most a few thousand steps
         every = Window.partitionBy("_leaves")
         at = steps.select("_leaves", "step", (F.sum("share").over(until) / F.sum("share").over(every)).alias("_below"))
         value = lambda q: F.greatest(F.least(F.exp(F.min(F.when(F.col("_below") >= q, F.col("step"))) / F.lit(STEPS)), F.lit(self.most)), F.lit(self.least))
         bounds = at.groupBy("_leaves").agg(value(low).alias("low"), value(high).alias("high"))
-        return reached.join(bounds, "_leaves").select("_row.*", "low", "high")
+        return reached.hint("merge").join(bounds, "_leaves").select("_row.*", "low", "high")
 
 
 def _with_leaves(model: PipelineModel, df: DataFrame) -> DataFrame:

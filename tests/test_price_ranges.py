@@ -44,6 +44,17 @@ def test_mispriced_listings_are_the_fifth_outside_their_range(spark):
         assert r["verdict"] == ("below" if r["final_price"] < r["low_price"] else "above" if r["final_price"] > r["high_price"] else "within")
 
 
+def test_no_table_of_a_range_search_is_broadcast(spark, capsys):
+    """They grow with the listings and take far more memory than their files suggest."""
+    rows = spark.range(200).select(
+        F.col("id").alias("record_id"), (F.col("id") % 5).cast("double").alias("number_of_beds"), F.lit(4.0).alias("rating"), F.lit(0.0).alias("is_desert"),
+        F.lit(0.0).alias("is_luxe"), F.lit("house").alias("property_type"), (F.col("id") + 50.0).alias("final_price"), F.log1p(F.col("id") + 50.0).alias("label"))
+    found = price_runs.fitted_ranges(rows).ranges(rows)
+    found.explain()
+    assert "BroadcastHashJoin" not in capsys.readouterr().out
+    assert found.where("low <= high").count() == 200
+
+
 def test_shuffling_moves_one_input_and_keeps_its_values(spark):
     rows = spark.createDataFrame([(i, i * 10, f"t{i}") for i in range(40)], "id long, a long, b string")
     found = with_shuffled_inputs(rows, "id", ["a", "b"], 3).collect()
