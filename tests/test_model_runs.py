@@ -88,3 +88,7 @@ def test_thousands_of_favourite_categories_train(spark):
     assert model.transform(unknown).where("prediction is not null").count() == 3
     error = model.transform(rows).agg(F.avg(F.pow(F.col("prediction") - F.col("label"), 2))).first()[0]
     assert error < 0.01
+
+
+def test_spend_forest_keeps_few_histograms_in_a_task():
+    assert spend_model.SPEND_FOREST.regressor("label").getMaxMemoryInMB() <= 256
