@@ -92,3 +92,8 @@ def test_thousands_of_favourite_categories_train(spark):
 
 def test_spend_forest_keeps_few_histograms_in_a_task():
     assert spend_model.SPEND_FOREST.regressor("label").getMaxMemoryInMB() <= 256
+
+
+def test_reloaded_spend_model_was_trained_in_little_memory(spark):
+    model = spend_model.model_for(spark, tables(SCALE), None)
+    assert spend_model.forest.forest_of(model).getMaxMemoryInMB() <= 256
