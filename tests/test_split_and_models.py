@@ -71,3 +71,10 @@ def test_ranked_importance_ties_by_name(spark):
     imp = spark.createDataFrame([("b", 0.4), ("a", 0.4), ("c", 0.2), ("d", 0.0)], "feature string, importance double")
     got = [(r["feature"], r["rank"]) for r in forest.ranked(imp, min_importance=0.01).collect()]
     assert got == [("a", 1), ("b", 2), ("c", 3)]
+
+
+def test_training_rows_in_many_partitions_are_packed(spark):
+    rows = spark.range(1000).repartition(40)
+    packed = forest.in_few_tasks(rows)
+    assert packed.rdd.getNumPartitions() == forest.FEWEST_TASKS and packed.count() == 1000
+    assert forest.in_few_tasks(spark.range(0, 10, 1, 2)).rdd.getNumPartitions() == 2
