@@ -2,19 +2,22 @@
 
 The state of a customer is three kinds of rows in one table:
 
-* ``day``: one row per calendar day with purchases (and one for undated purchases), holding
-  counts, exact sums, extremes and the first and last time of the day;
-* ``category``: one row per category with its rows, amounts and their sum;
-* ``row``: the customer's last 30 purchases, for the rolling statistics.
+* ``category``: one row per category with purchases (and one for purchases without a category),
+  holding counts, exact sums and extremes; together they also give the customer's own;
+* ``day``: the first and last time of each calendar day with purchases;
+* ``row``: the customer's last purchases, for the rolling statistics.
 
+Every kind holds no more than its features need, since these rows are nearly as many as the purchases.
 Every part of new purchases is computed from those alone, and :func:`folded` merges parts by
-adding, taking extremes and keeping the last 30 rows. Late purchases therefore need no history: they
+adding, taking extremes and keeping the last rows. Late purchases therefore need no history: they
 add to their day. Two purchases of one day are less than 24 hours apart, so whole-day gaps only
 depend on each day's first and last purchase.
 
 The rolling statistics of a customer are those of the last purchase that has them. If none of the
-last 30 purchases decides that (nearly all of their amounts are missing), the customer's history
+kept purchases decides that (nearly all of their amounts are missing), the customer's history
 is read; :func:`features_from_state` does so for these customers only.
+
+Several states can lie in one table. ``by`` then names the columns that tell them apart.
 """
 
 from __future__ import annotations
@@ -30,93 +33,82 @@ from featureworks.functions.time import business_hour_flag, weekend_flag, whole_
 from featureworks.operators import customers as C
 from featureworks.session import reliable_checkpoint
 
-KEPT_ROWS = max(C.ROLLING_ROWS)
+KEPT_ROWS = max(C.ROLLING_ROWS) + 1  # one more than a frame tells that the history is longer
 
-_KEYS = {"customer_id": "string", "part": "string", "day": "date", "category": "string"}
+_KEYS = {"customer_id": "string", "kind": "string", "day": "date", "category": "string"}
 _SUMS = {
     "rows": "long", "dated": "long", "amounts": "long", "weekend": "long", "business": "long",
     "total": "decimal(38,2)", "squares": "decimal(38,4)",
 }
-_LEAST = {"least": "double", "first": "timestamp_ntz"}
-_MOST = {"most": "double", "last": "timestamp_ntz"}
+_EXTREMES = {"least": "double", "most": "double"}
+_SPAN = {"first": "timestamp_ntz", "last": "timestamp_ntz"}
 _ROW = {"ts": "timestamp_ntz", "id": "long", "amount": "double"}
-STATE_COLUMNS = _KEYS | _SUMS | _LEAST | _MOST | _ROW
+STATE_COLUMNS = _KEYS | _SUMS | _EXTREMES | _SPAN | _ROW
+
+
+def _laid_out(by: Sequence[str], **kinds: DataFrame) -> DataFrame:
+    """The rows of all ``kinds`` with all state columns, missing ones null."""
+    def wide(kind: str, df: DataFrame) -> DataFrame:
+        have = set(df.columns)
+        return df.select(*by, *[(F.lit(kind) if n == "kind" else F.col(n) if n in have else F.lit(None)).cast(t).alias(n)
+                                for n, t in STATE_COLUMNS.items()])
 
+    return reduce(DataFrame.union, [wide(kind, df) for kind, df in kinds.items()])
 
-def _laid_out(df: DataFrame, part: str | None = None) -> DataFrame:
-    """``df`` with all state columns, missing ones null."""
-    have = set(df.columns)
-    out = [(F.lit(part) if part and n == "part" else F.col(n) if n in have else F.lit(None)).cast(t).alias(n)
-           for n, t in STATE_COLUMNS.items()]
-    return df.select(*out)
 
+def _of_kind(state: DataFrame, kind: str, by: Sequence[str]) -> DataFrame:
+    """The rows of one kind with their own columns only."""
+    own = {"category": ["category", *_SUMS, *_EXTREMES], "day": ["day", *_SPAN], "row": [*_ROW]}[kind]
+    return state.where(F.col("kind") == kind).select(*by, "customer_id", *own)
 
-def state_parts(transactions: DataFrame, cols: C.TransactionColumns = C.DEFAULT_COLUMNS) -> DataFrame:
+
+def state_parts(transactions: DataFrame, cols: C.TransactionColumns = C.DEFAULT_COLUMNS, by: Sequence[str] = ()) -> DataFrame:
     """The state of ``transactions`` taken alone. Rows without a customer key are left out."""
     rows = C.keyed_transactions(transactions, cols)
     ts, amount = F.col(cols.ts), F.col(cols.amount)
     exact = to_money_decimal(amount)
-    customer = F.col(cols.customer).alias("customer_id")
-    amounts = [F.count(F.lit(1)).alias("rows"), F.count(amount).alias("amounts"), F.sum(exact).alias("total")]
-    days = rows.groupBy(customer, F.to_date(ts).alias("day")).agg(
-        *amounts,
+    keys = [*by, F.col(cols.customer).alias("customer_id")]
+    categories = rows.groupBy(*keys, F.col(cols.category).alias("category")).agg(
+        F.count(F.lit(1)).alias("rows"),
         F.count(ts).alias("dated"),
+        F.count(amount).alias("amounts"),
         F.sum(weekend_flag(ts)).alias("weekend"),
         F.sum(business_hour_flag(ts)).alias("business"),
+        F.sum(exact).alias("total"),
         F.sum(exact * exact).alias("squares"),
         F.min(amount).alias("least"), F.max(amount).alias("most"),
-        F.min(ts).alias("first"), F.max(ts).alias("last"),
     )
-    categories = rows.where(F.col(cols.category).isNotNull()).groupBy(customer, F.col(cols.category).alias("category")).agg(*amounts)
-    single = rows.select(customer, ts.alias("ts"), F.col(cols.tiebreak).alias("id"), amount.alias("amount"))
-    return _laid_out(days, "day").union(_laid_out(categories, "category")).union(_laid_out(_last_rows(single), "row"))
+    days = rows.where(ts.isNotNull()).groupBy(*keys, F.to_date(ts).alias("day")).agg(F.min(ts).alias("first"), F.max(ts).alias("last"))
+    single = rows.select(*keys, ts.alias("ts"), F.col(cols.tiebreak).alias("id"), amount.alias("amount"))
+    return _laid_out(by, category=categories, day=days, row=_last_rows(single, by))
 
 
-def _last_rows(rows: DataFrame) -> DataFrame:
+def _last_rows(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """Each customer's last ``KEPT_ROWS`` rows; undated rows are the latest, as in the rolling frames.
 
     Spark applies such a rank limit before the shuffle too, so no task gets all rows of a customer.
     """
-    newest = Window.partitionBy("customer_id").orderBy(F.col("ts").desc_nulls_first(), F.col("id").desc_nulls_first())
+    newest = Window.partitionBy(*by, "customer_id").orderBy(F.col("ts").desc_nulls_first(), F.col("id").desc_nulls_first())
     return rows.withColumn("_rank", F.row_number().over(newest)).where(F.col("_rank") <= KEPT_ROWS).drop("_rank")
 
 
-def folded(parts: DataFrame) -> DataFrame:
+def folded(parts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Any number of states merged into one."""
-    merged = parts.where(F.col("part") != "row").groupBy(*_KEYS).agg(
-        *[F.sum(c).alias(c) for c in _SUMS], *[F.min(c).alias(c) for c in _LEAST], *[F.max(c).alias(c) for c in _MOST])
-    return _laid_out(merged).union(_laid_out(_last_rows(parts.where(F.col("part") == "row"))))
-
-
-def _day_features(days: DataFrame) -> DataFrame:
-    """Amount statistics, lifetime, shares and gaps; a window holds a customer's days, not purchases."""
-    of_customer = Window.partitionBy("customer_id")
-    before = F.lag("last").over(of_customer.orderBy(F.col("day").asc_nulls_last()))
-    mean = F.sum("total").over(of_customer).cast("double") / F.nullif(F.sum("amounts").over(of_customer), F.lit(0))
-    n, total = F.col("amounts"), F.col("total")
-    # Squared deviations within the day, exact until the division, and of the day's mean from the customer's.
-    within = (n * F.col("squares") - total * total).cast("double") / n
-    apart = n * F.pow(total.cast("double") / n - F.col("_mean"), 2)
-    rows = days.select("*", mean.alias("_mean"), whole_days_between(before, F.col("first")).alias("_gap")).withColumn(
-        "_spread", F.when(n > 0, within + apart))
-    s = lambda c: F.sum(c)
-    return rows.groupBy("customer_id").agg(
-        F.when(s("amounts") > 0, s("total").cast("double") / s("amounts")).alias("avg_transaction_amount"),
-        F.when(s("amounts") > 1, F.sqrt(s("_spread") / (s("amounts") - 1))).alias("std_transaction_amount"),
-        F.min("least").alias("min_transaction_amount"),
-        F.max("most").alias("max_transaction_amount"),
-        s("amounts").alias("transaction_count"),
-        s("total").cast("double").alias("total_amount"),
-        whole_days_between(F.min("first"), F.max("last")).alias("customer_lifetime_days"),
-        s("dated").alias("total_transactions"),
-        (s("weekend") / s("rows")).alias("weekend_transaction_ratio"),
-        (s("business") / s("rows")).alias("business_hour_ratio"),
-        F.when(s("dated") > 1, s("_gap") / (s("dated") - 1)).alias("avg_days_between_transactions"),
-        s("rows").alias("_rows"),
-    )
+    categories = _of_kind(parts, "category", by).groupBy(*by, "customer_id", "category").agg(
+        *[F.sum(c).alias(c) for c in _SUMS], F.min("least").alias("least"), F.max("most").alias("most"))
+    days = _of_kind(parts, "day", by).groupBy(*by, "customer_id", "day").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    return _laid_out(by, category=categories, day=days, row=_last_rows(_of_kind(parts, "row", by), by))
+
+
+def _day_features(days: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Lifetime and the sum of whole-day gaps; a window holds a customer's days, not purchases."""
+    before = F.lag("last").over(Window.partitionBy(*by, "customer_id").orderBy("day"))
+    return days.withColumn("_gap", whole_days_between(before, F.col("first"))).groupBy(*by, "customer_id").agg(
+        whole_days_between(F.min("first"), F.max("last")).alias("customer_lifetime_days"), F.sum("_gap").alias("_gaps"))
 
 
-def _category_features(cells: DataFrame, categories: Sequence[str]) -> DataFrame:
+def _category_features(cells: DataFrame, categories: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """What counts and sums give, for the customer and for each of ``categories``."""
     named = dict(zip(C.pivot_names(categories), [(s, c) for s in ("count", "mean", "sum") for c in sorted(categories)]))
 
     def cell(stat: str, category: str) -> Column:
@@ -124,22 +116,35 @@ def _category_features(cells: DataFrame, categories: Sequence[str]) -> DataFrame
         total = of("total").cast("double")
         return {"count": of("amounts"), "sum": total, "mean": total / F.nullif(of("amounts"), F.lit(0))}[stat]
 
-    return cells.groupBy("customer_id").agg(
-        F.min_by("category", F.struct(-F.col("rows"), F.col("category"))).alias("most_frequent_category"),
-        F.count(F.lit(1)).alias("category_diversity"),
+    s = lambda c: F.sum(c)
+    n, total = s("amounts"), s("total")
+    spread = F.greatest((n * s("squares") - total * total).cast("double"), F.lit(0.0))  # exact until the division
+    return cells.groupBy(*by, "customer_id").agg(
+        F.when(n > 0, total.cast("double") / n).alias("avg_transaction_amount"),
+        F.when(n > 1, F.sqrt(spread / (n * (n - 1)))).alias("std_transaction_amount"),
+        F.min("least").alias("min_transaction_amount"),
+        F.max("most").alias("max_transaction_amount"),
+        n.alias("transaction_count"),
+        total.cast("double").alias("total_amount"),
+        s("dated").alias("total_transactions"),
+        (s("weekend") / s("rows")).alias("weekend_transaction_ratio"),
+        (s("business") / s("rows")).alias("business_hour_ratio"),
+        F.min_by("category", F.when(F.col("category").isNotNull(), F.struct(-F.col("rows"), F.col("category")))).alias("most_frequent_category"),
+        F.count("category").alias("category_diversity"),
         *[cell(*what).alias(name) for name, what in named.items()],
     )
 
 
-def _rolling_features(rows: DataFrame) -> DataFrame:
-    """Each customer's newest rolling statistics from the kept rows (30 at most, so windows stay small).
+def _rolling_features(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each customer's newest rolling statistics from the kept rows (few, so windows stay small).
 
     A frame that begins before the kept rows of a longer history gives nothing. ``_open`` tells
     customers with a longer history, whose missing statistics their kept rows can't decide.
     """
-    in_order = Window.partitionBy("customer_id").orderBy(F.col("ts").asc_nulls_last(), F.col("id").asc_nulls_last())
+    of_customer = Window.partitionBy(*by, "customer_id")
+    in_order = of_customer.orderBy(F.col("ts").asc_nulls_last(), F.col("id").asc_nulls_last())
     exact = to_money_decimal("amount")
-    frames, out = {"seq": F.row_number().over(in_order)}, {}
+    frames, out = {"seq": F.row_number().over(in_order), "longer": F.count(F.lit(1)).over(of_customer) >= KEPT_ROWS}, {}
     for n in C.ROLLING_ROWS:
         frame = in_order.rowsBetween(1 - n, 0)
         frames |= {f"_n{n}": F.count("amount").over(frame), f"_s{n}": F.sum(exact).over(frame),
@@ -150,33 +155,36 @@ def _rolling_features(rows: DataFrame) -> DataFrame:
         out |= {f"rolling_{n}d_mean_amount": F.when(whole & (count > 0), total.cast("double") / count),
                 f"rolling_{n}d_std_amount": F.when(whole & (count > 1), F.sqrt(spread)),
                 f"rolling_{n}d_max_amount": F.when(whole, F.col(f"_m{n}"))}
-    return rows.withColumns(frames).select("customer_id", "seq", "longer", *[c.alias(k) for k, c in out.items()]).groupBy("customer_id").agg(
+    return rows.withColumns(frames).select(*by, "customer_id", "seq", "longer", *[c.alias(k) for k, c in out.items()]).groupBy(*by, "customer_id").agg(
         *C.latest_non_null_aggregates(C.rolling_names()), F.first("longer").alias("_open"))
 
 
 def features_from_state(
     state: DataFrame, history: DataFrame, categories: Sequence[str] = C.SPEND_CATEGORIES,
-    cols: C.TransactionColumns = C.DEFAULT_COLUMNS,
+    cols: C.TransactionColumns = C.DEFAULT_COLUMNS, by: Sequence[str] = (),
 ) -> DataFrame:
     """The rows of :func:`featureworks.operators.customers.customer_feature_table` for all customers of ``state``.
 
-    ``state`` is a folded state that is cheap to read more than once. ``history``, the transactions behind
+    ``state`` is a folded state; each kind of its rows is read once. ``history``, the transactions behind
     it, is read only for customers whose last rows leave a rolling statistic open (see the module docstring).
+    With ``by``, both have these columns, and they come first in the result.
     """
-    days = _day_features(state.where(F.col("part") == "day"))
-    cells = _category_features(state.where(F.col("part") == "category"), categories)
-    longer = days.select("customer_id", (F.col("_rows") > KEPT_ROWS).alias("longer"))
-    kept = state.where(F.col("part") == "row").select("customer_id", "ts", "id", "amount").join(longer, "customer_id")
-    rolled = reliable_checkpoint(_rolling_features(kept), "rolling")
-    table = days.join(rolled.drop("_open"), "customer_id").join(cells, "customer_id", "left")
+    keys = [*by, "customer_id"]
+    rolled = reliable_checkpoint(_rolling_features(_of_kind(state, "row", by), by), "rolling")
+    table = _category_features(_of_kind(state, "category", by), categories, by).join(rolled.drop("_open"), keys).join(
+        _day_features(_of_kind(state, "day", by), by), keys, "left").withColumn(
+        "avg_days_between_transactions", F.when(F.col("total_transactions") > 1, F.col("_gaps") / (F.col("total_transactions") - 1)))
 
     names = C.rolling_names()
     missing = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in names])
-    unsure = rolled.where(missing & F.col("_open")).select("customer_id")
+    unsure = rolled.where(missing & F.col("_open")).select(*keys)
     if not unsure.isEmpty():
-        rows = C.with_sequence(C.keyed_transactions(history, cols).join(unsure.withColumnRenamed("customer_id", cols.customer), cols.customer, "left_semi"), cols)
-        again = C.with_rolling_stats(rows, cols, gaps=False).groupBy(F.col(cols.customer).alias("customer_id")).agg(*C.latest_non_null_aggregates(names))
-        found = again.select("customer_id", *[F.col(c).alias(f"_{c}") for c in names])
-        table = table.join(found, "customer_id", "left").withColumns({c: F.coalesce(f"_{c}", c) for c in names})
-    return table.select(*[F.col(c) if c in C.TEXT_FEATURES else F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c)
-                          for c in C.feature_columns(categories)])
+        key = F.struct(*by, F.col(cols.customer).alias("customer_id"))
+        rows = C.keyed_transactions(history, cols).withColumn(cols.customer, key).join(
+            unsure.select(F.struct(*keys).alias(cols.customer)), cols.customer, "left_semi")
+        again = C.with_rolling_stats(C.with_sequence(rows, cols), cols, gaps=False).groupBy(F.col(cols.customer).alias("_of")).agg(
+            *C.latest_non_null_aggregates(names))
+        found = again.select(*[F.col("_of")[k].alias(k) for k in keys], *[F.col(c).alias(f"_{c}") for c in names])
+        table = table.join(found, keys, "left").withColumns({c: F.coalesce(f"_{c}", c) for c in names})
+    return table.select(*by, *[F.col(c) if c in C.TEXT_FEATURES else F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c)
+                               for c in C.feature_columns(categories)])

@@ -40,8 +40,8 @@ class CurrentFeatures:
 
         ``history`` is read only for customers whose state leaves a feature open.
         """
-        touched = new_rows.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
-        state = reliable_checkpoint(self.state.read().join(touched, "customer_id", "left_semi"), "touched-state")
+        touched = reliable_checkpoint(new_rows.where(F.col("customer_id").isNotNull()).select("customer_id").distinct(), "touched-customers")
+        state = self.state.read().join(touched, "customer_id", "left_semi")
         version = F.lit(len(self.features.notes())).alias("version")
         self.features.add(features_from_state(state, history).select("*", version), note)
 

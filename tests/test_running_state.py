@@ -51,6 +51,12 @@ def test_history_is_read_for_customers_whose_last_amounts_are_missing(spark):
     assert compare_rows(features(S.features_from_state(state, rows.limit(0))), expected) is not None
 
 
+def test_state_keeps_only_times_of_days(spark):
+    days = S.state_parts(spark.createDataFrame(ROWS, SCHEMA)).where("kind = 'day'")
+    held = days.agg(*[F.count(c).alias(c) for c in days.columns]).first().asDict()
+    assert {c for c, n in held.items() if n} == {"customer_id", "kind", "day", "first", "last"}
+
+
 def test_refresh_reads_only_new_rows(spark, tmp_path):
     rows = reliable_checkpoint(spark.createDataFrame(ROWS, SCHEMA))
     path = str(tmp_path / "current")
