@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from featureworks.operators import customer_state as S
 from featureworks.operators import customers as C
 from featureworks.operators.versions import newest_per_key
+from featureworks.plans import feature_store
 from featureworks.plans.feature_refresh import FeatureRefresher
 from featureworks.plans.stores import RunningTable
 from featureworks.session import reliable_checkpoint
@@ -57,6 +58,21 @@ def test_state_keeps_only_times_of_days(spark):
     assert {c for c, n in held.items() if n} == {"customer_id", "kind", "day", "first", "last"}
 
 
+def test_history_reduces_the_transactions_once_for_all_runs(spark, tmp_path, monkeypatch):
+    missing = [purchase(500 + i, i, None if i > 5 else 2.0, "E", batch=i % 3) for i in range(60)]
+    rows = reliable_checkpoint(spark.createDataFrame(ROWS + missing, SCHEMA).withColumn(
+        "created_at", F.expr("timestamp_ntz'2024-06-01 00:00:00' + make_dt_interval(batch_id)")))
+    calls = []
+    monkeypatch.setattr(feature_store, "state_parts", lambda *a, **k: calls.append(1) or S.state_parts(*a, **k))
+    stamps = [f"2024-06-0{day} 00:00:00" for day in (1, 2, 3, 4)]
+    history = feature_store.feature_history(spark, rows, stamps, str(tmp_path))
+    for stamp in stamps:
+        at = F.lit(stamp).cast("timestamp_ntz")
+        expected = features(C.customer_feature_table(rows.where(F.col("created_at") <= at)))
+        assert compare_rows(features(history.where(F.col("created_at") == at).drop("created_at")), expected) is None
+    assert len(calls) == 1
+
+
 def test_refresh_reads_only_new_rows(spark, tmp_path):
     rows = reliable_checkpoint(spark.createDataFrame(ROWS, SCHEMA))
     path = str(tmp_path / "current")
