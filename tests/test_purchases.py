@@ -40,6 +40,22 @@ def test_as_of_join_equals_brute_force(spark, bucket_hours):
     assert compare_rows([tuple(r) for r in found.collect()], [(*r, *current(*r[1:])) for r in rows]) is None
 
 
+def test_as_of_join_orders_times_without_the_columns_of_versions(spark):
+    names = [f"v{i}" for i in range(40)]
+    rows = spark.createDataFrame([(1, "a", at(3))], "id long, key string, at timestamp_ntz")
+    versions = spark.createDataFrame([(1, "a", at(1), *names)], "version long, key string, since timestamp_ntz, " + ", ".join(f"{n} string" for n in names))
+    found = as_of_join(rows, versions, "key", "at", "since", ["version"], {n: n for n in names})
+
+    def windows(plan):
+        children = plan.children()
+        below = [w for i in range(children.size()) for w in windows(children.apply(i))]
+        return below + ([plan.schema().defaultSize()] if plan.nodeName() == "Window" else [])
+
+    sizes = windows(found._jdf.queryExecution().optimizedPlan())
+    assert sizes and max(sizes) < 100
+    assert [tuple(r) for r in found.collect()] == [(1, "a", at(3), *names)]
+
+
 def test_features_at_purchase_agree_with_the_features_as_of_that_time(spark):
     folder = tables(SCALE)
     stamp = feature_store.run_stamps(feature_store.snapshots(spark, folder))[-2]
