@@ -2,7 +2,8 @@
 
 Sets meet in buckets (they share a bucket's key). A bucket of m sets gives m - 1 candidate
 pairs, each of its sets with one centre, not all pairs. Every candidate is confirmed on the
-full sets. Buckets whose sets did not end up in one class get a further star with another
+full sets, unless short marks of both sets already rule it out. Buckets of few sets that did not end
+up in one class are then compared in all pairs by these marks. Larger ones get a further star with another
 centre, which only reaches for sets of other classes. For sets that are still apart after the
 last star, an exact join finds every link between classes, so that the star shape loses none. It
 looks at what tells each set from a centre of its surroundings, not at what all sets there have in common:
@@ -27,6 +28,8 @@ from featureworks.session import reliable_checkpoint
 
 STARS = 2
 BLOCK_NODES = 2000
+FEW_NODES = 16  # buckets of so many nodes are compared in all pairs
+MARK = [f"mark_{i}" for i in range(4)]
 BROADCAST_BYTES = 32 << 20
 
 
@@ -51,10 +54,33 @@ def shared_buckets(entries: DataFrame) -> DataFrame:
     return entries.repartition("bucket").sortWithinPartitions("bucket", "node").mapInArrow(several, entries.schema)
 
 
-def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def set_marks(sets: DataFrame) -> DataFrame:
+    """(node, mark): the number of members of each set (node, hashes), and 256 bits of which every member flips one."""
+    def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            size = np.asarray(pc.binary_length(batch.column("hashes"))).astype(np.int64) // 8
+            members = np.frombuffer(b"".join(batch.column("hashes").to_pylist()), dtype=np.uint64)
+            some, first = size > 0, np.cumsum(size) - size
+            bits, part = np.uint64(1) << (members & np.uint64(63)), members >> np.uint64(6) & np.uint64(3)
+            marks = np.zeros((len(MARK), len(size)), dtype=np.uint64)
+            for i in range(len(MARK) if some.any() else 0):
+                marks[i, some] = np.bitwise_xor.reduceat(np.where(part == i, bits, np.uint64(0)), first[some])
+            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(size), *map(pa.array, marks.view(np.int64))], ["node", "members", *MARK])
+
+    found = sets.mapInArrow(marked, "node long, members long, " + ", ".join(f"{m} long" for m in MARK))
+    return found.select("node", F.struct("members", *MARK).alias("mark"))
+
+
+def marks_allow(percent: int) -> Column:
+    """Whether the sets of ``mark`` and ``a_mark`` can be similar: marks differ in no more bits than their sets in members."""
+    bits = sum((F.bit_count(F.col(f"mark.{m}").bitwiseXOR(F.col(f"a_mark.{m}"))) for m in MARK), F.lit(0))
+    return bits * F.lit(100 + percent) <= (F.col("mark.members") + F.col("a_mark.members")) * F.lit(100 - percent)
+
+
+def confirmed(pairs: DataFrame, sets: DataFrame, marks: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) with 100 * |A and B| >= percent * |A or B| on the full sets (node, hashes).
 
-    Nodes are dealt out to blocks by hash. Each task gets the pairs between two blocks and
+    Only sets of pairs that their ``marks`` allow are moved. Nodes are dealt out to blocks by hash. Each task gets the pairs between two blocks and
     every set that these name once, however many pairs it is in.
     """
     blocks = max(1, math.ceil(sets.count() / BLOCK_NODES))
@@ -62,7 +88,9 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     def block(node: str) -> Column:
         return F.pmod(F.xxhash64(F.lit("block"), node), F.lit(blocks)).cast("int")
 
-    dealt = reliable_checkpoint(pairs.select("a", "b", block("a").alias("left"), block("b").alias("right")), "pairs")
+    likely = pairs.join(marks.select(F.col("node").alias("a"), F.col("mark").alias("a_mark")), "a").join(
+        marks.select(F.col("node").alias("b"), "mark"), "b").where(marks_allow(percent))
+    dealt = reliable_checkpoint(likely.select("a", "b", block("a").alias("left"), block("b").alias("right")), "pairs")
     named = dealt.select(F.col("left").alias("i"), F.col("right").alias("j"), F.explode(F.array("a", "b")).alias("node")).distinct()
 
     def similar(table: pa.Table, own: pa.Table) -> pa.Table:
@@ -162,9 +190,10 @@ def rare_buckets(apart: DataFrame, percent: int) -> DataFrame:
     shared = members.groupBy("member").agg(F.count("*").alias("holders")).where("holders > 1")
     rare = members.join(shared, "member").groupBy("node").agg(F.array_sort(F.collect_list(F.struct("holders", "member"))).alias("rare"))
     # Differences that no other node has come first in the order and fill places without giving a bucket.
-    alone = F.size("members") - F.size("rare")
+    alone = F.col("differing") - F.size("rare")
     places = F.expr(f"size * {100 - percent}L div {percent} + 1").cast("int")
-    listed = apart.join(rare, "node").select("node", (F.size("members") * F.lit(100 + percent) - F.col("size") * F.lit(100 - percent)).cast("long").alias("need"),
+    counted = apart.select("node", "size", F.size("members").alias("differing"))
+    listed = counted.join(rare, "node").select("node", (F.col("differing") * F.lit(100 + percent) - F.col("size") * F.lit(100 - percent)).cast("long").alias("need"),
                                              F.size("rare").alias("left"), F.posexplode(F.slice("rare", F.lit(1), F.greatest(F.lit(0), places - alone))).alias("place", "one"))
     return listed.select(F.col("one.member").alias("bucket"), "node", "need", (F.col("left") - F.col("place")).alias("rest"))
 
@@ -176,10 +205,11 @@ def possible(percent: int) -> Column:
 
 @dataclass
 class Comparison:
-    """Entries in buckets of several nodes, these nodes' full sets, and the classes found (node, class)."""
+    """Entries in buckets of several nodes, these nodes' full sets and marks, and the classes found (node, class)."""
 
     shared: DataFrame
     sets: DataFrame
+    marks: DataFrame
     classes: DataFrame
     percent: int
 
@@ -198,7 +228,7 @@ class Comparison:
         def matched(some: DataFrame, others: DataFrame) -> DataFrame:
             pairs = some.join(others, ["bucket", "class"]).where((F.col("a_at") < F.col("at")) & possible(self.percent)).select(
                 F.col("node").alias("a"), F.col("a_node").alias("b")).distinct()
-            return reliable_checkpoint(confirmed(pairs, self.sets, self.percent).select(F.col("a").alias("node")).distinct(), "matched")
+            return reliable_checkpoint(confirmed(pairs, self.sets, self.marks, self.percent).select(F.col("a").alias("node")).distinct(), "matched")
 
         found = matched(rows, earliest)
         begins = order.groupBy("class").agg(F.min_by("node", "at").alias("node"))
@@ -224,15 +254,23 @@ def compared(entries: DataFrame, fetch_sets: Callable[[DataFrame], DataFrame], p
     """
     shared = reliable_checkpoint(shared_buckets(entries.select("bucket", "node", F.col("size").cast("int"), F.col("rest").cast("int"))), "shared-buckets")
     sets = reliable_checkpoint(fetch_sets(shared.select("node").distinct()), "full-sets")
+    marks = reliable_checkpoint(set_marks(sets), "set-marks")
     carried = ("node", "class", "size", "rest")
 
     def links_between(rows: DataFrame, others: DataFrame, apart: Column) -> DataFrame:
         pairs = rows.join(others, "bucket").where(apart & possible(percent)).select(F.least("node", "a_node").alias("a"), F.greatest("node", "a_node").alias("b")).distinct()
-        return reliable_checkpoint(confirmed(pairs, sets, percent), "links")
+        return reliable_checkpoint(confirmed(pairs, sets, marks, percent), "links")
 
     def labelled(rows: DataFrame, classes: DataFrame) -> DataFrame:
         return rows.join(if_small(classes), "node", "left").withColumn("class", F.coalesce("class", "node"))
 
+    def mixed_buckets(classes: DataFrame, held: Column) -> DataFrame:
+        """The entries of buckets of several classes, if the number of nodes there meets ``held``."""
+        rows = labelled(shared, classes)
+        several = rows.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.count("*").alias("nodes")).where(
+            (F.col("low") != F.col("high")) & held).select("bucket")
+        return reliable_checkpoint(rows.join(several, "bucket", "left_semi"), "mixed-buckets")
+
     rest = shared.withColumn("class", F.col("node"))
     links = classes = None
     for star in range(STARS):
@@ -243,11 +281,16 @@ def compared(entries: DataFrame, fetch_sets: Callable[[DataFrame], DataFrame], p
             continue
         links = found if links is None else links.union(found)
         classes = reliable_checkpoint(components(links), "classes")
-        rows = labelled(shared, classes)
-        several = rows.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low <> high").select("bucket")
-        rest = reliable_checkpoint(rows.join(several, "bucket", "left_semi"), "mixed-buckets")
+        if not star:
+            small = mixed_buckets(classes, F.col("nodes") <= FEW_NODES).join(marks, "node")
+            others = small.select("bucket", *[F.col(c).alias(f"a_{c}") for c in (*carried, "mark")])
+            found = links_between(small, others, (F.col("class") != F.col("a_class")) & (F.col("node") > F.col("a_node")) & marks_allow(percent))
+            if not found.isEmpty():
+                links = links.union(found)
+                classes = reliable_checkpoint(components(links), "classes")
+        rest = mixed_buckets(classes, F.col("nodes") > FEW_NODES)
         if rest.isEmpty():
-            return Comparison(shared, sets, classes, percent)
+            return Comparison(shared, sets, marks, classes, percent)
     placed = reliable_checkpoint(surroundings(rest), "surroundings")
     apart = reliable_checkpoint(differences(placed, sets), "differences")
     near = reliable_checkpoint(apart.where((F.col("node") != F.col("centre")) & (
@@ -259,7 +302,7 @@ def compared(entries: DataFrame, fetch_sets: Callable[[DataFrame], DataFrame], p
     need = F.col("need") + F.col("a_need")  # if none, both are linked to the centre
     pairs = rows.join(others, "bucket").where((F.col("class") != F.col("a_class")) & (F.col("node") > F.col("a_node")) & (need > 0) & (
         F.least("rest", "a_rest") * F.lit(2 * (100 + percent)) >= need)).select(F.col("a_node").alias("a"), F.col("node").alias("b")).distinct()
-    found = reliable_checkpoint(confirmed(pairs, sets, percent), "links")
+    found = reliable_checkpoint(confirmed(pairs, sets, marks, percent), "links")
     if not found.isEmpty():
         classes = reliable_checkpoint(components(links.union(found)), "classes")
-    return Comparison(shared, sets, classes, percent)
+    return Comparison(shared, sets, marks, classes, percent)

@@ -10,11 +10,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from featureworks.llm import mixing, near_duplicates, piece_codec, quality, repeated_passages, sharding
+from featureworks.llm import mixing, near_duplicates, piece_codec, quality, repeated_passages, sharding, similarity
 from featureworks.llm.language_model import score_texts
 from featureworks.llm.line_duplicates import without_repeated_lines
 from featureworks.llm.pieces import adapted, expected_uses, load_pieces, marginal_log_probs, vocabulary_file
 from featureworks.llm.similarity import linked_classes
+from featureworks.session import reliable_checkpoint
 
 DOCS = "doc_id long, text string, source string, size string"  # size: a clashing name
 
@@ -56,6 +57,27 @@ def test_near_duplicates_match_all_pairs(docs, texts):
     assert len(found) == len(texts) and near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_marks_rule_out_most_pairs_of_small_buckets(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    sets = {n: rng.integers(0, 1 << 48, 50, dtype=np.uint64) for n in range(80)}
+    for n, members in sets.items():
+        members[0] = n // 8  # eight sets share each bucket
+    sets[7] = np.append(sets[6][:-1], rng.integers(0, 1 << 48, 1, dtype=np.uint64))
+    full = spark.createDataFrame([(n, np.sort(m).tobytes()) for n, m in sets.items()], "node long, hashes binary")
+    entries = spark.createDataFrame([(n // 8, n, 50, 50) for n in sets], "bucket long, node long, size int, rest int")
+    stored = []
+
+    def counted(df, name):
+        found = reliable_checkpoint(df, name)
+        stored.append((name, found.count()))
+        return found
+
+    monkeypatch.setattr(similarity, "reliable_checkpoint", counted)
+    found = linked_classes(entries, lambda wanted: full.join(wanted, "node"), 85)
+    assert {tuple(r) for r in found.select("node", "class").collect()} == {(6, 6), (7, 6)}
+    assert sum(n for name, n in stored if name == "pairs") <= 4 and "differences" not in dict(stored)
+
+
 def test_links_of_one_large_bucket_are_all_found(spark):
     rng = random.Random(5)
     sets = {}
